@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rfmforge.operators import cleaning, rfm
+from rfmforge.operators import cleaning, rfm, segments
 from rfmforge.session import checkpointed, ensure_checkpoint_dir
 from rfmforge.sources import tables
 
@@ -78,6 +78,10 @@ class AnalysisContext:
         return self._stage("scored", lambda: checkpointed(
             rfm.score_rfm(self.rfm(), self.quantiles)))
 
+    def monetary_p75(self) -> float | None:
+        """Exact 75th percentile of buyer Monetary (threshold of the contact queue)."""
+        return self._stage("monetary_p75", lambda: segments.monetary_threshold(self.rfm(), 0.75))
+
     def customers(self) -> DataFrame:
         """Scored buyers with their rule segment."""
         return self._stage("customers", lambda: rfm.segment_customers(self.scored()))

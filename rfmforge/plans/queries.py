@@ -12,9 +12,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmforge.operators import cleaning, filters, rfm, sales, segments
+from rfmforge.operators import (
+    cleaning,
+    dimensions,
+    filters,
+    queue,
+    recommend,
+    rfm,
+    sales,
+    segments,
+    uploads,
+)
 from rfmforge.operators.ranking import exact_quantiles
 from rfmforge.plans.context import context
+from rfmforge.session import checkpointed
 
 # Parameters of the standard dashboard views.
 FILTER_START = dt.date(2024, 1, 1)
@@ -262,3 +273,130 @@ def filter_options(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return filters.customer_transactions(context(spark, folder).clean(), LOOKUP_CUSTOMER_ID)
+
+
+# Uploads -------------------------------------------------------------------------------------
+def typed_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.typed_upload_lines(context(spark, folder).uploads())
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.quality_report(uploads.typed_upload_lines(context(spark, folder).uploads()))
+
+
+def upload_publish(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.upload_verdicts(uploads.typed_upload_lines(context(spark, folder).uploads()))
+
+
+# Dimensions and recommendations --------------------------------------------------------------
+RUN_ID = "run_20250102_080000_a7f3"
+TARGET_GROUPS = ("win back",)
+TARGET_ID_QUERY = "10"
+QUEUE_LABELS = ("act now", "follow up first")
+QUEUE_STATUSES = ("to contact",)
+QUEUE_ID_QUERY = "90"
+
+
+def strategy_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return dimensions.strategy_validation(context(spark, folder).strategies())
+
+
+def template_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return dimensions.template_validation(context(spark, folder).templates())
+
+
+def _recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = context(spark, folder)
+    strategies = dimensions.require_valid_strategies(ctx.strategies())
+    return recommend.segment_recommendations(ctx.customers(), strategies)
+
+
+def segment_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return _recommendations(spark, folder).select(*recommend.RECOMMENDATION_COLUMNS)
+
+
+def group_overview(spark: SparkSession, folder: str) -> DataFrame:
+    return recommend.group_overview(_recommendations(spark, folder))
+
+
+def high_priority_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return recommend.high_priority_metrics(_recommendations(spark, folder))
+
+
+def value_risk_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return recommend.value_risk_matrix(_recommendations(spark, folder))
+
+
+def top_priority_actions(spark: SparkSession, folder: str) -> DataFrame:
+    return recommend.top_priority_actions(_recommendations(spark, folder))
+
+
+def target_customers(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = context(spark, folder)
+    strategies = dimensions.require_valid_strategies(ctx.strategies())
+    return recommend.target_customers(ctx.customers(), strategies, groups=TARGET_GROUPS,
+                                      id_query=TARGET_ID_QUERY, sort_by="Recency",
+                                      ascending=False, limit=100)
+
+
+def recommendation_export(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = context(spark, folder)
+    generated_at = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    return recommend.recommendation_export(_recommendations(spark, folder), ctx.strategies(),
+                                           RUN_ID, generated_at)
+
+
+def summary_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Recomputed metrics against the segment summary as the run exports it."""
+    ctx = context(spark, folder)
+    exported = checkpointed(segments.segment_summary(ctx.customers()))
+    return recommend.summary_consistency(_recommendations(spark, folder), exported)
+
+
+def customer_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return recommend.customer_validation(context(spark, folder).customers())
+
+
+# Contact queue -------------------------------------------------------------------------------
+def customer_features(spark: SparkSession, folder: str) -> DataFrame:
+    return queue.customer_features(context(spark, folder).clean())
+
+
+def latest_status(spark: SparkSession, folder: str) -> DataFrame:
+    return queue.latest_status(context(spark, folder).status_events())
+
+
+def _queue(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = context(spark, folder)
+
+    def build():
+        strategies = dimensions.require_valid_strategies(ctx.strategies())
+        dimensions.require_valid_templates(ctx.templates())
+        statuses = queue.latest_status(ctx.status_events()) \
+            .where(F.col("RunId") == F.lit(RUN_ID))
+        built = queue.action_queue(ctx.customers(), queue.customer_features(ctx.clean()),
+                                   strategies, statuses, ctx.monetary_p75())
+        return checkpointed(built)
+    return ctx._stage("queue", build)
+
+
+def action_queue(spark: SparkSession, folder: str) -> DataFrame:
+    return _queue(spark, folder)
+
+
+def contact_messages(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = context(spark, folder)
+    return queue.contact_messages(_queue(spark, folder), ctx.templates(), ctx.strategies())
+
+
+def queue_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return queue.queue_metrics(_queue(spark, folder), context(spark, folder).monetary_p75())
+
+
+def queue_sorted(spark: SparkSession, folder: str) -> DataFrame:
+    return queue.queue_sorted(_queue(spark, folder))
+
+
+def queue_filtered(spark: SparkSession, folder: str) -> DataFrame:
+    return queue.queue_filtered(_queue(spark, folder), labels=QUEUE_LABELS,
+                                statuses=QUEUE_STATUSES, id_query=QUEUE_ID_QUERY)

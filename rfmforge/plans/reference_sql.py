@@ -545,3 +545,378 @@ FROM opts
 
 CUSTOMER_TRANSACTIONS_SQL = _with(CLEAN_LINES_CTE,
                                   "SELECT * FROM clean WHERE CustomerID = '90210'")
+
+TYPED_UPLOAD_CTE = r"""
+typed AS (
+  SELECT UploadId, RowNo, InvoiceNo, StockCode, Description,
+         CASE WHEN regexp_full_match(trim(Quantity), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(trim(Quantity) AS DOUBLE) END AS Quantity,
+         coalesce(try_strptime(trim(InvoiceDate), '%Y-%m-%d %H:%M:%S'),
+                  try_strptime(trim(InvoiceDate), '%Y-%m-%d %H:%M'),
+                  try_strptime(trim(InvoiceDate), '%Y/%m/%d %H:%M'),
+                  try_strptime(trim(InvoiceDate), '%m/%d/%Y %H:%M'),
+                  try_strptime(trim(InvoiceDate), '%Y-%m-%d')) AS InvoiceDate,
+         CASE WHEN regexp_full_match(trim(UnitPrice), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(trim(UnitPrice) AS DOUBLE) END AS UnitPrice,
+         CASE WHEN trim(CustomerID) <> '' THEN CustomerID END AS CustomerID,
+         Country
+  FROM upload_cells
+)"""
+
+TYPED_UPLOAD_LINES_SQL = _with(TYPED_UPLOAD_CTE, "SELECT * FROM typed")
+
+UPLOAD_MEASURES_CTE = TYPED_UPLOAD_CTE + r""",
+base AS (
+  SELECT UploadId,
+         (CASE WHEN count(InvoiceNo) = 0 THEN 1 ELSE 0 END + CASE WHEN count(StockCode) = 0 THEN 1 ELSE 0 END
+          + CASE WHEN count(Description) = 0 THEN 1 ELSE 0 END + CASE WHEN count(Quantity) = 0 THEN 1 ELSE 0 END
+          + CASE WHEN count(InvoiceDate) = 0 THEN 1 ELSE 0 END + CASE WHEN count(UnitPrice) = 0 THEN 1 ELSE 0 END
+          + CASE WHEN count(CustomerID) = 0 THEN 1 ELSE 0 END + CASE WHEN count(Country) = 0 THEN 1 ELSE 0 END)
+           AS missing_column,
+         count(*) FILTER (WHERE InvoiceDate IS NULL) AS bad_date,
+         count(DISTINCT InvoiceDate) AS n_dates,
+         count(*) FILTER (WHERE Quantity IS NULL) AS bad_quantity,
+         count(*) FILTER (WHERE UnitPrice IS NULL) AS bad_unit_price,
+         count(*) FILTER (WHERE CustomerID IS NULL) AS missing_customer,
+         count(*) FILTER (WHERE Quantity <= 0 OR UnitPrice <= 0) AS non_positive_rows,
+         count(*) FILTER (WHERE starts_with(InvoiceNo, 'C')) AS cancelled,
+         count(*) FILTER (WHERE StockCode IS NULL OR trim(StockCode) = '') AS missing_StockCode,
+         count(*) FILTER (WHERE Description IS NULL OR trim(Description) = '') AS missing_Description,
+         count(*) FILTER (WHERE Country IS NULL OR trim(Country) = '') AS missing_Country
+  FROM typed GROUP BY UploadId
+),
+reps AS (
+  SELECT UploadId, sum(n - 1) AS duplicates FROM (
+    SELECT UploadId, count(*) AS n FROM typed
+    GROUP BY UploadId, InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice,
+             CustomerID, Country) GROUP BY UploadId
+),
+cleaned AS (
+  SELECT UploadId, count(*) AS clean_rows, count(DISTINCT CustomerID) AS clean_customers FROM (
+    SELECT DISTINCT UploadId, InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice,
+           cid AS CustomerID, Country, Quantity * UnitPrice AS TotalAmount
+    FROM (SELECT *, nullif(regexp_replace(trim(coalesce(CustomerID, '')), '^(-?[0-9]+)\.0$', '\1'), '')
+                      AS cid FROM typed)
+    WHERE cid IS NOT NULL AND NOT coalesce(starts_with(InvoiceNo, 'C'), false)
+      AND coalesce(Quantity > 0 AND NOT isnan(Quantity), false)
+      AND coalesce(UnitPrice > 0 AND NOT isnan(UnitPrice), false))
+  GROUP BY UploadId
+),
+m0 AS (
+  SELECT b.*, coalesce(r.duplicates, 0) AS duplicates, coalesce(c.clean_rows, 0) AS clean_rows,
+         coalesce(c.clean_customers, 0) AS clean_customers,
+         CASE WHEN b.bad_date = 0 AND b.n_dates = 1 THEN 1 ELSE 0 END AS single_date
+  FROM base b LEFT JOIN reps r USING (UploadId) LEFT JOIN cleaned c USING (UploadId)
+),
+measures AS (
+  SELECT *,
+    (missing_column + bad_date + single_date + bad_quantity + bad_unit_price) = 0 AS cleaned_ok,
+    CASE WHEN (missing_column + bad_date + single_date + bad_quantity + bad_unit_price) = 0
+              AND clean_rows = 0 THEN 1 ELSE 0 END AS no_clean_rows,
+    CASE WHEN (missing_column + bad_date + single_date + bad_quantity + bad_unit_price) = 0
+              AND clean_customers BETWEEN 1 AND 15 THEN clean_customers ELSE 0 END AS few_customers,
+    CASE WHEN bad_quantity = 0 AND bad_unit_price = 0 THEN non_positive_rows ELSE 0 END AS non_positive
+  FROM m0
+),
+report AS (
+  SELECT UploadId, rule, severity, count FROM (
+    SELECT UploadId, 'missing_column' AS rule, 'error' AS severity, missing_column AS count FROM measures
+    UNION ALL SELECT UploadId, 'bad_date', 'error', bad_date FROM measures
+    UNION ALL SELECT UploadId, 'single_date', 'error', single_date FROM measures
+    UNION ALL SELECT UploadId, 'bad_quantity', 'error', bad_quantity FROM measures
+    UNION ALL SELECT UploadId, 'bad_unit_price', 'error', bad_unit_price FROM measures
+    UNION ALL SELECT UploadId, 'no_clean_rows', 'error', no_clean_rows FROM measures
+    UNION ALL SELECT UploadId, 'few_customers', 'error', few_customers FROM measures
+    UNION ALL SELECT UploadId, 'missing_customer', 'warning', missing_customer FROM measures
+    UNION ALL SELECT UploadId, 'duplicates', 'warning', duplicates FROM measures
+    UNION ALL SELECT UploadId, 'non_positive', 'warning', non_positive FROM measures
+    UNION ALL SELECT UploadId, 'cancelled', 'warning', cancelled FROM measures
+    UNION ALL SELECT UploadId, 'missing_StockCode', 'warning', missing_StockCode FROM measures
+    UNION ALL SELECT UploadId, 'missing_Description', 'warning', missing_Description FROM measures
+    UNION ALL SELECT UploadId, 'missing_Country', 'warning', missing_Country FROM measures)
+  WHERE count > 0
+)"""
+
+QUALITY_REPORT_SQL = _with(UPLOAD_MEASURES_CTE, "SELECT * FROM report")
+
+UPLOAD_PUBLISH_SQL = _with(UPLOAD_MEASURES_CTE, """
+SELECT m.UploadId,
+       CASE WHEN coalesce(r.errors, 0) = 0 THEN 'published' ELSE 'rejected' END AS verdict,
+       coalesce(r.errors, 0) AS errors, coalesce(r.warnings, 0) AS warnings,
+       CASE WHEN cleaned_ok THEN clean_rows ELSE 0 END AS processable_rows,
+       CASE WHEN cleaned_ok THEN clean_customers ELSE 0 END AS processable_customers
+FROM measures m LEFT JOIN (
+  SELECT UploadId, count(*) FILTER (WHERE severity = 'error') AS errors,
+         count(*) FILTER (WHERE severity = 'warning') AS warnings
+  FROM report GROUP BY UploadId) r USING (UploadId)
+""")
+
+_TEN_SEGMENTS = """(VALUES ('Champions', 0, 'maintain'), ('Loyal Customers', 1, 'maintain'),
+  ('Potential Loyalists', 2, 'nurture'), ('New Customers', 3, 'nurture'), ('Promising', 4, 'nurture'),
+  ('Need Attention', 5, 'win back'), ('At Risk', 6, 'win back'), ('Can''t Lose Them', 7, 'win back'),
+  ('Hibernating', 8, 'low-cost wake-up'), ('Lost', 9, 'low-cost wake-up')) ten(Segment, SegmentOrder, ExpectedGroup)"""
+
+STRATEGY_VALIDATION_SQL = f"""
+WITH s AS (SELECT * FROM segment_strategies),
+v AS (
+  SELECT 'missing_field' AS "check", (SELECT count(*) FROM s WHERE
+      Segment IS NULL OR trim(Segment) = '' OR LocalName IS NULL OR trim(LocalName) = ''
+      OR OperationGroup IS NULL OR trim(OperationGroup) = '' OR PriorityLevel IS NULL
+      OR trim(PriorityLevel) = '' OR CustomerCharacteristics IS NULL
+      OR trim(CustomerCharacteristics) = '' OR RecommendationReason IS NULL
+      OR trim(RecommendationReason) = '' OR OperationGoal IS NULL OR len(OperationGoal) = 0
+      OR Actions IS NULL OR len(Actions) = 0 OR SuccessMetrics IS NULL
+      OR len(SuccessMetrics) = 0) AS violations
+  UNION ALL SELECT 'duplicate_segment',
+    (SELECT count(*) - count(DISTINCT coalesce(Segment, chr(0))) FROM s)
+  UNION ALL SELECT 'unknown_segment',
+    (SELECT count(*) FROM s WHERE Segment IS NULL OR Segment NOT IN (SELECT Segment FROM {_TEN_SEGMENTS}))
+  UNION ALL SELECT 'missing_segment',
+    (SELECT count(*) FROM {_TEN_SEGMENTS} WHERE Segment NOT IN (SELECT Segment FROM s WHERE Segment IS NOT NULL))
+  UNION ALL SELECT 'bad_group',
+    (SELECT count(*) FROM s WHERE OperationGroup IS NULL
+       OR OperationGroup NOT IN ('maintain', 'nurture', 'win back', 'low-cost wake-up'))
+  UNION ALL SELECT 'bad_priority',
+    (SELECT count(*) FROM s WHERE PriorityLevel IS NULL
+       OR PriorityLevel NOT IN ('highest', 'high', 'medium-high', 'medium', 'medium-low', 'low'))
+  UNION ALL SELECT 'group_mismatch',
+    (SELECT count(*) FROM s JOIN {_TEN_SEGMENTS} USING (Segment)
+     WHERE OperationGroup IS DISTINCT FROM ExpectedGroup)
+)
+SELECT "check", violations, violations = 0 AS ok FROM v
+"""
+
+_TEXTS = ["ShortMessage", "CareMessage", "RecommendedAction", "AvoidAction"]
+_BANNED = ["churn probability", "ai prediction", "conversion probability", "clv", "discount",
+           "coupon", "free gift", "stock", "compensation"]
+
+TEMPLATE_VALIDATION_SQL = f"""
+WITH t AS (SELECT * FROM message_templates),
+v AS (
+  SELECT 'blank_text' AS "check", (SELECT count(*) FROM t WHERE
+    {" OR ".join(f"{c} IS NULL OR trim({c}) = ''" for c in _TEXTS)}) AS violations
+  UNION ALL SELECT 'duplicate_segment',
+    (SELECT count(*) - count(DISTINCT coalesce(Segment, chr(0))) FROM t)
+  UNION ALL SELECT 'unknown_segment',
+    (SELECT count(*) FROM t WHERE Segment IS NULL OR Segment NOT IN (SELECT Segment FROM {_TEN_SEGMENTS}))
+  UNION ALL SELECT 'missing_segment',
+    (SELECT count(*) FROM {_TEN_SEGMENTS} WHERE Segment NOT IN (SELECT Segment FROM t WHERE Segment IS NOT NULL))
+  UNION ALL SELECT 'banned_term', (SELECT count(*) FROM t WHERE
+    {" OR ".join(f"strpos(lower(coalesce({c}, '')), '{b}') > 0" for c in _TEXTS for b in _BANNED)})
+  UNION ALL SELECT 'unknown_placeholder', (SELECT count(*) FROM t WHERE
+    {" OR ".join(f"len(list_filter(regexp_extract_all(coalesce({c}, ''), '\\{{([^{{}}]*)\\}}', 1), lambda x: x NOT IN ('customer_id', 'last_product', 'top_product', 'last_date', 'frequency', 'order_count'))) > 0" for c in _TEXTS)})
+)
+SELECT "check", violations, violations = 0 AS ok FROM v
+"""
+
+RECOMMENDATIONS_CTE = SEGMENTED_CTE + f""",
+per AS (SELECT Segment, count(*) AS n, sum(Monetary) AS m, sum(Recency) AS r, sum(Frequency) AS f
+        FROM customers GROUP BY Segment),
+tot AS (SELECT count(*) AS all_n, coalesce(sum(Monetary), 0) AS all_m FROM customers),
+recs0 AS (
+  SELECT ten.Segment, ten.SegmentOrder, s.LocalName, s.OperationGroup, s.PriorityLevel,
+         CASE s.PriorityLevel WHEN 'highest' THEN 6 WHEN 'high' THEN 5 WHEN 'medium-high' THEN 4
+              WHEN 'medium' THEN 3 WHEN 'medium-low' THEN 2 WHEN 'low' THEN 1 ELSE 0 END
+           AS PriorityRank,
+         coalesce(p.n, 0) AS CustomerCount,
+         CASE WHEN tot.all_n = 0 THEN 0 ELSE coalesce(p.n, 0) / tot.all_n END AS CustomerShare,
+         coalesce(p.m, 0) AS MonetaryTotal,
+         CASE WHEN tot.all_m = 0 THEN 0 ELSE coalesce(p.m, 0) / tot.all_m END AS MonetaryShare,
+         CASE WHEN coalesce(p.n, 0) = 0 THEN 0 ELSE p.m / p.n END AS AverageMonetary,
+         CASE WHEN coalesce(p.n, 0) = 0 THEN 0 ELSE p.r / p.n END AS AverageRecency,
+         CASE WHEN coalesce(p.n, 0) = 0 THEN 0 ELSE p.f / p.n END AS AverageFrequency,
+         coalesce(p.n, 0) > 0 AS SegmentExists, s.Actions,
+         s.RecommendationReason AS reason, s.OperationGoal, s.SuccessMetrics
+  FROM {_TEN_SEGMENTS} LEFT JOIN segment_strategies s USING (Segment)
+  LEFT JOIN per p USING (Segment), tot
+),
+recs AS (
+  SELECT *, CASE WHEN SegmentExists THEN
+      format('{{:,}}', CustomerCount) || ' customers, ' || printf('%.2f', CustomerShare * 100)
+      || '% of customers, ' || printf('%.2f', MonetaryShare * 100) || '% of spend; average Recency '
+      || printf('%.1f', AverageRecency) || ' days, average Frequency '
+      || printf('%.2f', AverageFrequency) || '. '
+    ELSE 'No customers in this segment yet. ' END || coalesce(reason, '') AS RecommendationReason
+  FROM recs0
+)"""
+
+SEGMENT_RECOMMENDATIONS_SQL = _with(RECOMMENDATIONS_CTE, """
+SELECT Segment, LocalName, OperationGroup, PriorityLevel, PriorityRank, CustomerCount,
+       CustomerShare, MonetaryTotal, MonetaryShare, AverageMonetary, AverageRecency,
+       AverageFrequency, SegmentExists, Actions, RecommendationReason
+FROM recs
+""")
+
+GROUP_OVERVIEW_SQL = _with(RECOMMENDATIONS_CTE, """
+SELECT g.OperationGroup,
+       coalesce(string_agg(r.Segment, ', ' ORDER BY r.SegmentOrder), '') AS Segments,
+       coalesce(sum(r.CustomerCount), 0) AS CustomerCount,
+       coalesce(sum(r.CustomerShare), 0) AS CustomerShare,
+       coalesce(sum(r.MonetaryTotal), 0) AS MonetaryTotal,
+       coalesce(sum(r.MonetaryShare), 0) AS MonetaryShare,
+       arg_max(r.PriorityLevel, (r.PriorityRank, r.MonetaryShare, r.CustomerCount, -r.SegmentOrder))
+         AS HighestPriority
+FROM (VALUES ('maintain'), ('nurture'), ('win back'), ('low-cost wake-up')) g(OperationGroup)
+LEFT JOIN recs r USING (OperationGroup)
+GROUP BY g.OperationGroup
+""")
+
+HIGH_PRIORITY_METRICS_SQL = _with(RECOMMENDATIONS_CTE, """
+SELECT coalesce(sum(CustomerCount) FILTER (WHERE PriorityLevel IN ('highest', 'high')), 0) AS customers,
+       coalesce(sum(MonetaryTotal) FILTER (WHERE PriorityLevel IN ('highest', 'high')), 0.0) AS monetary
+FROM recs
+""")
+
+VALUE_RISK_MATRIX_SQL = _with(RECOMMENDATIONS_CTE, """
+SELECT Segment, OperationGroup, PriorityLevel, CustomerCount, CustomerShare, MonetaryShare,
+       AverageRecency
+FROM recs WHERE SegmentExists
+""")
+
+TOP_PRIORITY_ACTIONS_SQL = _with(RECOMMENDATIONS_CTE, """
+SELECT CAST(row_number() OVER (ORDER BY PriorityRank DESC, MonetaryShare DESC, CustomerCount DESC,
+                                        Segment) AS INTEGER) AS rank,
+       Segment, PriorityLevel, OperationGroup, CustomerCount, MonetaryShare, Actions[1] AS FirstAction
+FROM recs WHERE SegmentExists
+ORDER BY PriorityRank DESC, MonetaryShare DESC, CustomerCount DESC, Segment
+LIMIT 3
+""")
+
+TARGET_CUSTOMERS_SQL = _with(SEGMENTED_CTE, """
+SELECT CAST(row_number() OVER (ORDER BY c.Recency DESC, c.CustomerID) AS INTEGER) AS rank,
+       c.CustomerID, c.Recency, c.Frequency, c.Monetary, c.Segment, s.LocalName, s.OperationGroup,
+       s.PriorityLevel, s.Actions[1] AS RecommendedAction
+FROM customers c JOIN segment_strategies s USING (Segment)
+WHERE s.OperationGroup IN ('win back') AND strpos(lower(c.CustomerID), '10') > 0
+ORDER BY c.Recency DESC, c.CustomerID
+LIMIT 100
+""")
+
+CUSTOMER_FEATURES_CTE = CLEAN_LINES_CTE + """,
+fl AS (SELECT CustomerID, InvoiceNo, StockCode, InvoiceDate, coalesce(Description, '') AS Description,
+              Quantity FROM clean),
+per AS (SELECT CustomerID, max(InvoiceDate) AS last_ts, count(DISTINCT InvoiceNo) AS OrderCount,
+               CAST(coalesce(sum(Quantity), 0) AS DOUBLE) AS TotalQuantity FROM fl GROUP BY CustomerID),
+at_last AS (
+  SELECT fl.CustomerID, fl.Description, min((fl.InvoiceNo, fl.StockCode)) AS first_pos
+  FROM fl JOIN per ON fl.CustomerID = per.CustomerID AND fl.InvoiceDate = per.last_ts
+  WHERE fl.Description <> '' GROUP BY fl.CustomerID, fl.Description
+),
+top3 AS (
+  SELECT CustomerID, string_agg(Description, ', ' ORDER BY first_pos, Description) AS products
+  FROM (SELECT *, row_number() OVER (PARTITION BY CustomerID ORDER BY first_pos, Description) AS i
+        FROM at_last) WHERE i <= 3 GROUP BY CustomerID
+),
+units AS (
+  SELECT CustomerID, arg_min(Description, (-q, Description)) AS top_product FROM (
+    SELECT CustomerID, Description, sum(Quantity) AS q FROM fl WHERE Description <> ''
+    GROUP BY CustomerID, Description) GROUP BY CustomerID
+),
+features AS (
+  SELECT per.CustomerID, strftime(per.last_ts, '%Y-%m-%d') AS LastPurchaseDate,
+         coalesce(top3.products, '') AS LastPurchasedProducts,
+         coalesce(units.top_product, '') AS TopPurchasedProduct, OrderCount, TotalQuantity
+  FROM per LEFT JOIN top3 USING (CustomerID) LEFT JOIN units USING (CustomerID)
+)"""
+
+CUSTOMER_FEATURES_SQL = _with(CUSTOMER_FEATURES_CTE, "SELECT * FROM features")
+
+LATEST_STATUS_CTE = r"""
+acc AS (
+  SELECT RunId, regexp_replace(trim(coalesce(CustomerID, '')), '^(-?[0-9]+)\.0$', '\1') AS CustomerID,
+         Status, MerchantNote, UpdatedAt
+  FROM status_events
+  WHERE Status IN ('to contact', 'contacted', 'follow up', 'done', 'do not contact')
+    AND regexp_replace(trim(coalesce(CustomerID, '')), '^(-?[0-9]+)\.0$', '\1') <> ''
+),
+latest AS (
+  SELECT RunId, CustomerID, Status, coalesce(MerchantNote, '') AS MerchantNote, UpdatedAt FROM (
+    SELECT *, row_number() OVER (PARTITION BY RunId, CustomerID
+                                 ORDER BY UpdatedAt DESC, Status DESC, MerchantNote DESC NULLS LAST) AS i
+    FROM acc) WHERE i = 1
+)"""
+
+LATEST_STATUS_SQL = _with(LATEST_STATUS_CTE, "SELECT * FROM latest")
+
+# Contact queue: features + latest status of one run + rule table + exact Monetary p75.
+ACTION_QUEUE_CTE = (SEGMENTED_CTE + CUSTOMER_FEATURES_CTE[len(CLEAN_LINES_CTE):] + ","
+                    + LATEST_STATUS_CTE + r""",
+p75 AS (SELECT coalesce(quantile_cont(Monetary, 0.75), 0) AS p75 FROM rfm),
+rules AS (SELECT * FROM (VALUES
+  ('Can''t Lose Them', 'act now', 100, 10), ('At Risk', 'follow up first', 82, 9),
+  ('Champions', 'maintain', 80, 8), ('Loyal Customers', 'maintain', 75, 7),
+  ('Need Attention', 'follow up first', 70, 6), ('Potential Loyalists', 'nurture', 60, 5),
+  ('New Customers', 'onboard', 55, 4), ('Promising', 'watch', 45, 3),
+  ('Hibernating', 'low-cost touch', 35, 2), ('Lost', 'low priority', 20, 1))
+  r(Segment, label, base, sort_rank)),
+q0 AS (
+  SELECT c.CustomerID, c.Segment, s.LocalName, s.OperationGroup, s.PriorityLevel,
+         CASE WHEN c.Segment = 'At Risk' AND c.Monetary >= p75.p75 THEN 'act now' ELSE r.label END
+           AS ActionPriorityLabel,
+         round(least((CASE WHEN c.Segment = 'At Risk' AND c.Monetary >= p75.p75 THEN 92 ELSE r.base END)
+                     + CASE WHEN p75.p75 = 0 THEN 0 ELSE 7 * least(c.Monetary / p75.p75, 1) END
+                     + 2 * least(c.Recency / 365, 1) + least(c.Frequency / 20, 1), 100), 2)
+           AS ActionPriorityScore,
+         c.Recency, c.Frequency, c.Monetary,
+         coalesce(f.LastPurchaseDate, '') AS LastPurchaseDate,
+         coalesce(f.LastPurchasedProducts, '') AS LastPurchasedProducts,
+         coalesce(f.TopPurchasedProduct, '') AS TopPurchasedProduct,
+         coalesce(f.OrderCount, 0) AS OrderCount, coalesce(f.TotalQuantity, 0) AS TotalQuantity,
+         coalesce(l.Status, 'to contact') AS Status, coalesce(l.MerchantNote, '') AS MerchantNote,
+         r.sort_rank
+  FROM customers c JOIN segment_strategies s USING (Segment) JOIN rules r USING (Segment)
+  LEFT JOIN features f USING (CustomerID)
+  LEFT JOIN (SELECT * FROM latest WHERE RunId = 'run_20250102_080000_a7f3') l USING (CustomerID),
+  p75
+),
+queue AS (
+  SELECT row_number() OVER (ORDER BY sort_rank DESC, Monetary DESC, Recency DESC, Frequency DESC,
+                                     CustomerID) AS queue_rank,
+         * EXCLUDE (sort_rank)
+  FROM q0
+)""")
+
+ACTION_QUEUE_SQL = _with(ACTION_QUEUE_CTE, "SELECT * FROM queue")
+
+QUEUE_METRICS_SQL = _with(ACTION_QUEUE_CTE, """
+SELECT count(*) AS queue_size, count(*) FILTER (WHERE ActionPriorityLabel = 'act now') AS act_now,
+       count(*) FILTER (WHERE Monetary >= (SELECT p75 FROM p75)) AS high_value,
+       coalesce(sum(Monetary), 0) AS monetary_total
+FROM queue
+""")
+
+QUEUE_SORTED_SQL = _with(ACTION_QUEUE_CTE, """
+SELECT row_number() OVER (ORDER BY ActionPriorityScore DESC, CustomerID) AS score_rank,
+       CustomerID, ActionPriorityScore, Segment, Monetary
+FROM queue
+""")
+
+QUEUE_FILTERED_SQL = _with(ACTION_QUEUE_CTE, """
+SELECT queue_rank, CustomerID, ActionPriorityLabel, Status, Monetary FROM queue
+WHERE ActionPriorityLabel IN ('act now', 'follow up first') AND Status IN ('to contact')
+  AND strpos(lower(CustomerID), '90') > 0
+""")
+
+_RENDER = """replace(replace(replace(replace(replace(replace(coalesce({t}, ''),
+    '{{customer_id}}', q.CustomerID),
+    '{{last_product}}', CASE WHEN q.LastPurchasedProducts <> '' THEN q.LastPurchasedProducts ELSE 'your recent purchase' END),
+    '{{top_product}}', CASE WHEN q.TopPurchasedProduct <> '' THEN q.TopPurchasedProduct ELSE 'your usual products' END),
+    '{{last_date}}', CASE WHEN q.LastPurchaseDate <> '' THEN q.LastPurchaseDate ELSE 'your last visit' END),
+    '{{frequency}}', format('{{:,.0f}}', CAST(q.Frequency AS DOUBLE))),
+    '{{order_count}}', format('{{:,.0f}}', CAST(q.OrderCount AS DOUBLE)))"""
+
+CONTACT_MESSAGES_SQL = _with(ACTION_QUEUE_CTE, f"""
+SELECT q.CustomerID,
+       'Spent ' || format('{{:,.0f}}', q.Monetary) || ', bought '
+       || format('{{:,.0f}}', CAST(q.Frequency AS DOUBLE)) || ' times, no purchase for '
+       || format('{{:,.0f}}', CAST(q.Recency AS DOUBLE)) || ' days; '
+       || coalesce(s.CustomerCharacteristics, '') || ' Usual product: '
+       || CASE WHEN q.TopPurchasedProduct <> '' THEN q.TopPurchasedProduct ELSE 'none' END || '.'
+         AS ContactReason,
+       {_RENDER.format(t="t.RecommendedAction")} AS NextBestAction,
+       {_RENDER.format(t="t.ShortMessage")} AS ShortMessage,
+       {_RENDER.format(t="t.CareMessage")} AS CareMessage,
+       {_RENDER.format(t="t.AvoidAction")} AS AvoidAction
+FROM queue q LEFT JOIN message_templates t USING (Segment)
+LEFT JOIN segment_strategies s USING (Segment)
+""")
