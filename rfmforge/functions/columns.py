@@ -16,7 +16,10 @@ def canonical_id(col: Column) -> Column:
 
     '10.0' -> '10', ' 5 ' -> '5', '-7.0' -> '-7'; 'C-1.0', '10.05' and '1.00' keep their text.
     """
-    return F.regexp_replace(F.trim(F.coalesce(col, F.lit(""))), WHOLE_NUMBER_DOT_ZERO, "$1")
+    trimmed = F.trim(F.coalesce(col, F.lit("")))
+    # The pattern only runs on ids ending in ".0": most ids skip the regex entirely.
+    return F.when(trimmed.endswith(".0"),
+                  F.regexp_replace(trimmed, WHOLE_NUMBER_DOT_ZERO, "$1")).otherwise(trimmed)
 
 
 def buyer_id(col: Column) -> Column:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -56,11 +58,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
-def checkpointed(df):
-    """Materialize ``df`` in the reliable checkpoint folder and cut its lineage.
+def checkpointed(df, name: str = "stage"):
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
 
-    Used where later jobs must see exactly the same rows and partitions (distributed ranks),
-    and where many queries reuse one customer-level table. Survives executor loss.
+    Cuts the lineage like ``checkpoint()`` but in one job, and the re-read table keeps column
+    pruning and filter pushdown for every later job. Used where later jobs must see exactly the
+    same rows and partitions (distributed ranks), and where many jobs reuse one stage. The files
+    live in shared storage, so the table survives the loss of any executor.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    root = ensure_checkpoint_dir(spark)
+    path = os.path.join(root, "tables", f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
