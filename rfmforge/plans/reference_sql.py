@@ -546,6 +546,78 @@ FROM opts
 CUSTOMER_TRANSACTIONS_SQL = _with(CLEAN_LINES_CTE,
                                   "SELECT * FROM clean WHERE CustomerID = '90210'")
 
+
+def _standardized(x: str) -> str:
+    return (f"CASE WHEN stddev_pop({x}) OVER () > 0 "
+            f"THEN ({x} - avg({x}) OVER ()) / stddev_pop({x}) OVER () ELSE 0 END")
+
+
+LOG_FEATURES_CTE = RFM_CTE + f""",
+features AS (
+  SELECT CustomerID, {_standardized("CAST(Recency AS DOUBLE)")} AS f_recency,
+         {_standardized("ln(1 + Frequency)")} AS f_frequency,
+         {_standardized("ln(1 + Monetary)")} AS f_monetary
+  FROM rfm
+)"""
+
+LOG_FEATURES_SQL = _with(LOG_FEATURES_CTE, "SELECT * FROM features")
+
+RAW_FEATURES_SQL = _with(RFM_CTE, f"""
+SELECT CustomerID, {_standardized("CAST(Recency AS DOUBLE)")} AS f_recency,
+       {_standardized("CAST(Frequency AS DOUBLE)")} AS f_frequency,
+       {_standardized("Monetary")} AS f_monetary
+FROM rfm
+""")
+
+# Rule segments as labels of the log-feature points.
+_SEGMENT_POINTS = (SEGMENTED_CTE + LOG_FEATURES_CTE[len(RFM_CTE):] + """,
+pts AS (SELECT f.*, c.Segment AS label FROM features f JOIN customers c USING (CustomerID))""")
+
+DAVIES_BOULDIN_SQL = _with(_SEGMENT_POINTS, """
+, cent AS (SELECT label, avg(f_recency) AS cr, avg(f_frequency) AS cf, avg(f_monetary) AS cm
+           FROM pts GROUP BY label),
+scatter AS (
+  SELECT p.label, avg(sqrt((p.f_recency - c.cr) ^ 2 + (p.f_frequency - c.cf) ^ 2
+                           + (p.f_monetary - c.cm) ^ 2)) AS s
+  FROM pts p JOIN cent c USING (label) GROUP BY p.label
+),
+ratios AS (
+  SELECT a.label, max((sa.s + sb.s) / sqrt((a.cr - b.cr) ^ 2 + (a.cf - b.cf) ^ 2
+                                          + (a.cm - b.cm) ^ 2)) AS worst
+  FROM cent a JOIN cent b ON a.label <> b.label
+  JOIN scatter sa ON sa.label = a.label JOIN scatter sb ON sb.label = b.label
+  GROUP BY a.label
+)
+SELECT avg(worst) AS davies_bouldin, CAST(count(*) AS INTEGER) AS labels FROM ratios
+""")
+
+SILHOUETTE_SQL = _with(_SEGMENT_POINTS, """
+, pair AS (
+  SELECT a.CustomerID, a.label AS own, b.label AS other,
+         sum(sqrt((a.f_recency - b.f_recency) ^ 2 + (a.f_frequency - b.f_frequency) ^ 2
+                  + (a.f_monetary - b.f_monetary) ^ 2)) AS dsum,
+         count(*) AS cnt
+  FROM pts a JOIN pts b ON a.CustomerID <> b.CustomerID
+  GROUP BY a.CustomerID, a.label, b.label
+),
+ab AS (
+  SELECT p.CustomerID,
+         max(CASE WHEN p.own = p.other THEN p.dsum / p.cnt END) AS a,
+         min(CASE WHEN p.own <> p.other THEN p.dsum / p.cnt END) AS b
+  FROM pair p GROUP BY p.CustomerID
+),
+s AS (
+  SELECT pts.CustomerID,
+         CASE WHEN ab.a IS NULL THEN 0
+              WHEN greatest(ab.a, ab.b) = 0 THEN 0
+              ELSE (ab.b - ab.a) / greatest(ab.a, ab.b) END AS s
+  FROM pts LEFT JOIN ab USING (CustomerID)
+)
+SELECT avg(s) AS silhouette, CAST((SELECT count(DISTINCT label) FROM pts) AS INTEGER) AS labels,
+       count(*) AS buyers
+FROM s
+""")
+
 TYPED_UPLOAD_CTE = r"""
 typed AS (
   SELECT UploadId, RowNo, InvoiceNo, StockCode, Description,
