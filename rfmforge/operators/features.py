@@ -18,6 +18,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rfmforge.session import ship_package
+
 FEATURES = ["f_recency", "f_frequency", "f_monetary"]
 METRICS = ["Recency", "Frequency", "Monetary"]
 
@@ -118,6 +120,7 @@ def _grid_variances(base: DataFrame, grids: dict[str, list[float]]) -> dict[str,
             yield pd.DataFrame([(m, i, c, mu, m2) for (m, i), (c, mu, m2) in acc.items()],
                                columns=["metric", "i", "n", "mean", "m2"])
 
+    ship_package(base.sparkSession)
     parts = base.mapInPandas(moments, "metric string, i int, n long, mean double, m2 double")
     merged: dict[tuple[str, int], tuple[int, float, float]] = {}
     for r in parts.collect():  # one row per task and grid point
