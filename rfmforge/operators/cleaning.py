@@ -95,6 +95,22 @@ def cleaning_stats(raw: DataFrame) -> DataFrame:
     return cleaning_stats_from_pass(cleaning_pass(raw))
 
 
+def cleaning_stats_given_clean(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """Cleaning statistics when the clean table is already built: one scan of the raw lines
+    counts the three filter steps (no shuffle); repeats are the kept lines minus clean lines."""
+    step = tag_steps(raw).select("_step")
+    counts = step.agg(
+        F.count(F.lit(1)).cast("long").alias("original_rows"),
+        F.count_if(F.col("_step") == STEP_MISSING_CUSTOMER).cast("long").alias("missing_customer"),
+        F.count_if(F.col("_step") == STEP_CANCELLED).cast("long").alias("cancelled"),
+        F.count_if(F.col("_step") == STEP_NON_POSITIVE).cast("long").alias("non_positive"),
+        F.count_if(F.col("_step") == STEP_KEPT).cast("long").alias("_kept"))
+    final = clean.agg(F.count(F.lit(1)).cast("long").alias("final_rows"))
+    return counts.join(F.broadcast(final), how="inner").select(
+        "original_rows", "missing_customer", "cancelled", "non_positive",
+        (F.col("_kept") - F.col("final_rows")).alias("duplicates"), "final_rows")
+
+
 def cleaning_summary(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """Removed / retained share of lines and distinct buyers, products, invoices left."""
     raw_rows = raw.agg(F.count(F.lit(1)).alias("raw_rows"))

@@ -116,6 +116,21 @@ def top_priority_actions(recs: DataFrame, k: int = 3) -> DataFrame:
         F.element_at("Actions", 1).alias("FirstAction"))
 
 
+def strategy_cards(recs: DataFrame, groups=(), levels=(), segments=()) -> DataFrame:
+    """Strategy cards of the recommendation page, filtered by group, priority level and segment
+    (an empty list means no condition), in segment order."""
+    out = recs
+    if groups:
+        out = out.where(F.col("OperationGroup").isin(list(groups)))
+    if levels:
+        out = out.where(F.col("PriorityLevel").isin(list(levels)))
+    if segments:
+        out = out.where(F.col("Segment").isin(list(segments)))
+    return out.select("Segment", "LocalName", "OperationGroup", "PriorityLevel",
+                      F.element_at("Actions", 1).alias("FirstAction"), "CustomerCount",
+                      "CustomerShare", "MonetaryTotal", "MonetaryShare", "SegmentExists")
+
+
 def target_customers(customers: DataFrame, strategies: DataFrame, groups=(), levels=(),
                      segments=(), id_query: str = "", sort_by: str = "Monetary",
                      ascending: bool = False, limit: int | None = 100) -> DataFrame:

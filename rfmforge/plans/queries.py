@@ -47,7 +47,8 @@ def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaning_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.cleaning_stats(context(spark, folder).source())
+    ctx = context(spark, folder)
+    return cleaning.cleaning_stats_given_clean(ctx.source(), ctx.clean())
 
 
 def cleaning_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,6 +332,14 @@ def top_priority_actions(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.top_priority_actions(_recommendations(spark, folder))
 
 
+CARD_GROUPS = ("win back", "maintain")
+
+
+def strategy_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Strategy cards of the win-back and maintain groups."""
+    return recommend.strategy_cards(_recommendations(spark, folder), groups=CARD_GROUPS)
+
+
 def target_customers(spark: SparkSession, folder: str) -> DataFrame:
     ctx = context(spark, folder)
     strategies = dimensions.require_valid_strategies(ctx.strategies())

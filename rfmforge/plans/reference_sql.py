@@ -854,6 +854,12 @@ ORDER BY PriorityRank DESC, MonetaryShare DESC, CustomerCount DESC, Segment
 LIMIT 3
 """)
 
+STRATEGY_CARDS_SQL = _with(RECOMMENDATIONS_CTE, """
+SELECT Segment, LocalName, OperationGroup, PriorityLevel, Actions[1] AS FirstAction,
+       CustomerCount, CustomerShare, MonetaryTotal, MonetaryShare, SegmentExists
+FROM recs WHERE OperationGroup IN ('win back', 'maintain')
+""")
+
 TARGET_CUSTOMERS_SQL = _with(SEGMENTED_CTE, """
 SELECT CAST(row_number() OVER (ORDER BY c.Recency DESC, c.CustomerID) AS INTEGER) AS rank,
        c.CustomerID, c.Recency, c.Frequency, c.Monetary, c.Segment, s.LocalName, s.OperationGroup,

@@ -183,6 +183,25 @@ def require_contracts(report: DataFrame) -> None:
                                       for r in bad))
 
 
+def export_csv(df: DataFrame, path: str) -> None:
+    """Write a table once as UTF-8 CSV with a header (list columns must be joined first)."""
+    df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
+
+
+def export_contact_queue(queue: DataFrame, run_dir: str) -> str:
+    """The contact queue as UTF-8 CSV under the run, in queue order."""
+    path = os.path.join(run_dir, "contact_queue_csv")
+    export_csv(queue.orderBy("queue_rank"), path)
+    return path
+
+
+def export_recommendations(flat: DataFrame, run_dir: str) -> str:
+    """The flat recommendation export as UTF-8 CSV under the run."""
+    path = os.path.join(run_dir, "recommendations_csv")
+    export_csv(flat, path)
+    return path
+
+
 def export_transaction_tables(clean: DataFrame, folder: RunFolder) -> DataFrame:
     """Write clean lines and the four sales summaries, refusing when revenue does not reconcile.
 
@@ -212,7 +231,8 @@ class RunResult:
 
 
 def batch_rfm_run(spark: SparkSession, raw: DataFrame, output_root: str,
-                  run_id: str | None = None, reference_us: int | None = None) -> RunResult:
+                  run_id: str | None = None, reference_us: int | None = None,
+                  evaluation_ks: list[int] | None = None) -> RunResult:
     """Full batch analysis of raw invoice lines, published as one immutable run.
 
     ``raw`` is the schema-checked invoice-line table; the run record fingerprints all of it and
@@ -244,7 +264,7 @@ def batch_rfm_run(spark: SparkSession, raw: DataFrame, output_root: str,
         points = feats.join(km.labels, "CustomerID")
         (sil,), _, _ = cluster_quality.silhouettes(points, ["Cluster"])
         db, _ = cluster_quality.davies_bouldin(points, "Cluster")
-        evaluation = _evaluation(spark, feats)
+        evaluation = _evaluation(spark, feats, evaluation_ks or list(range(2, 16)))
         write_table(evaluation, folder.table("kmeans_evaluation"))
         write_table(_comparison(spark, table, feats), folder.table("algorithm_comparison"))
         export_transaction_tables(clean, folder)
@@ -260,8 +280,7 @@ def batch_rfm_run(spark: SparkSession, raw: DataFrame, output_root: str,
     return RunResult(folder.run_id, folder.final, customers_out, record)
 
 
-def _evaluation(spark: SparkSession, feats: DataFrame) -> DataFrame:
-    ks = list(range(2, 16))
+def _evaluation(spark: SparkSession, feats: DataFrame, ks: list[int]) -> DataFrame:
     fits = clustering.kmeans_fits(feats, ks, RANDOM_STATE, KMEANS_STARTS)
     points = feats
     for k in ks:

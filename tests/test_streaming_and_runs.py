@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rfmforge.operators import cleaning, queue, sales
-from rfmforge.plans import runs
+from rfmforge.plans import runs, upload_runs
 from rfmforge.streaming import incremental
 
 T0 = dt.datetime(2024, 1, 1, 10, 0)
@@ -120,3 +120,28 @@ def test_contract_check_flags_missing_tables(spark, tmp_path):
     assert rows[0]["check"] == "table_present" and not rows[0]["ok"]
     with pytest.raises(runs.ContractError):
         runs.require_contracts(report)
+
+
+def test_upload_publishing(spark, tmp_path):
+    rows = []
+    for i in range(40):
+        day = dt.date(2024, 1, 1) + dt.timedelta(days=i * 3)
+        rows.append((1, i + 1, f"INV{i}", f"S{i % 5}", "Thing", str(1 + i % 4),
+                     f"{day:%Y-%m-%d} 10:00", f"{1 + (i % 7) * 1.5:.2f}", f"{500 + i % 20}",
+                     "UK"))
+    rows.append((2, 1, "X1", "S1", "Thing", "abc", "2024-01-01", "1.0", "9", "UK"))  # bad number
+    cells = spark.createDataFrame(rows, "UploadId long, RowNo int, InvoiceNo string, "
+                                        "StockCode string, Description string, Quantity string, "
+                                        "InvoiceDate string, UnitPrice string, "
+                                        "CustomerID string, Country string")
+    root = str(tmp_path / "runs")
+    out = {r["UploadId"]: r for r in
+           upload_runs.publish_uploads(spark, cells, root, evaluation_ks=[2, 3]).collect()}
+    assert out[1]["verdict"] == "published" and out[1]["run_id"] is not None
+    assert out[2]["verdict"] == "rejected" and out[2]["run_id"] is None
+    run_dir = os.path.join(root, f"run_id={out[1]['run_id']}")
+    assert all(r["ok"] for r in runs.run_contract_check(spark, run_dir).collect())
+    assert spark.read.parquet(os.path.join(run_dir, "customers")).count() == 20
+    assert os.listdir(os.path.join(root, "rejected"))
+    assert not [d for d in os.listdir(root) if d.startswith("run_id=") and
+                out[1]["run_id"] not in d]
