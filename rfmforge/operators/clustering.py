@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rfmforge.operators import multi_kmeans
 from rfmforge.operators.features import FEATURES, with_vector
 
 # Names of K-Means clusters by rising mean Monetary when k = 4.
@@ -53,7 +54,23 @@ def _fit_all(fits):
 
 def kmeans_fits(features: DataFrame, ks: list[int], seed: int = 42, n_init: int = 10
                 ) -> dict[int, KMeansResult]:
-    """Best of ``n_init`` seeded K-Means starts for every k (seeds seed, seed+1, ...)."""
+    """Best of ``n_init`` seeded K-Means starts for every k (seeds seed, seed+1, ...).
+
+    All k x n_init models are fitted together (see ``multi_kmeans``): each pass over the buyer
+    features serves every model, so the number of data passes does not grow with the number of
+    models. Labels of the kept models come from one more pass.
+    """
+    fitted = multi_kmeans.fit_many(features, ks, seed, n_init, max_iter=KMEANS_MAX_ITER)
+    best = multi_kmeans.best_per_k(fitted)
+    labels = multi_kmeans.assign(features, {f"c{k}": best[k].centers for k in ks})
+    return {k: KMeansResult(k, best[k].seed, best[k].inertia, best[k],
+                            labels.select("CustomerID", F.col(f"c{k}").alias("Cluster")))
+            for k in ks}
+
+
+def spark_ml_kmeans_fits(features: DataFrame, ks: list[int], seed: int = 42, n_init: int = 10
+                         ) -> dict[int, KMeansResult]:
+    """The same search with one Spark ML ``KMeans`` fit per (k, start), run from a thread pool."""
     vec = with_vector(features).select("CustomerID", "features").persist()
     vec.count()
 

@@ -1,0 +1,218 @@
+"""Many K-Means models fitted together: every (k, start) pair in one data pass per iteration.
+
+Evaluating k = 2..15 with ten seeded starts each is 140 fits. Fitting them one by one scans the
+buyer features once per iteration of every fit (thousands of scans). Here each pass over the
+points serves all models at once: a task reduces its partition to per-(model, cluster) sums with
+NumPy, a grouped aggregation combines them, and the driver only sees the new centres (one row per
+model and cluster, bounded by the model list). Passes:
+
+* k-means++ seeding, one pass per centre index: each model draws its next centre with
+  probability proportional to the squared distance to its chosen centres, by an exponential race
+  on a per-(model, buyer) hash uniform -- the draw does not depend on partitioning or row order;
+* Lloyd iterations until every model's centres move by at most ``tol`` (then every buyer is
+  assigned to its nearest centre and each centre is the mean of its buyers);
+* one pass for the inertia of every model and one for the labels of the chosen models.
+
+An empty cluster keeps its previous centre.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rfmforge.operators.features import FEATURES
+from rfmforge.session import ship_package
+
+_MASK64 = np.uint64(0xFFFFFFFFFFFFFFFF)
+
+
+@dataclass
+class FittedModel:
+    model_id: int
+    k: int
+    seed: int
+    centers: np.ndarray
+    inertia: float
+    iterations: int
+
+
+def _mix(h: np.ndarray, salt: int) -> np.ndarray:
+    """Uniform (0, 1) numbers from 64-bit row hashes and a salt (splitmix64 finalizer)."""
+    with np.errstate(over="ignore"):
+        z = h.astype(np.uint64) ^ np.uint64(salt & 0xFFFFFFFFFFFFFFFF)
+        z = (z + np.uint64(0x9E3779B97F4A7C15)) & _MASK64
+        z = ((z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)) & _MASK64
+        z = ((z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)) & _MASK64
+        z = z ^ (z >> np.uint64(31))
+    return ((z >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
+
+
+def _salt(seed: int, model: int, step: int) -> int:
+    return (seed * 1_000_003 + model * 7919 + step * 104_729) & 0xFFFFFFFFFFFFFFFF
+
+
+def _sq_dist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
+    diff = x[:, None, :] - c[None, :, :]
+    return (diff * diff).sum(axis=2)
+
+
+def _seed_pass(points: DataFrame, todo: list[tuple[int, int]], centers: dict[int, np.ndarray],
+               step: int) -> dict[int, np.ndarray]:
+    """Next k-means++ centre for each (model, seed) in ``todo``."""
+    chosen = {m: centers[m] for m, _ in todo}
+
+    def draw(batches):
+        best: dict[int, tuple[float, np.ndarray]] = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[FEATURES].to_numpy(dtype=float)
+            h = pdf["_h"].to_numpy().astype(np.int64).view(np.uint64)
+            for m, seed in todo:
+                u = _mix(h, _salt(seed, m, step))
+                if chosen[m].shape[0] == 0:
+                    key = u
+                else:
+                    d2 = _sq_dist(x, chosen[m]).min(axis=1)
+                    with np.errstate(divide="ignore"):
+                        key = np.where(d2 > 0, -np.log(u) / d2, np.inf)
+                i = int(np.argmin(key))
+                if m not in best or key[i] < best[m][0]:
+                    best[m] = (float(key[i]), x[i])
+        if best:
+            yield pd.DataFrame([(m, k, *p) for m, (k, p) in best.items()],
+                               columns=["m", "key", *FEATURES])
+
+    schema = "m int, key double, " + ", ".join(f"{c} double" for c in FEATURES)
+    rows = (points.mapInPandas(draw, schema).groupBy("m")
+            .agg(F.min(F.struct("key", *FEATURES)).alias("p")).collect())
+    return {int(r["m"]): np.array([r["p"][c] for c in FEATURES], dtype=float) for r in rows}
+
+
+def _assign_pass(points: DataFrame, todo: list[int], centers: dict[int, np.ndarray]
+                 ) -> dict[int, tuple[np.ndarray, np.ndarray, float]]:
+    """Per model: summed points and counts per cluster, and the inertia, for given centres."""
+    cent = {m: centers[m] for m in todo}
+
+    def reduce(batches):
+        acc: dict[int, list] = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[FEATURES].to_numpy(dtype=float)
+            for m, c in cent.items():
+                d2 = _sq_dist(x, c)
+                a = d2.argmin(axis=1)
+                k = c.shape[0]
+                cnt = np.bincount(a, minlength=k).astype(float)
+                sums = np.stack([np.bincount(a, weights=x[:, j], minlength=k)
+                                 for j in range(x.shape[1])], axis=1)
+                cost = float(d2[np.arange(len(a)), a].sum())
+                if m in acc:
+                    acc[m][0] += sums
+                    acc[m][1] += cnt
+                    acc[m][2] += cost
+                else:
+                    acc[m] = [sums, cnt, cost]
+        rows = []
+        for m, (sums, cnt, cost) in acc.items():
+            for j in range(len(cnt)):
+                rows.append((m, j, float(cnt[j]), *sums[j].tolist(), cost if j == 0 else 0.0))
+        if rows:
+            yield pd.DataFrame(rows, columns=["m", "j", "n", *FEATURES, "cost"])
+
+    schema = ("m int, j int, n double, " + ", ".join(f"{c} double" for c in FEATURES)
+              + ", cost double")
+    agg = (points.mapInPandas(reduce, schema).groupBy("m", "j")
+           .agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in FEATURES],
+                F.sum("cost").alias("cost")).collect())
+    out: dict[int, tuple[np.ndarray, np.ndarray, float]] = {}
+    for m in todo:
+        k = centers[m].shape[0]
+        out[m] = (np.zeros((k, len(FEATURES))), np.zeros(k), 0.0)
+    for r in agg:
+        m, j = int(r["m"]), int(r["j"])
+        sums, cnt, cost = out[m]
+        sums[j] = [r[c] for c in FEATURES]
+        cnt[j] = r["n"]
+        out[m] = (sums, cnt, cost + float(r["cost"]))
+    return out
+
+
+def fit_many(features: DataFrame, ks: list[int], seed: int = 42, n_init: int = 10,
+             max_iter: int = 300, tol: float = 1e-10) -> list[FittedModel]:
+    """Fit every (k, start) model; start i of each k uses seed + i."""
+    ship_package(features.sparkSession)
+    points = (features.select("CustomerID", *[F.col(c).cast("double") for c in FEATURES])
+              .withColumn("_h", F.xxhash64(F.col("CustomerID")))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        points.count()
+        specs = [(k, seed + i) for k in ks for i in range(n_init)]
+        centers = {m: np.empty((0, len(FEATURES))) for m in range(len(specs))}
+        for step in range(max(ks)):
+            todo = [(m, s) for m, (k, s) in enumerate(specs) if step < k]
+            picked = _seed_pass(points, todo, centers, step)
+            for m, _ in todo:
+                if m in picked:
+                    centers[m] = np.vstack([centers[m], picked[m]])
+        iterations = {m: 0 for m in centers}
+        active = [m for m in centers]
+        for _ in range(max_iter):
+            if not active:
+                break
+            stats = _assign_pass(points, active, centers)
+            still = []
+            for m in active:
+                sums, cnt, _ = stats[m]
+                new = centers[m].copy()
+                filled = cnt > 0
+                new[filled] = sums[filled] / cnt[filled, None]
+                shift = float(np.abs(new - centers[m]).max()) if new.size else 0.0
+                centers[m] = new
+                iterations[m] += 1
+                if shift > tol:
+                    still.append(m)
+            active = still
+        final = _assign_pass(points, list(centers), centers)
+        return [FittedModel(m, k, s, centers[m], final[m][2], iterations[m])
+                for m, (k, s) in enumerate(specs)]
+    finally:
+        points.unpersist()
+
+
+def best_per_k(models: list[FittedModel]) -> dict[int, FittedModel]:
+    """Least inertia per k; ties go to the smaller seed."""
+    best: dict[int, FittedModel] = {}
+    for fm in models:
+        cur = best.get(fm.k)
+        if cur is None or (fm.inertia, fm.seed) < (cur.inertia, cur.seed):
+            best[fm.k] = fm
+    return best
+
+
+def assign(features: DataFrame, models: dict[str, np.ndarray]) -> DataFrame:
+    """CustomerID plus one nearest-centre label column per named model, in one pass."""
+    names = list(models)
+    cents = [models[n] for n in names]
+
+    def label(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[FEATURES].to_numpy(dtype=float)
+            out = pd.DataFrame({"CustomerID": pdf["CustomerID"].to_numpy()})
+            for n, c in zip(names, cents):
+                out[n] = _sq_dist(x, c).argmin(axis=1).astype("int32")
+            yield out
+
+    ship_package(features.sparkSession)
+    schema = "CustomerID string, " + ", ".join(f"`{n}` int" for n in names)
+    return features.select("CustomerID", *[F.col(c).cast("double") for c in FEATURES]) \
+        .mapInPandas(label, schema)

@@ -151,6 +151,16 @@ def test_yeo_johnson_exponent_is_a_maximum(spark):
     assert abs(stats[0]) < 1e-9 and stats[1] == pytest.approx(1.0)
 
 
+def test_batched_kmeans_ignores_partitioning_and_matches_spark_ml(spark):
+    pts = blobs(25, [0, 4, 8], 0.6, 11)
+    df = as_frame(spark, pts)
+    one = clustering.kmeans_fits(df.repartition(1), [3], seed=42, n_init=4)[3]
+    many = clustering.kmeans_fits(df.repartition(7), [3], seed=42, n_init=4)[3]
+    assert one.seed == many.seed and one.inertia == pytest.approx(many.inertia, rel=1e-9)
+    ml = clustering.spark_ml_kmeans_fits(df, [3], seed=42, n_init=4)[3]
+    assert one.inertia == pytest.approx(ml.inertia, rel=1e-6)
+
+
 def test_standardized_constant_feature_is_zero(spark):
     rfm = spark.createDataFrame([("a", 5, 1, 2.0), ("b", 5, 2, 4.0)],
                                 "CustomerID string, Recency int, Frequency int, Monetary double")
