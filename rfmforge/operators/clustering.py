@@ -36,6 +36,7 @@ class KMeansResult:
     inertia: float
     model: object
     labels: DataFrame  # CustomerID, Cluster
+    all_labels: DataFrame | None = None  # CustomerID, c<k> for every k of the search
 
 
 @dataclass
@@ -64,7 +65,8 @@ def kmeans_fits(features: DataFrame, ks: list[int], seed: int = 42, n_init: int
     best = multi_kmeans.best_per_k(fitted)
     labels = multi_kmeans.assign(features, {f"c{k}": best[k].centers for k in ks})
     return {k: KMeansResult(k, best[k].seed, best[k].inertia, best[k],
-                            labels.select("CustomerID", F.col(f"c{k}").alias("Cluster")))
+                            labels.select("CustomerID", F.col(f"c{k}").alias("Cluster")),
+                            labels)
             for k in ks}
 
 

@@ -118,11 +118,8 @@ def _evaluation(ctx: AnalysisContext) -> DataFrame:
             raise ValueError(f"k evaluation needs at least {MIN_EVALUATION_BUYERS} buyers, "
                              f"got {n}")
         fits = clustering.kmeans_fits(feats, EVALUATION_KS, SEED, KMEANS_STARTS)
-        points = feats
-        for k in EVALUATION_KS:
-            points = points.join(fits[k].labels.withColumnRenamed("Cluster", f"c{k}"),
-                                 "CustomerID")
-        points = checkpointed(points, "kmeans_evaluation_labels")
+        labels = fits[EVALUATION_KS[0]].all_labels
+        points = checkpointed(feats.join(labels, "CustomerID"), "kmeans_evaluation_labels")
         label_cols = [f"c{k}" for k in EVALUATION_KS]
         sils, _, _ = cluster_quality.silhouettes(points, label_cols)
         rows = []

@@ -255,7 +255,12 @@ def batch_rfm_run(spark: SparkSession, raw: DataFrame, output_root: str,
         scored = rfm.score_rfm(table, N_QUANTILES)
         customers = rfm.segment_customers(scored)
         feats = checkpointed(log_features(table), "log_features")
-        km = clustering.kmeans_fits(feats, [K], RANDOM_STATE, KMEANS_STARTS)[K]
+        ks = evaluation_ks or list(range(2, 16))
+        # One search over every k (and k = 4) serves the run's clusters, the evaluation and
+        # the comparison: equal seeds and features give the same k = 4 model.
+        fits = clustering.kmeans_fits(feats, sorted(set(ks) | {K}), RANDOM_STATE, KMEANS_STARTS)
+        km = fits[K]
+        km.labels = checkpointed(km.labels, "kmeans_labels")
         labels = clustering.kmeans_clusters(km.labels, table, K)
         out = customers.join(labels, "CustomerID").withColumn("ClusterLabel",
                                                                F.col("KMeans_Label"))
@@ -264,9 +269,9 @@ def batch_rfm_run(spark: SparkSession, raw: DataFrame, output_root: str,
         points = feats.join(km.labels, "CustomerID")
         (sil,), _, _ = cluster_quality.silhouettes(points, ["Cluster"])
         db, _ = cluster_quality.davies_bouldin(points, "Cluster")
-        evaluation = _evaluation(spark, feats, evaluation_ks or list(range(2, 16)))
+        evaluation = _evaluation(spark, feats, ks, fits)
         write_table(evaluation, folder.table("kmeans_evaluation"))
-        write_table(_comparison(spark, table, feats), folder.table("algorithm_comparison"))
+        write_table(_comparison(spark, table, feats, km), folder.table("algorithm_comparison"))
         export_transaction_tables(clean, folder)
         require_contracts(run_contract_check(spark, folder.staging))
         record = _record(spark, folder.run_id, raw, clean, sil, db)
@@ -280,11 +285,10 @@ def batch_rfm_run(spark: SparkSession, raw: DataFrame, output_root: str,
     return RunResult(folder.run_id, folder.final, customers_out, record)
 
 
-def _evaluation(spark: SparkSession, feats: DataFrame, ks: list[int]) -> DataFrame:
-    fits = clustering.kmeans_fits(feats, ks, RANDOM_STATE, KMEANS_STARTS)
-    points = feats
-    for k in ks:
-        points = points.join(fits[k].labels.withColumnRenamed("Cluster", f"c{k}"), "CustomerID")
+def _evaluation(spark: SparkSession, feats: DataFrame, ks: list[int],
+                fits: dict[int, clustering.KMeansResult]) -> DataFrame:
+    points = checkpointed(feats.join(fits[ks[0]].all_labels.select(
+        "CustomerID", *[f"c{k}" for k in ks]), "CustomerID"), "kmeans_evaluation_labels")
     sils, _, _ = cluster_quality.silhouettes(points, [f"c{k}" for k in ks])
     rows = [(k, fits[k].inertia, s, cluster_quality.davies_bouldin(points, f"c{k}")[0])
             for k, s in zip(ks, sils)]
@@ -292,13 +296,15 @@ def _evaluation(spark: SparkSession, feats: DataFrame, ks: list[int]) -> DataFra
                                        "davies_bouldin double")
 
 
-def _comparison(spark: SparkSession, table: DataFrame, log_feats: DataFrame) -> DataFrame:
+def _comparison(spark: SparkSession, table: DataFrame, log_feats: DataFrame,
+                log_km: clustering.KMeansResult) -> DataFrame:
     rows = []
-    for name, feats in (("log", log_feats),
-                        ("yeo-johnson", yeo_johnson_features(table).drop(
-                            "lambda_recency", "lambda_frequency", "lambda_monetary"))):
+    yj = checkpointed(yeo_johnson_features(table).drop(
+        "lambda_recency", "lambda_frequency", "lambda_monetary"), "yj_features")
+    for name, feats in (("log", log_feats), ("yeo-johnson", yj)):
         n = feats.count()
-        km = clustering.kmeans_fits(feats, [K], RANDOM_STATE, KMEANS_STARTS)[K]
+        km = log_km if name == "log" else \
+            clustering.kmeans_fits(feats, [K], RANDOM_STATE, KMEANS_STARTS)[K]
         gm = clustering.gmm_fit(feats, K, RANDOM_STATE, 5)
         points = (feats.join(km.labels.withColumnRenamed("Cluster", "km"), "CustomerID")
                   .join(gm.labels.select("CustomerID", F.col("GMM_Cluster").alias("gm")),
