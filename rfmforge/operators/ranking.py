@@ -9,6 +9,10 @@ back by broadcast, so rank = offset of the partition + position + 1.
 Range bounds come from sampling the input, so the input must be materialized (checkpointed)
 before ranking: every job then sees the same rows in the same partitions and cuts the same
 ranges, also when a task is retried after an executor loss.
+
+Exact quantiles need only one or two order statistics each, so they avoid the full sort: a
+selection narrows the candidate range with approximate-quantile sketches and counting passes
+until at most ``SELECT_LIMIT`` values remain (see ``kth_smallest``).
 """
 
 from __future__ import annotations
@@ -65,17 +69,59 @@ def quantile_positions(n: int, probs: list[float]) -> list[tuple[int, Fraction]]
     return out
 
 
-def order_statistics(df: DataFrame, value: str, positions: list[int],
-                     num_partitions: int | None = None) -> dict[int, float]:
-    """Values at 0-based ``positions`` of the ascending non-null ``value`` column.
+SELECT_LIMIT = 100_000  # values a selection step may bring to the driver
+SELECT_MIN_WIDTH = 1e-4
+
+
+def kth_smallest(values: DataFrame, k: int, n: int, limit: int = SELECT_LIMIT) -> float:
+    """Exact k-th smallest (0-based) of the single column ``_v`` holding ``n`` values.
 
-    Distributed: one range sort; only the requested rows reach the driver.
+    Selection by narrowing: while the candidate range holds more than ``limit`` values, an
+    approximate quantile sketch proposes a narrow bracket around the target rank and one
+    counting pass places the target left of, on, inside or right of it. Each round is a few
+    scans and shrinks the range by thousands; only the final range (at most ``limit`` values)
+    reaches the driver. A value repeated a third of all rows ends the search as soon as the
+    target falls on it.
     """
+    v = F.col("_v")
+    cond = F.lit(True)
+    offset, size = 0, n
+    while size > limit:
+        r = k - offset
+        sub = values.where(cond)
+        width = max(limit / (4.0 * size), SELECT_MIN_WIDTH)
+        frac = r / size
+        a, b = sub.approxQuantile("_v", [max(0.0, frac - width), min(1.0, frac + width)],
+                                  width / 4)
+        c = sub.agg(F.count_if(v < a).alias("lt_a"), F.count_if(v <= a).alias("le_a"),
+                    F.count_if(v < b).alias("lt_b"), F.count_if(v <= b).alias("le_b")).first()
+        if r < c["lt_a"]:
+            cond, size = cond & (v < a), c["lt_a"]
+        elif r < c["le_a"]:
+            return float(a)
+        elif r < c["lt_b"]:
+            cond, size = cond & (v > a) & (v < b), c["lt_b"] - c["le_a"]
+            offset += c["le_a"]
+        elif r < c["le_b"]:
+            return float(b)
+        else:
+            cond, size = cond & (v > b), size - c["le_b"]
+            offset += c["le_b"]
+    rest = sorted(row[0] for row in values.where(cond).collect())  # at most ``limit`` values
+    return float(rest[k - offset])
+
+
+def order_statistics(df: DataFrame, value: str, positions: list[int],
+                     n: int | None = None) -> dict[int, float]:
+    """Values at 0-based ``positions`` of the ascending non-null ``value`` column."""
+    col = df.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    if n is None:
+        n = col.count()
     wanted = sorted(set(positions))
-    col = df.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    ranked = global_rank(col, [F.col("_v")], "_r", num_partitions)
-    rows = ranked.where(F.col("_r").isin([p + 1 for p in wanted])).collect()
-    return {int(r["_r"]) - 1: r["_v"] for r in rows}
+    if n <= SELECT_LIMIT:
+        ordered = sorted(row[0] for row in col.collect())  # at most SELECT_LIMIT values
+        return {p: float(ordered[p]) for p in wanted}
+    return {p: kth_smallest(col, p, n) for p in wanted}
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: list[float],
@@ -90,7 +136,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float],
         need.append(lo)
         if frac:
             need.append(lo + 1)
-    stats = order_statistics(df, value, need, num_partitions)
+    stats = order_statistics(df, value, need, n)
     out = []
     for lo, frac in pos:
         x_lo = float(stats[lo])

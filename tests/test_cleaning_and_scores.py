@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rfmforge.functions.columns import canonical_id
 from rfmforge.operators import cleaning, rfm
-from rfmforge.operators.ranking import exact_quantiles, global_rank
+from rfmforge.operators.ranking import exact_quantiles, global_rank, kth_smallest
 from rfmforge.sources.tables import SOURCE_COLUMNS
 
 TXN_SCHEMA = ("InvoiceNo string, StockCode string, Description string, Quantity int, "
@@ -94,6 +94,14 @@ def test_exact_quantiles_match_numpy(spark):
     np.testing.assert_allclose(got, np.percentile(vals, [25, 50, 75, 99]), rtol=1e-12)
 
 
+@pytest.mark.parametrize("k", [0, 1, 1700, 2499, 2500, 4999])
+def test_selection_by_narrowing_is_exact(spark, k):
+    rnd = np.random.default_rng(5)
+    vals = np.concatenate([np.full(1700, 7.0), rnd.normal(0, 100, 3300)])  # one heavy value
+    df = spark.createDataFrame([(float(v),) for v in vals], "_v double").repartition(4)
+    assert kth_smallest(df, k, len(vals), limit=40) == np.sort(vals)[k]
+
+
 def _closed_form_scores(values, q=5):
     n = len(values)
     order = sorted(values, key=lambda t: (t[1], t[0]))
