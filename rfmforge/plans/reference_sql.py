@@ -267,7 +267,7 @@ per AS (
 SELECT risk_group, revenue,
        CASE WHEN sum(revenue) OVER () = 0 THEN 0 ELSE revenue / sum(revenue) OVER () END AS share
 FROM per
-""".replace("\n, groups", ", groups", 1))
+""")
 
 LIFECYCLE_FUNNEL_SQL = _with(SEGMENTED_CTE, """
 SELECT s.stage_no, s.Segment, count(c.CustomerID) AS customers
@@ -348,7 +348,7 @@ SELECT b.metric, CAST(g.bin AS INTEGER) AS bin,
        b.lo + g.bin * ((b.hi - b.lo) / 50) AS bin_end,
        (SELECT count(*) FROM binned x WHERE x.metric = b.metric AND x.bin = g.bin) AS count
 FROM b, range(1, 51) g(bin)
-""".replace("\n, vals", ", vals", 1))
+""")
 
 FILTER_CUSTOMERS_SQL = _with(SEGMENTED_CTE, """
 SELECT * FROM customers
@@ -389,11 +389,11 @@ cohort AS (
 )"""
 
 COHORT_RETENTION_SQL = _with(
-    CLEAN_LINES_CTE + _COHORT_BODY.format(lines="clean").replace("\n, bm", ", bm", 1),
+    CLEAN_LINES_CTE + _COHORT_BODY.format(lines="clean"),
     "SELECT *, Customers / CohortSize AS RetentionRate FROM cohort")
 
 COHORT_MATRIX_SQL = _with(
-    CLEAN_LINES_CTE + _COHORT_BODY.format(lines="clean").replace("\n, bm", ", bm", 1),
+    CLEAN_LINES_CTE + _COHORT_BODY.format(lines="clean"),
     "SELECT CohortMonth, " + ", ".join(
         f"max(Customers / CohortSize) FILTER (WHERE Period = {p}) AS p{p}" for p in range(24))
     + " FROM cohort GROUP BY CohortMonth")
@@ -403,7 +403,7 @@ MONTHLY_LONG_SQL = _with(CLEAN_LINES_CTE, """
               count(DISTINCT CustomerID) AS Customers FROM clean GROUP BY 1)
 SELECT Month, 'Orders' AS metric, Orders AS value FROM m
 UNION ALL SELECT Month, 'Customers', Customers FROM m
-""".replace("\n, m AS", ", m AS", 1))
+""")
 
 TRANSACTION_KPIS_SQL = _with(CLEAN_LINES_CTE, """
 SELECT coalesce(sum(TotalAmount), 0) AS revenue, count(DISTINCT InvoiceNo) AS orders,
@@ -426,14 +426,14 @@ sums AS (
 SELECT summary, summary_revenue, source_revenue, summary_revenue - source_revenue AS difference,
        abs(summary_revenue - source_revenue) <= greatest(0.01, 1e-9 * abs(source_revenue)) AS ok
 FROM sums, s
-""".replace("\n, s AS", ", s AS", 1))
+""")
 
 COUNTRY_SHARE_SQL = _with(CLEAN_LINES_CTE, """
 , c AS (SELECT Country, count(*) AS lines FROM clean WHERE Country IS NOT NULL GROUP BY Country)
 SELECT CAST(row_number() OVER (ORDER BY lines DESC, Country) AS INTEGER) AS rank, Country, lines,
        lines / (SELECT sum(lines) FROM c) AS share
 FROM c ORDER BY lines DESC, Country LIMIT 5
-""".replace("\n, c AS", ", c AS", 1))
+""")
 
 _PRODUCTS = f"(SELECT StockCode, Description, {_SALES_MEASURES} FROM clean GROUP BY 1, 2)"
 
@@ -516,10 +516,10 @@ SELECT Segment, CustomerCount, MonetaryTotal, MonetaryTotal / CustomerCount AS A
        CASE WHEN sum(MonetaryTotal) OVER () = 0 THEN 0
             ELSE MonetaryTotal / sum(MonetaryTotal) OVER () END AS MonetaryShare
 FROM seg
-""".replace("\n, seg AS", ", seg AS", 1))
+""")
 
 FILTERED_COHORT_SQL = _with(
-    LINKED_CTE + _COHORT_BODY.format(lines="linked_lines").replace("\n, bm", ", bm", 1),
+    LINKED_CTE + _COHORT_BODY.format(lines="linked_lines"),
     "SELECT *, Customers / CohortSize AS RetentionRate FROM cohort")
 
 TRANSACTION_PAGE_SQL = _with(LINKED_CTE, """
@@ -541,7 +541,7 @@ FILTER_OPTIONS_SQL = _with(SEGMENTED_CTE, """
 SELECT option_type, value,
        CAST(row_number() OVER (PARTITION BY option_type ORDER BY value) AS INTEGER) AS sort_no
 FROM opts
-""".replace("\n, opts AS", ", opts AS", 1))
+""")
 
 CUSTOMER_TRANSACTIONS_SQL = _with(CLEAN_LINES_CTE,
                                   "SELECT * FROM clean WHERE CustomerID = '90210'")
