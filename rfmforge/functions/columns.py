@@ -73,6 +73,27 @@ def safe_ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
+# A plain decimal number: optional sign, digits with optional fraction, optional exponent.
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+# Accepted date layouts, tried in this order (the last one means midnight).
+DATE_LAYOUTS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm", "yyyy/MM/dd HH:mm",
+                "MM/dd/yyyy HH:mm", "yyyy-MM-dd"]
+
+
+def parse_number(text: Column) -> Column:
+    """The trimmed text as a number when it is a plain decimal number, else null."""
+    t = F.trim(text)
+    return F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
+
+
+def parse_date(text: Column) -> Column:
+    """The trimmed text as a zone-less timestamp in the first accepted layout, else null."""
+    t = F.trim(text)
+    parsed = [F.try_to_timestamp(t, F.lit(fmt)) for fmt in DATE_LAYOUTS]
+    return F.coalesce(*parsed).cast("timestamp_ntz")
+
+
 def thousands(col: Column, decimals: int = 0) -> Column:
     """Number with ',' thousands separators and fixed decimals, half-up rounding."""
     return F.format_number(col.cast("double"), decimals)

@@ -53,15 +53,15 @@ def _fit_all(fits):
         return list(pool.map(lambda f: f(), fits))
 
 
-def kmeans_fits(features: DataFrame, ks: list[int], seed: int = 42, n_init: int = 10
-                ) -> dict[int, KMeansResult]:
+def kmeans_fits(features: DataFrame, ks: list[int], seed: int = 42, n_init: int = 10,
+                max_iter: int = KMEANS_MAX_ITER) -> dict[int, KMeansResult]:
     """Best of ``n_init`` seeded K-Means starts for every k (seeds seed, seed+1, ...).
 
     All k x n_init models are fitted together (see ``multi_kmeans``): each pass over the buyer
     features serves every model, so the number of data passes does not grow with the number of
     models. Labels of the kept models come from one more pass.
     """
-    fitted = multi_kmeans.fit_many(features, ks, seed, n_init, max_iter=KMEANS_MAX_ITER)
+    fitted = multi_kmeans.fit_many(features, ks, seed, n_init, max_iter=max_iter)
     best = multi_kmeans.best_per_k(fitted)
     labels = multi_kmeans.assign(features, {f"c{k}": best[k].centers for k in ks})
     return {k: KMeansResult(k, best[k].seed, best[k].inertia, best[k],

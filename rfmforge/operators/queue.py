@@ -211,11 +211,19 @@ def queue_metrics(queue: DataFrame, monetary_p75: float | None) -> DataFrame:
         F.coalesce(F.sum("Monetary"), F.lit(0.0)).alias("monetary_total"))
 
 
-def queue_sorted(queue: DataFrame) -> DataFrame:
-    order = [F.col("ActionPriorityScore").desc(), F.col("CustomerID").asc()]
-    return global_rank(queue.select("CustomerID", "ActionPriorityScore", "Segment", "Monetary"),
-                       order, "score_rank").select(
-        "score_rank", "CustomerID", "ActionPriorityScore", "Segment", "Monetary")
+# The queue's sort views: column sorted on, descending, with CustomerID breaking ties.
+QUEUE_SORTS = {"score": "ActionPriorityScore", "monetary": "Monetary", "recency": "Recency"}
+
+
+def queue_sorted(queue: DataFrame, by: str = "score") -> DataFrame:
+    """The queue re-sorted by action score (default), Monetary or Recency, all descending."""
+    key = QUEUE_SORTS[by]
+    order = [F.col(key).desc(), F.col("CustomerID").asc()]
+    cols = ["CustomerID", "ActionPriorityScore", "Segment", "Monetary"]
+    if key not in cols:
+        cols.append(key)
+    ranked = global_rank(queue.select(*cols), order, "score_rank")
+    return ranked.select("score_rank", *cols)
 
 
 def queue_filtered(queue: DataFrame, labels=(), segments=(), groups=(), statuses=(),

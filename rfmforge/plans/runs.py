@@ -176,6 +176,26 @@ def run_contract_check(spark: SparkSession, run_dir: str, names: list[str] | Non
     return spark.createDataFrame(rows, CONTRACT_SCHEMA)
 
 
+RFM_TABLES = ["customers", "segment_summary", "kmeans_evaluation", "algorithm_comparison"]
+
+
+def load_run(spark: SparkSession, run_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Read a published run's tables after checking their contracts.
+
+    The buyer tables must pass, else the load fails; the transaction tables are optional: a
+    failing one is left out (the report says why) and never blocks the buyer tables.
+    Returns (tables by name, contract report).
+    """
+    report = run_contract_check(spark, run_dir)
+    failed = {r["table_name"] for r in report.where(~F.col("ok")).collect()}
+    bad_rfm = [t for t in RFM_TABLES if t in failed]
+    if bad_rfm:
+        raise ContractError(f"run tables failing their contracts: {bad_rfm}")
+    tables = {name: spark.read.parquet(os.path.join(run_dir, name))
+              for name in RUN_TABLE_CONTRACTS if name not in failed}
+    return tables, report
+
+
 def require_contracts(report: DataFrame) -> None:
     bad = report.where(~F.col("ok")).collect()
     if bad:

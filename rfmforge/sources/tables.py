@@ -9,8 +9,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rfmforge.functions.columns import parse_date, parse_number
+
 STRING = T.StringType()
 INT = T.IntegerType()
 LONG = T.LongType()
@@ -124,6 +127,26 @@ def read_source_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_txn_lines(spark, path).select(*SOURCE_COLUMNS)
 
 
+def read_transactions_csv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+    """Invoice lines from CSV files with the eight source columns.
+
+    Every cell is read as text (no schema inference over the data), then typed: Quantity as
+    a whole number, UnitPrice as a decimal number, InvoiceDate in the accepted layouts; an
+    unreadable cell becomes null instead of failing the read. Blank ids become null.
+    """
+    text = T.StructType([T.StructField(c, T.StringType()) for c in SOURCE_COLUMNS])
+    cells = (spark.read.schema(text).option("header", header).option("mode", "PERMISSIVE")
+             .option("encoding", "UTF-8").csv(path))
+    qty = parse_number(F.col("Quantity"))
+    return cells.select(
+        "InvoiceNo", "StockCode", "Description",
+        F.when(qty == F.floor(qty), qty).try_cast("int").alias("Quantity"),
+        parse_date(F.col("InvoiceDate")).alias("InvoiceDate"),
+        parse_number(F.col("UnitPrice")).alias("UnitPrice"),
+        F.when(F.trim(F.col("CustomerID")) != "", F.col("CustomerID")).alias("CustomerID"),
+        "Country")
+
+
 def read_upload_cells(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, UPLOAD_COLUMNS, "upload_cells")
 
