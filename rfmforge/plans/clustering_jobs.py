@@ -23,16 +23,16 @@ SAMPLED_SILHOUETTE_SIZE = 2000
 
 
 def _log_features(ctx: AnalysisContext) -> DataFrame:
-    return ctx._stage("log_features",
-                      lambda: checkpointed(features.log_features(ctx.rfm()), "log_features"))
+    return ctx.stage("log_features",
+                     lambda: checkpointed(features.log_features(ctx.rfm()), "log_features"))
 
 
 def _yj_lambdas(ctx: AnalysisContext) -> dict[str, float]:
-    return ctx._stage("yj_lambdas", lambda: features.fit_yeo_johnson(ctx.rfm()))
+    return ctx.stage("yj_lambdas", lambda: features.fit_yeo_johnson(ctx.rfm()))
 
 
 def _yj_features(ctx: AnalysisContext) -> DataFrame:
-    return ctx._stage("yj_features", lambda: checkpointed(
+    return ctx.stage("yj_features", lambda: checkpointed(
         features.yeo_johnson_features(ctx.rfm(), _yj_lambdas(ctx)), "yj_features"))
 
 
@@ -42,11 +42,11 @@ def _kmeans(ctx: AnalysisContext, transform: str = "log") -> clustering.KMeansRe
         res = clustering.kmeans_fits(feats, [K], SEED, KMEANS_STARTS)[K]
         res.labels = checkpointed(res.labels, f"kmeans_{transform}")
         return res
-    return ctx._stage(f"kmeans_{transform}", build)
+    return ctx.stage(f"kmeans_{transform}", build)
 
 
 def _kmeans_clusters(ctx: AnalysisContext) -> DataFrame:
-    return ctx._stage("kmeans_clusters", lambda: checkpointed(
+    return ctx.stage("kmeans_clusters", lambda: checkpointed(
         clustering.kmeans_clusters(_kmeans(ctx).labels, ctx.rfm(), K), "kmeans_clusters"))
 
 
@@ -56,7 +56,7 @@ def _gmm(ctx: AnalysisContext, transform: str) -> clustering.GmmResult:
         res = clustering.gmm_fit(feats, K, SEED, GMM_STARTS)
         res.labels = checkpointed(res.labels, f"gmm_{transform}")
         return res
-    return ctx._stage(f"gmm_{transform}", build)
+    return ctx.stage(f"gmm_{transform}", build)
 
 
 def _segment_points(ctx: AnalysisContext) -> DataFrame:
@@ -128,7 +128,7 @@ def _evaluation(ctx: AnalysisContext) -> DataFrame:
             rows.append((k, fits[k].inertia, sil, db))
         return ctx.spark.createDataFrame(
             rows, "k int, inertia double, silhouette double, davies_bouldin double")
-    return ctx._stage("kmeans_evaluation", build)
+    return ctx.stage("kmeans_evaluation", build)
 
 
 def kmeans_evaluation(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,4 +202,4 @@ def algorithm_comparison(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame(
             rows, "algorithm string, transform string, silhouette double, "
                   "davies_bouldin double, hopkins double, bic double, aic double")
-    return ctx._stage("algorithm_comparison", build)
+    return ctx.stage("algorithm_comparison", build)

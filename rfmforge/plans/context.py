@@ -24,13 +24,13 @@ class AnalysisContext:
         self.spark = spark
         self.folder = folder
         self.quantiles = quantiles
-        self._stages: dict[str, object] = {}
+        self.stages: dict[str, object] = {}
         ensure_checkpoint_dir(spark)
 
-    def _stage(self, name: str, build):
-        if name not in self._stages:
-            self._stages[name] = build()
-        return self._stages[name]
+    def stage(self, name: str, build):
+        if name not in self.stages:
+            self.stages[name] = build()
+        return self.stages[name]
 
     def path(self, table: str) -> str:
         return tables.table_path(self.folder, table)
@@ -57,14 +57,14 @@ class AnalysisContext:
     # Stages -----------------------------------------------------------------------------------
     def clean(self) -> DataFrame:
         """Clean purchase lines, materialized once."""
-        return self._stage("clean", lambda: checkpointed(cleaning.clean_transactions(self.source())))
+        return self.stage("clean", lambda: checkpointed(cleaning.clean_transactions(self.source())))
 
     def reference_us(self) -> int:
         """Reference time: greatest clean InvoiceDate plus 24 hours, in epoch microseconds."""
         def build():
             latest = cleaning.reference_micros(self.clean())
             return None if latest is None else latest + 86_400_000_000
-        return self._stage("reference_us", build)
+        return self.stage("reference_us", build)
 
     def rfm(self) -> DataFrame:
         def build():
@@ -72,19 +72,19 @@ class AnalysisContext:
             if ref is None:
                 ref = 0
             return checkpointed(rfm.rfm_table(self.clean(), ref))
-        return self._stage("rfm", build)
+        return self.stage("rfm", build)
 
     def scored(self) -> DataFrame:
-        return self._stage("scored", lambda: checkpointed(
+        return self.stage("scored", lambda: checkpointed(
             rfm.score_rfm(self.rfm(), self.quantiles)))
 
     def monetary_p75(self) -> float | None:
         """Exact 75th percentile of buyer Monetary (threshold of the contact queue)."""
-        return self._stage("monetary_p75", lambda: segments.monetary_threshold(self.rfm(), 0.75))
+        return self.stage("monetary_p75", lambda: segments.monetary_threshold(self.rfm(), 0.75))
 
     def customers(self) -> DataFrame:
         """Scored buyers with their rule segment."""
-        return self._stage("customers", lambda: rfm.segment_customers(self.scored()))
+        return self.stage("customers", lambda: rfm.segment_customers(self.scored()))
 
 
 def context(spark: SparkSession, folder: str) -> AnalysisContext:

@@ -386,7 +386,7 @@ def _queue(spark: SparkSession, folder: str) -> DataFrame:
         built = queue.action_queue(ctx.customers(), queue.customer_features(ctx.clean()),
                                    strategies, statuses, ctx.monetary_p75())
         return checkpointed(built)
-    return ctx._stage("queue", build)
+    return ctx.stage("queue", build)
 
 
 def action_queue(spark: SparkSession, folder: str) -> DataFrame:

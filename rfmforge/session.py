@@ -44,11 +44,13 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (as ``--py-files`` would).
 
-    Vectorized per-partition steps (``mapInPandas``) run library helpers inside the workers;
-    the package is zipped once per application and added with ``addPyFile``.
+    Vectorized per-partition steps (``mapInPandas``) run library helpers inside the workers.
+    In local mode the package is zipped once per application and added with ``addPyFile``; a
+    cluster deployment ships it with the job (``--py-files`` or the executors' environment), so
+    nothing is written to a machine-local folder there.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     base = os.path.dirname(pkg_dir)
