@@ -42,6 +42,19 @@ class FittedModel:
     iterations: int
 
 
+ROWS_PER_PARTITION = 200_000
+
+
+def sized_partitions(df: DataFrame, rows_per_partition: int | None = None) -> DataFrame:
+    """Fewer partitions for a small point table (one count), so iterative passes over it do
+    not pay for many nearly empty tasks; large tables keep their partitioning."""
+    per = rows_per_partition or ROWS_PER_PARTITION
+    n = df.count()
+    current = df.rdd.getNumPartitions()
+    wanted = max(1, min(current, -(-n // per)))
+    return df.coalesce(wanted) if wanted < current else df
+
+
 def _mix(h: np.ndarray, salt: int) -> np.ndarray:
     """Uniform (0, 1) numbers from 64-bit row hashes and a salt (splitmix64 finalizer)."""
     with np.errstate(over="ignore"):
@@ -90,11 +103,27 @@ def _seed_pass(points: DataFrame, todo: list[tuple[int, int]], centers: dict[int
                                columns=["m", "key", *FEATURES])
 
     schema = "m int, key double, " + ", ".join(f"{c} double" for c in FEATURES)
-    rows = (points.mapInPandas(draw, schema).groupBy("m")
-            .agg(F.min(F.struct("key", *FEATURES)).alias("p")).collect())
+    partial = points.mapInPandas(draw, schema)
+    if _direct(points, len(todo)):
+        best: dict[int, tuple[float, np.ndarray]] = {}
+        for r in partial.collect():  # one row per task and model
+            m, key = int(r["m"]), float(r["key"])
+            if m not in best or key < best[m][0]:
+                best[m] = (key, np.array([r[c] for c in FEATURES], dtype=float))
+        return {m: p for m, (_, p) in best.items()}
+    rows = (partial.groupBy("m").agg(F.min(F.struct("key", *FEATURES)).alias("p")).collect())
     return {int(r["m"]): np.array([r["p"][c] for c in FEATURES], dtype=float) for r in rows}
 
 
+DIRECT_ROWS = 50_000
+
+
+def _direct(points: DataFrame, rows_per_task: int) -> bool:
+    """Collect per-task partials directly when they are few (saves a shuffle stage per pass);
+    otherwise combine them with a grouped aggregation first."""
+    return points.rdd.getNumPartitions() * rows_per_task <= DIRECT_ROWS
+
+
 def _assign_pass(points: DataFrame, todo: list[int], centers: dict[int, np.ndarray]
                  ) -> dict[int, tuple[np.ndarray, np.ndarray, float]]:
     """Per model: summed points and counts per cluster, and the inertia, for given centres."""
@@ -129,9 +158,13 @@ def _assign_pass(points: DataFrame, todo: list[int], centers: dict[int, np.ndarr
 
     schema = ("m int, j int, n double, " + ", ".join(f"{c} double" for c in FEATURES)
               + ", cost double")
-    agg = (points.mapInPandas(reduce, schema).groupBy("m", "j")
-           .agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in FEATURES],
-                F.sum("cost").alias("cost")).collect())
+    partial = points.mapInPandas(reduce, schema)
+    if _direct(points, sum(centers[m].shape[0] for m in todo)):
+        agg = partial.collect()  # one row per task, model and cluster
+    else:
+        agg = (partial.groupBy("m", "j")
+               .agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in FEATURES],
+                    F.sum("cost").alias("cost")).collect())
     out: dict[int, tuple[np.ndarray, np.ndarray, float]] = {}
     for m in todo:
         k = centers[m].shape[0]
@@ -139,8 +172,8 @@ def _assign_pass(points: DataFrame, todo: list[int], centers: dict[int, np.ndarr
     for r in agg:
         m, j = int(r["m"]), int(r["j"])
         sums, cnt, cost = out[m]
-        sums[j] = [r[c] for c in FEATURES]
-        cnt[j] = r["n"]
+        sums[j] += np.array([r[c] for c in FEATURES], dtype=float)
+        cnt[j] += r["n"]
         out[m] = (sums, cnt, cost + float(r["cost"]))
     return out
 
@@ -149,9 +182,9 @@ def fit_many(features: DataFrame, ks: list[int], seed: int = 42, n_init: int = 1
              max_iter: int = 300, tol: float = 1e-10) -> list[FittedModel]:
     """Fit every (k, start) model; start i of each k uses seed + i."""
     ship_package(features.sparkSession)
-    points = (features.select("CustomerID", *[F.col(c).cast("double") for c in FEATURES])
-              .withColumn("_h", F.xxhash64(F.col("CustomerID")))
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    points = sized_partitions(
+        features.select("CustomerID", *[F.col(c).cast("double") for c in FEATURES])
+        .withColumn("_h", F.xxhash64(F.col("CustomerID")))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         points.count()
         specs = [(k, seed + i) for k in ks for i in range(n_init)]

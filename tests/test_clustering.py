@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rfmforge.operators import cluster_quality, clustering, features
+from rfmforge.operators import cluster_quality, clustering, features, multi_kmeans
 
 FEATURE_SCHEMA = "CustomerID string, f_recency double, f_frequency double, f_monetary double"
 
@@ -151,12 +151,19 @@ def test_yeo_johnson_exponent_is_a_maximum(spark):
     assert abs(stats[0]) < 1e-9 and stats[1] == pytest.approx(1.0)
 
 
-def test_batched_kmeans_ignores_partitioning_and_matches_spark_ml(spark):
+@pytest.mark.parametrize("direct_rows", [50_000, 1])
+def test_batched_kmeans_ignores_partitioning_and_matches_spark_ml(spark, monkeypatch,
+                                                                  direct_rows):
+    monkeypatch.setattr(multi_kmeans, "ROWS_PER_PARTITION", 10)
+    monkeypatch.setattr(multi_kmeans, "DIRECT_ROWS", direct_rows)
     pts = blobs(25, [0, 4, 8], 0.6, 11)
     df = as_frame(spark, pts)
     one = clustering.kmeans_fits(df.repartition(1), [3], seed=42, n_init=4)[3]
     many = clustering.kmeans_fits(df.repartition(7), [3], seed=42, n_init=4)[3]
     assert one.seed == many.seed and one.inertia == pytest.approx(many.inertia, rel=1e-9)
+    labels_one = {r["CustomerID"]: r["Cluster"] for r in one.labels.collect()}
+    labels_many = {r["CustomerID"]: r["Cluster"] for r in many.labels.collect()}
+    assert labels_one == labels_many
     ml = clustering.spark_ml_kmeans_fits(df, [3], seed=42, n_init=4)[3]
     assert one.inertia == pytest.approx(ml.inertia, rel=1e-6)
 
