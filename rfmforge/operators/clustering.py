@@ -1,9 +1,10 @@
-"""K-Means and Gaussian-mixture clustering of buyers with Spark ML, and the tier views on top.
+"""K-Means and Gaussian-mixture clustering of buyers, and the tier views on top.
 
 Several seeded starts are fitted and the best kept (least inertia for K-Means, largest total
-log-likelihood for the mixture), as Spark ML has no built-in multi-start. Starts are independent
-Spark jobs and are submitted from a small thread pool so that they share the cluster; each fit
-is itself distributed. The feature table is cached once for all fits.
+log-likelihood for the mixture). All starts (and, for K-Means, all k) are fitted together, one
+pass over the buyer features per iteration serving every model (``multi_kmeans``,
+``multi_gmm``). The Spark ML equivalents -- one ``KMeans`` / ``GaussianMixture`` fit per start,
+submitted from a thread pool -- are kept as ``spark_ml_kmeans_fits`` and ``spark_ml_gmm_fit``.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rfmforge.operators import multi_kmeans
+from rfmforge.operators import multi_gmm, multi_kmeans
 from rfmforge.operators.features import FEATURES, with_vector
 
 # Names of K-Means clusters by rising mean Monetary when k = 4.
@@ -26,6 +27,9 @@ TIER_NAMES_K4 = ["Inactive", "Regular", "VIP Regulars", "Super VIPs"]
 KMEANS_MAX_ITER = 300
 GMM_MAX_ITER = 100
 GMM_TOL = 1e-3
+# Batched EM: stop when the mean log-likelihood per buyer moves by less than EM_TOL.
+EM_MAX_ITER = 300
+EM_TOL = 1e-5
 FIT_THREADS = 8
 
 
@@ -120,7 +124,18 @@ def kmeans_clusters(labels: DataFrame, rfm: DataFrame, k: int) -> DataFrame:
 
 
 def gmm_fit(features: DataFrame, k: int = 4, seed: int = 42, n_init: int = 5) -> GmmResult:
-    """Best of ``n_init`` seeded full-covariance Gaussian mixtures by total log-likelihood."""
+    """Best of ``n_init`` seeded full-covariance Gaussian mixtures by total log-likelihood.
+
+    All starts run together by EM (see ``multi_gmm``), one data pass per iteration for all.
+    """
+    fitted = multi_gmm.best(multi_gmm.fit_many(features, k, seed, n_init, EM_MAX_ITER, EM_TOL))
+    return GmmResult(k, fitted.seed, fitted.log_likelihood, fitted,
+                     multi_gmm.predict(features, fitted))
+
+
+def spark_ml_gmm_fit(features: DataFrame, k: int = 4, seed: int = 42, n_init: int = 5
+                     ) -> GmmResult:
+    """The same search with one Spark ML ``GaussianMixture`` fit per start."""
     vec = with_vector(features).select("CustomerID", "features").persist()
     vec.count()
 

@@ -1,0 +1,192 @@
+"""Several seeded Gaussian-mixture starts (full covariance) fitted together by EM.
+
+Like ``multi_kmeans``, one pass over the buyer features serves every start: each task computes
+responsibilities with NumPy and reduces its rows to per-(start, component) sufficient statistics
+-- weight, weighted sum and weighted outer-product sum -- plus the log-likelihood; the driver
+holds only these (bounded by starts x components) and performs the M-step.
+
+Starts are seeded with k-means++ means (the same exponential race as ``multi_kmeans``), the
+data covariance for every component and equal weights. EM stops when the mean log-likelihood
+per buyer changes by less than ``tol``; ``reg`` is added to every covariance diagonal.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rfmforge.operators import multi_kmeans
+from rfmforge.operators.features import FEATURES
+from rfmforge.session import ship_package
+
+D = len(FEATURES)
+
+
+@dataclass
+class Mixture:
+    seed: int
+    weights: np.ndarray      # (k,)
+    means: np.ndarray        # (k, d)
+    covs: np.ndarray         # (k, d, d)
+    log_likelihood: float    # total over buyers
+    iterations: int
+
+
+def _log_resp(x: np.ndarray, weights, means, prec_chol, log_det_half) -> tuple:
+    """Log of weighted component densities (n, k) and per-row log-likelihood (n,)."""
+    k = means.shape[0]
+    logp = np.empty((x.shape[0], k))
+    for j in range(k):
+        y = (x - means[j]) @ prec_chol[j]
+        logp[:, j] = (-0.5 * (D * np.log(2 * np.pi) + (y * y).sum(axis=1))
+                      + log_det_half[j] + np.log(weights[j]))
+    top = logp.max(axis=1, keepdims=True)
+    ll = (top + np.log(np.exp(logp - top).sum(axis=1, keepdims=True)))[:, 0]
+    return logp, ll
+
+
+def _precisions(covs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cholesky factors of the precisions and half log-determinants of the precisions."""
+    prec_chol = np.empty_like(covs)
+    log_det_half = np.empty(covs.shape[0])
+    for j, cov in enumerate(covs):
+        chol = np.linalg.cholesky(cov)
+        inv = np.linalg.solve(chol, np.eye(D)).T
+        prec_chol[j] = inv
+        log_det_half[j] = np.log(np.diag(inv)).sum()
+    return prec_chol, log_det_half
+
+
+def _e_pass(points: DataFrame, models: dict[int, tuple]) -> dict[int, tuple]:
+    """Per model: (weight sums (k,), weighted sums (k, d), outer sums (k, d, d), total LL)."""
+    params = {m: (w, mu, *_precisions(c)) for m, (w, mu, c) in models.items()}
+
+    def reduce(batches):
+        acc: dict[int, list] = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[FEATURES].to_numpy(dtype=float)
+            for m, (w, mu, pc, ldh) in params.items():
+                logp, ll = _log_resp(x, w, mu, pc, ldh)
+                r = np.exp(logp - ll[:, None])
+                nk = r.sum(axis=0)
+                sk = r.T @ x
+                qk = np.einsum("nk,ni,nj->kij", r, x, x)
+                if m in acc:
+                    acc[m][0] += nk
+                    acc[m][1] += sk
+                    acc[m][2] += qk
+                    acc[m][3] += float(ll.sum())
+                else:
+                    acc[m] = [nk, sk, qk, float(ll.sum())]
+        rows = []
+        for m, (nk, sk, qk, ll) in acc.items():
+            for j in range(len(nk)):
+                rows.append((m, j, float(nk[j]), *sk[j].tolist(), *qk[j].ravel().tolist(),
+                             ll if j == 0 else 0.0))
+        if rows:
+            cols = (["m", "j", "w"] + [f"s{i}" for i in range(D)]
+                    + [f"q{i}" for i in range(D * D)] + ["ll"])
+            yield pd.DataFrame(rows, columns=cols)
+
+    schema = ("m int, j int, w double, " + ", ".join(f"s{i} double" for i in range(D)) + ", "
+              + ", ".join(f"q{i} double" for i in range(D * D)) + ", ll double")
+    partial = points.mapInPandas(reduce, schema)
+    rows_per_task = sum(v[1].shape[0] for v in models.values())
+    if multi_kmeans._direct(points, rows_per_task):
+        rows = partial.collect()  # one row per task, start and component
+    else:
+        sums = [F.sum(c).alias(c) for c in ["w", *[f"s{i}" for i in range(D)],
+                                            *[f"q{i}" for i in range(D * D)], "ll"]]
+        rows = partial.groupBy("m", "j").agg(*sums).collect()
+    out = {}
+    for m, (w, mu, _) in models.items():
+        k = mu.shape[0]
+        out[m] = [np.zeros(k), np.zeros((k, D)), np.zeros((k, D, D)), 0.0]
+    for r in rows:
+        m, j = int(r["m"]), int(r["j"])
+        out[m][0][j] += r["w"]
+        out[m][1][j] += np.array([r[f"s{i}"] for i in range(D)])
+        out[m][2][j] += np.array([r[f"q{i}"] for i in range(D * D)]).reshape(D, D)
+        out[m][3] += float(r["ll"])
+    return {m: tuple(v) for m, v in out.items()}
+
+
+def fit_many(features: DataFrame, k: int, seed: int = 42, n_init: int = 5, max_iter: int = 300,
+             tol: float = 1e-6, reg: float = 1e-6) -> list[Mixture]:
+    """Fit ``n_init`` starts (seeds seed, seed+1, ...) of a k-component full-covariance mixture."""
+    ship_package(features.sparkSession)
+    points = multi_kmeans.sized_partitions(
+        features.select("CustomerID", *[F.col(c).cast("double") for c in FEATURES])
+        .withColumn("_h", F.xxhash64(F.col("CustomerID")))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = points.count()
+        stats = points.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(FEATURES)],
+                           *[F.covar_pop(a, b).alias(f"c{i}{j}")
+                             for i, a in enumerate(FEATURES) for j, b in enumerate(FEATURES)]
+                           ).first()
+        data_cov = np.array([[stats[f"c{i}{j}"] for j in range(D)] for i in range(D)])
+        data_cov = data_cov + reg * np.eye(D)
+        seeds = [seed + i for i in range(n_init)]
+        means = {m: np.empty((0, D)) for m in range(n_init)}
+        for step in range(k):
+            picked = multi_kmeans._seed_pass(points, [(m, s) for m, s in enumerate(seeds)],
+                                             means, step)
+            for m in range(n_init):
+                means[m] = np.vstack([means[m], picked[m]])
+        models = {m: (np.full(k, 1.0 / k), means[m], np.stack([data_cov] * k))
+                  for m in range(n_init)}
+        last = {m: -np.inf for m in models}
+        iters = {m: 0 for m in models}
+        active = set(models)
+        for _ in range(max_iter):
+            if not active:
+                break
+            estep = _e_pass(points, {m: models[m] for m in active})
+            for m in list(active):
+                nk, sk, qk, ll = estep[m]
+                iters[m] += 1
+                nk_safe = np.maximum(nk, 10 * np.finfo(float).eps)
+                mu = sk / nk_safe[:, None]
+                cov = qk / nk_safe[:, None, None] - np.einsum("ki,kj->kij", mu, mu)
+                cov = cov + reg * np.eye(D)[None]
+                models[m] = (nk_safe / n, mu, cov)
+                if abs(ll / n - last[m]) < tol:
+                    active.discard(m)
+                last[m] = ll / n
+        final = _e_pass(points, models)
+        return [Mixture(seeds[m], *models[m], final[m][3], iters[m]) for m in models]
+    finally:
+        points.unpersist()
+
+
+def best(mixtures: list[Mixture]) -> Mixture:
+    """Largest total log-likelihood; ties to the smaller seed."""
+    return max(mixtures, key=lambda g: (g.log_likelihood, -g.seed))
+
+
+def predict(features: DataFrame, mixture: Mixture) -> DataFrame:
+    """CustomerID, most probable component and its posterior probability."""
+    w, mu, cov = mixture.weights, mixture.means, mixture.covs
+    pc, ldh = _precisions(cov)
+
+    def label(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[FEATURES].to_numpy(dtype=float)
+            logp, ll = _log_resp(x, w, mu, pc, ldh)
+            r = np.exp(logp - ll[:, None])
+            yield pd.DataFrame({"CustomerID": pdf["CustomerID"].to_numpy(),
+                                "GMM_Cluster": r.argmax(axis=1).astype("int32"),
+                                "probability": r.max(axis=1)})
+
+    ship_package(features.sparkSession)
+    return (features.select("CustomerID", *[F.col(c).cast("double") for c in FEATURES])
+            .mapInPandas(label, "CustomerID string, GMM_Cluster int, probability double"))

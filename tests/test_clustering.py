@@ -127,6 +127,27 @@ def test_gmm_probabilities(spark):
     assert bic == pytest.approx(p * math.log(len(rows)) - 2 * res.log_likelihood)
 
 
+def test_batched_em_log_likelihood_and_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(multi_kmeans, "ROWS_PER_PARTITION", 20)
+    pts = blobs(40, [0, 5, 10, 15], 0.7, 5)
+    df = as_frame(spark, pts)
+    one = clustering.gmm_fit(df.repartition(1), 4, 42, 5)
+    many = clustering.gmm_fit(df.repartition(6), 4, 42, 5)
+    assert one.log_likelihood == pytest.approx(many.log_likelihood, rel=1e-9)
+    g = one.model
+    # The reported log-likelihood is the mixture density at the fitted parameters.
+    dens = np.zeros(len(pts))
+    for w, mu, cov in zip(g.weights, g.means, g.covs):
+        diff = pts - mu
+        inv = np.linalg.inv(cov)
+        q = np.einsum("ni,ij,nj->n", diff, inv, diff)
+        dens += w * np.exp(-0.5 * q) / np.sqrt((2 * np.pi) ** 3 * np.linalg.det(cov))
+    assert one.log_likelihood == pytest.approx(np.log(dens).sum(), rel=1e-9)
+    assert g.weights.sum() == pytest.approx(1.0)
+    ml = clustering.spark_ml_gmm_fit(df, 4, 42, 5)
+    assert one.log_likelihood >= ml.log_likelihood - 1e-6 * abs(ml.log_likelihood)
+
+
 def _yj_ll(x, lam):
     y = np.where(x >= 0, ((x + 1) ** lam - 1) / lam if lam != 0 else np.log1p(x),
                  -((1 - x) ** (2 - lam) - 1) / (2 - lam))
