@@ -1,9 +1,10 @@
 """Contact queue: purchase context per buyer, current contact status, ranked queue, messages.
 
 Purchase context is built from aggregations that combine partially before the shuffle (max,
-min of a struct, sums), and the "last products" top-3 uses a row_number filter that Spark turns
-into a per-partition group limit before the shuffle, so a buyer with a huge share of all lines
-costs no single task more than its top rows. The queue order is a distributed global rank.
+min of a struct, sums). The lines of the last purchase time and the "last products" top-3 use
+rank / row_number filters that Spark turns into per-partition group limits before the shuffle,
+so a buyer with a huge share of all lines costs no single task more than its latest rows. The
+queue order is a distributed global rank.
 """
 
 from __future__ import annotations
@@ -60,10 +61,12 @@ def customer_features(clean: DataFrame) -> DataFrame:
         F.max("InvoiceDate").alias("_last"),
         F.countDistinct("InvoiceNo").cast("long").alias("OrderCount"),
         F.coalesce(F.sum("Quantity"), F.lit(0)).cast("double").alias("TotalQuantity"))
-    # Products of the last purchase time: join on (buyer, time) spreads a hot buyer's lines.
-    last = per.select("CustomerID", F.col("_last").alias("InvoiceDate"))
-    at_last = (lines.where(F.col("Description") != "")
-               .join(last, ["CustomerID", "InvoiceDate"], "left_semi")
+    # Lines of each buyer's last purchase time: rank() = 1 over the buyer's lines by time,
+    # which Spark limits per task before the shuffle, so only each task's latest lines per
+    # buyer move -- never a buyer's whole history.
+    latest = Window.partitionBy("CustomerID").orderBy(F.col("InvoiceDate").desc())
+    at_last = (lines.withColumn("_r", F.rank().over(latest)).where(F.col("_r") == 1)
+               .where(F.col("Description") != "")
                .groupBy("CustomerID", "Description")
                .agg(F.min(F.struct("InvoiceNo", "StockCode")).alias("_first")))
     w = Window.partitionBy("CustomerID").orderBy("_first", "Description")
