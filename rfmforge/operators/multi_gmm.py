@@ -118,6 +118,19 @@ def _e_pass(points: DataFrame, models: dict[int, tuple]) -> dict[int, tuple]:
     return {m: tuple(v) for m, v in out.items()}
 
 
+def _positive_definite(covs: np.ndarray, reg: float) -> np.ndarray:
+    """Symmetric covariances with ``reg`` added to the diagonal and eigenvalues at least ``reg``
+    (a component holding almost no weight can round to a matrix that is not positive)."""
+    out = np.empty_like(covs)
+    for j, cov in enumerate(covs):
+        sym = (cov + cov.T) / 2 + reg * np.eye(D)
+        vals, vecs = np.linalg.eigh(sym)
+        if vals.min() < reg:
+            sym = (vecs * np.maximum(vals, reg)) @ vecs.T
+        out[j] = sym
+    return out
+
+
 def fit_many(features: DataFrame, k: int, seed: int = 42, n_init: int = 5, max_iter: int = 300,
              tol: float = 1e-6, reg: float = 1e-6) -> list[Mixture]:
     """Fit ``n_init`` starts (seeds seed, seed+1, ...) of a k-component full-covariance mixture."""
@@ -155,8 +168,7 @@ def fit_many(features: DataFrame, k: int, seed: int = 42, n_init: int = 5, max_i
                 nk_safe = np.maximum(nk, 10 * np.finfo(float).eps)
                 mu = sk / nk_safe[:, None]
                 cov = qk / nk_safe[:, None, None] - np.einsum("ki,kj->kij", mu, mu)
-                cov = cov + reg * np.eye(D)[None]
-                models[m] = (nk_safe / n, mu, cov)
+                models[m] = (nk_safe / n, mu, _positive_definite(cov, reg))
                 if abs(ll / n - last[m]) < tol:
                     active.discard(m)
                 last[m] = ll / n

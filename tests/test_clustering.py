@@ -148,6 +148,14 @@ def test_batched_em_log_likelihood_and_partitioning(spark, monkeypatch):
     assert one.log_likelihood >= ml.log_likelihood - 1e-6 * abs(ml.log_likelihood)
 
 
+def test_em_survives_repeated_points(spark):
+    rng = np.random.default_rng(2)
+    pts = np.vstack([np.zeros((30, 3)), rng.normal(3, 1, (30, 3)), np.full((10, 3), 7.0)])
+    res = clustering.gmm_fit(as_frame(spark, pts), 4, 42, 3)
+    assert np.isfinite(res.log_likelihood)
+    assert all(0.25 <= r["probability"] <= 1.0 + 1e-9 for r in res.labels.collect())
+
+
 def _yj_ll(x, lam):
     y = np.where(x >= 0, ((x + 1) ** lam - 1) / lam if lam != 0 else np.log1p(x),
                  -((1 - x) ** (2 - lam) - 1) / (2 - lam))
