@@ -6,9 +6,9 @@ range-partitioned on the order keys and sorted inside each partition; the genera
 count of each partition -- one small row per partition -- gives prefix offsets that are joined
 back by broadcast, so rank = offset of the partition + position + 1.
 
-Range bounds come from sampling the input, so the input must be materialized (checkpointed)
-before ranking: every job then sees the same rows in the same partitions and cuts the same
-ranges, also when a task is retried after an executor loss.
+Range bounds come from a fresh sample in every job, so two jobs over the same input may cut it
+differently. The sorted rows are therefore written once together with their positions, and both
+the partition counts and the ranks are taken from that table.
 
 Exact quantiles need only one or two order statistics each, so they avoid the full sort: a
 selection narrows the candidate range with approximate-quantile sketches and counting passes
@@ -34,18 +34,14 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
 
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
-                num_partitions: int | None = None, materialize: bool = True) -> DataFrame:
+                num_partitions: int | None = None) -> DataFrame:
     """Add ``rank_col`` = 1..n in the total order ``order`` (a row_number over all rows).
 
     ``order`` must be a total order for a unique answer (end it with a key column).
-    With ``materialize`` the input is checkpointed first; pass False only for an input that is
-    already read from stable storage.
     """
-    base = checkpointed(df) if materialize else df
-    parts = _partitions(base, num_partitions)
-    ordered = (base.repartitionByRange(parts, *order)
-               .sortWithinPartitions(*order)
-               .withColumn("_mid", F.monotonically_increasing_id()))
+    ordered = checkpointed(df.repartitionByRange(_partitions(df, num_partitions), *order)
+                           .sortWithinPartitions(*order)
+                           .withColumn("_mid", F.monotonically_increasing_id()), "ranked")
     with_part = ordered.withColumn("_part", F.shiftright(F.col("_mid"), _ROW_BITS))
     # One row per non-empty partition: bounded by the partition count, safe to broadcast.
     counts = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))

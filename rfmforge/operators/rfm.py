@@ -116,10 +116,10 @@ def score_rfm(rfm: DataFrame, q: int = 5, num_partitions: int | None = None) ->
     r_score = (F.lit(q) - sum(above[1:], above[0]) if above else F.lit(q)).cast("int")
 
     f_rank = global_rank(base, [F.col("Frequency"), F.col("CustomerID")], "_rf",
-                         num_partitions, materialize=False)
+                         num_partitions)
     m_rank = global_rank(base.select("CustomerID", "Monetary"),
                          [F.col("Monetary"), F.col("CustomerID")], "_rm",
-                         num_partitions, materialize=False)
+                         num_partitions)
     return (f_rank.join(m_rank.select("CustomerID", "_rm"), "CustomerID")
             .select(*RFM_COLUMNS,
                     r_score.alias("R_Score"),

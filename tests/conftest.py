@@ -1,25 +1,13 @@
-"""Shared fixtures: one local Spark session, the test-data folders and a row comparer."""
+"""Shared fixture: one local Spark session."""
 
 from __future__ import annotations
 
-import math
-import os
 import tempfile
 
-import duckdb
-import pandas as pd
 import pytest
 
 from rfmforge.session import build_session
 
-TABLES = ["txn_lines", "upload_cells", "status_events", "segment_strategies",
-          "message_templates"]
-
-
-def data_folder(scale: str) -> str:
-    """Folder of one scale (sf0.001, sf0.01, sf0.1, odd) under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -27,71 +15,3 @@ def spark():
                             spark__sql__warehouse__dir=tempfile.mkdtemp(prefix="wh-"))
     yield session
     session.stop()
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return v
-    if hasattr(v, "item") and not isinstance(v, (list, tuple, str)):
-        try:
-            return _norm(v.item())
-        except (ValueError, AttributeError):
-            pass
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    return v
-
-
-def _sort_key(row):
-    return tuple((x is None, str(type(x)), x if not isinstance(x, float) else round(x, 6))
-                 for x in row)
-
-
-def rows_of_spark(df) -> tuple[list[str], list[tuple]]:
-    return df.columns, [tuple(_norm(v) for v in r) for r in df.collect()]
-
-
-def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
-    res = con.execute(sql)
-    cols = [d[0] for d in res.description]
-    return cols, [tuple(_norm(v) for v in r) for r in res.fetchall()]
-
-
-def same_value(a, b, rel=1e-9, abs_=1e-6) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, bool) or isinstance(b, bool):
-        return bool(a) == bool(b)
-    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
-    if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(same_value(x, y, rel, abs_) for x, y in zip(a, b))
-    return a == b
-
-
-def assert_same_rows(spark_df, con, sql: str, rel=1e-9, abs_=1e-6) -> int:
-    """Spark rows equal the SQL rows as multisets (floats within tolerance); returns row count."""
-    s_cols, s_rows = rows_of_spark(spark_df)
-    d_cols, d_rows = rows_of_duck(con, sql)
-    assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
-    assert len(s_rows) == len(d_rows), f"row counts differ: {len(s_rows)} vs {len(d_rows)}"
-    s_rows.sort(key=_sort_key)
-    d_rows.sort(key=_sort_key)
-    for a, b in zip(s_rows, d_rows):
-        assert same_value(a, b, rel, abs_), f"rows differ:\n spark {a}\n sql   {b}"
-    return len(s_rows)

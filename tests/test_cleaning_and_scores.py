@@ -79,6 +79,16 @@ def test_global_rank_matches_sorted_order(spark):
     assert got == expected
 
 
+def test_global_rank_over_many_rows_from_several_files(spark, tmp_path):
+    """Ranks are 1..n in order where range bounds come from a sample of a large input."""
+    path = str(tmp_path / "rows")
+    (spark.range(300_000).select(F.col("id"), (F.xxhash64("id") % 5_000).alias("v"))
+     .repartition(7).write.parquet(path))
+    ranked = global_rank(spark.read.parquet(path), [F.col("v"), F.col("id")], "r",
+                         num_partitions=16).toPandas().sort_values(["v", "id"])
+    assert ranked["r"].tolist() == list(range(1, 300_001))
+
+
 def test_global_rank_plan_has_no_single_partition(spark):
     df = spark.range(100).withColumn("CustomerID", F.col("id").cast("string"))
     plan = global_rank(df, [F.col("id")], "r")._jdf.queryExecution().executedPlan().toString()

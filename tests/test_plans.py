@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_folder
+from row_checks import data_folder
 from rfmforge.plans import queries as Q
 
 
