@@ -41,6 +41,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 _SHIPPED: set[str] = set()
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether the session's tasks run in the driver's own process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (as ``--py-files`` would).
 
@@ -50,7 +55,7 @@ def ship_package(spark: SparkSession) -> None:
     nothing is written to a machine-local folder there.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
+    if sc.applicationId in _SHIPPED or not runs_locally(spark):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     base = os.path.dirname(pkg_dir)
@@ -80,7 +85,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
+    if not runs_locally(spark):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="rfmforge-ckpt-")
     sc.setCheckpointDir(folder)
