@@ -32,6 +32,7 @@ MISS = 1e-5
 BITS = 14
 LANE = BITS + 1  # a spare bit for each value, so that four can be compared at once
 BLOCK_SHINGLES = 500_000
+MARKS = 1 << 22  # hash values that mark the documents in candidate groups; bounds a broadcast
 SIGNATURE_TYPE = "doc_id long, n_shingles long, content binary, chunks array<long>"
 
 
@@ -210,7 +211,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
                                           F.greatest("block", k).alias("j"))))
     placed = (sized.join(blocks, "root").withColumn("block", block)
               .select("node", "root", F.inline(pairs)))
+    # Texts whose hash value marks no candidate stay where they are; only the rest are shuffled.
+    mark = F.pmod(F.xxhash64("node"), F.lit(MARKS)).alias("mark")
+    marks = F.broadcast(sized.select(mark).distinct())
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+    texts = texts.join(marks, mark == marks["mark"], "left_semi")
     texts = texts.join(placed, "node").select("root", "i", "j", "node", "text")
 
     def confirm(group: pa.Table) -> pa.Table:
