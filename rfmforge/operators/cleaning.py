@@ -186,7 +186,9 @@ def table_fingerprint(df: DataFrame, table_name: str) -> DataFrame:
     repeating or changing a line changes it except with negligible chance. One pass, partial
     aggregation, no shuffle of rows.
     """
-    cols = [F.col(c) for c in df.columns]
+    # Hashes skip nulls, so each column's null flag is hashed too: a value that moves to a null
+    # column beside it changes the fingerprint.
+    cols = [x for c in df.columns for x in (F.col(c).isNull(), F.col(c))]
     h1 = F.xxhash64(*cols).cast("decimal(38,0)")
     h2 = F.xxhash64(F.lit("second-hash"), *cols).cast("decimal(38,0)")
     agg = df.agg(F.count(F.lit(1)).cast("long").alias("row_count"),

@@ -28,7 +28,7 @@ KMEANS_MAX_ITER = 300
 GMM_MAX_ITER = 100
 GMM_TOL = 1e-3
 # Batched EM: stop when the mean log-likelihood per buyer moves by less than EM_TOL.
-EM_MAX_ITER = 100
+EM_MAX_ITER = 300
 EM_TOL = 1e-5
 FIT_THREADS = 8
 

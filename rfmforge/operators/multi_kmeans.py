@@ -66,8 +66,9 @@ def _mix(h: np.ndarray, salt: int) -> np.ndarray:
     return ((z >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
 
 
-def _salt(seed: int, model: int, step: int) -> int:
-    return (seed * 1_000_003 + model * 7919 + step * 104_729) & 0xFFFFFFFFFFFFFFFF
+def _salt(seed: int, step: int) -> int:
+    """Depends on the start's seed only, so a start draws the same whatever is fitted with it."""
+    return (seed * 1_000_003 + step * 104_729) & 0xFFFFFFFFFFFFFFFF
 
 
 def _sq_dist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -88,7 +89,7 @@ def _seed_pass(points: DataFrame, todo: list[tuple[int, int]], centers: dict[int
             x = pdf[FEATURES].to_numpy(dtype=float)
             h = pdf["_h"].to_numpy().astype(np.int64).view(np.uint64)
             for m, seed in todo:
-                u = _mix(h, _salt(seed, m, step))
+                u = _mix(h, _salt(seed, step))
                 if chosen[m].shape[0] == 0:
                     key = u
                 else:
@@ -213,6 +214,8 @@ def fit_many(features: DataFrame, ks: list[int], seed: int = 42, n_init: int = 1
                 if shift > tol:
                     still.append(m)
             active = still
+        # Clusters are numbered by their centres, not by the order in which they were drawn.
+        centers = {m: c[np.lexsort(c.T[::-1])] for m, c in centers.items()}
         final = _assign_pass(points, list(centers), centers)
         return [FittedModel(m, k, s, centers[m], final[m][2], iterations[m])
                 for m, (k, s) in enumerate(specs)]

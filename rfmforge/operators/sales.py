@@ -62,13 +62,23 @@ def _cohort(clean: DataFrame) -> DataFrame:
                         (F.col("Customers") / size).alias("RetentionRate"))
 
 
+class CohortSpanError(ValueError):
+    """Cohorts span more periods than the matrix has columns."""
+
+
 def cohort_retention(clean: DataFrame) -> DataFrame:
     """Monthly cohort retention: of a first-purchase-month cohort, buyers active each later month."""
     return _cohort(clean)
 
 
 def cohort_matrix(retention: DataFrame, periods: int = 24) -> DataFrame:
-    """One row per cohort, rate columns p0..p{periods-1}; a gap stays null."""
+    """One row per cohort, rate columns p0..p{periods-1}; a gap stays null.
+
+    Raises CohortSpanError when a cohort was still active after the last column's period.
+    """
+    last = retention.agg(F.max("Period")).first()[0]
+    if last is not None and last >= periods:
+        raise CohortSpanError(f"period {last} does not fit in {periods} columns")
     wide = (retention.groupBy("CohortMonth")
             .pivot("Period", list(range(periods)))
             .agg(F.first("RetentionRate")))

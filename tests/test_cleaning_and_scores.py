@@ -170,3 +170,10 @@ def test_source_columns_are_pruned_at_the_scan(spark, tmp_path):
     plan = read_source_lines(spark, path)._jdf.queryExecution().executedPlan().toString()
     assert "LoadedAt" not in plan.split("ReadSchema")[1]
     assert read_source_lines(spark, path).columns == SOURCE_COLUMNS
+
+
+def test_fingerprint_sees_a_value_that_moves_next_to_a_null(spark):
+    schema = "Country string, CustomerID string"
+    before, after = (cleaning.table_fingerprint(spark.createDataFrame(rows, schema), "t").first()
+                     for rows in ([("UK", None)], [(None, "UK")]))
+    assert before["fingerprint"] != after["fingerprint"]

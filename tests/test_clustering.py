@@ -70,6 +70,30 @@ def test_silhouette_and_db_match_brute_force(spark):
     assert used == 50 and abs(est - sil) < 0.2
 
 
+def test_silhouette_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(cluster_quality, "BLOCK_POINTS", 30)
+    rng = np.random.default_rng(8)
+    pts, labels = rng.normal(size=(100, 3)), [str(i % 4) for i in range(100)]
+    labels[0] = "alone"
+    df = spark.createDataFrame(
+        [(str(i), *map(float, p), lab, str(i % 2)) for i, (p, lab) in enumerate(zip(pts, labels))],
+        ["CustomerID", *features.FEATURES, "label", "half"])
+    values, used, n = cluster_quality.silhouettes(df, ["label", "half"])
+    assert used == n == 100
+    assert values == pytest.approx([brute_silhouette(pts, labels),
+                                    brute_silhouette(pts, [str(i % 2) for i in range(100)])])
+
+
+def test_kmeans_start_does_not_depend_on_the_search(spark):
+    rng = np.random.default_rng(9)
+    df = spark.createDataFrame([(str(i), *map(float, p)) for i, p in
+                                enumerate(rng.normal(size=(200, 3)))], ["CustomerID", *features.FEATURES])
+    alone = multi_kmeans.fit_many(df, [4], 42, 2)
+    search = [m for m in multi_kmeans.fit_many(df, [2, 4, 5], 42, 2) if m.k == 4]
+    for a, b in zip(alone, search):
+        assert a.seed == b.seed and np.allclose(a.centers, b.centers)
+
+
 def test_silhouette_needs_two_labels(spark):
     df = as_frame(spark, blobs(5, [0], 1.0, 2), ["a"] * 5)
     with pytest.raises(cluster_quality.ClusterQualityError):
