@@ -9,6 +9,7 @@ words between batches. The result equals encoding the whole text in one call.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 4 << 20
-MEMO_WORDS = 400_000
+MEMO_WORDS = 1_000_000
 
 WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]+")
 # One space between two characters that are neither a space nor the piece model's space mark.
@@ -26,6 +27,11 @@ LONE_SPACE = re.compile(rb"(?<=[^ ])(?<!\xe2\x96\x81) (?=[^ ])(?!\xe2\x96\x81)")
 LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
 
+def packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordIds:
     """Ids of the ``tokenizers`` library, as little-endian unsigned 32-bit integers."""
 
@@ -56,20 +62,19 @@ class WordIds:
         for word in words:
             match = self.whole_words and LATIN_WORD.fullmatch(word.decode())
             if match and not match[2]:
-                self.memo[word] = np.array(self._model_ids(match[1]), "<u4").tobytes()
+                self.memo[word] = packed(self._model_ids(match[1]))
             else:
                 rest.append((word, match))
         plain = [word for word, match in rest if not match]
         marks = {match[2] for _, match in rest if match}
         encoded = self.tokenizer.encode_batch_fast([w.decode() for w in plain] + sorted(marks),
                                                    add_special_tokens=False)
-        ids = [np.array(e.ids, "<u4").tobytes() for e in encoded]
+        ids = [packed(e.ids) for e in encoded]
         self.memo.update(zip(plain, ids))
         mark_ids = dict(zip(sorted(marks), ids[len(plain):]))
         for word, match in rest:
             if match:
-                self.memo[word] = (np.array(self._model_ids(match[1]), "<u4").tobytes()
-                                   + mark_ids[match[2]])
+                self.memo[word] = packed(self._model_ids(match[1])) + mark_ids[match[2]]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, joined over its words."""

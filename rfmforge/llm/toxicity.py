@@ -95,42 +95,48 @@ def _training_rows(docs: DataFrame) -> DataFrame:
         extract, "label int, weight double, features array<int>, swapped array<int>")
 
 
-def _flat(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers and values of ragged rows."""
-    values = np.concatenate([np.zeros(0, np.int64), *lists]).astype(np.int64)
-    return np.repeat(np.arange(len(lists)), [len(x) for x in lists]), values
+def _flat(lists: list[np.ndarray], number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and number of every feature of ragged rows that has a number."""
+    lists = [codes[codes >= 0] for codes in (number[x] for x in lists)]
+    return (np.repeat(np.arange(len(lists)), [len(x) for x in lists]),
+            np.concatenate([np.zeros(0, np.int64), *lists]))
+
+
+def _useful_features(labels: np.ndarray, weights: np.ndarray,
+                     features: list[np.ndarray]) -> np.ndarray:
+    """Features in two documents or more that one class clearly prefers."""
+    seen, toxic, documents = np.zeros((3, 1 << FEATURE_BITS))
+    for start in range(0, len(features), 500):  # a few documents at a time, to save memory
+        part = slice(start, start + 500)
+        columns = np.concatenate(features[part])
+        each = np.repeat(weights[part], [len(x) for x in features[part]])
+        one = np.repeat(labels[part], [len(x) for x in features[part]])
+        documents += np.bincount(columns, minlength=len(seen))
+        seen += np.bincount(columns, each, len(seen))
+        toxic += np.bincount(columns, each * one, len(seen))
+    expected = seen * (weights @ labels) / max(weights.sum(), 1)
+    return np.flatnonzero((np.abs(toxic - expected) > 2 * np.sqrt(expected + 0.1))
+                          & (documents > 1))
 
 
 def fit(labels: np.ndarray, weights: np.ndarray, features: list[np.ndarray],
         swapped: list[np.ndarray | None],
         counterfactual_weight: float = COUNTERFACTUAL_WEIGHT) -> ToxicityModel:
     """Fit the classifier by full-batch gradient steps (Adam) on a bounded sample."""
-    rows, columns = _flat(features)
-    pairs = [i for i, x in enumerate(swapped) if x is not None]
-    gone = _flat([np.setdiff1d(features[i], swapped[i]) for i in pairs])
-    new = _flat([np.setdiff1d(swapped[i], features[i]) for i in pairs])
-
     positive, size = weights @ labels, weights.sum()
     bias = float(np.log((positive + 0.5) / (size - positive + 0.5)))
-    # Features that no labelled class prefers clearly carry no weight.
-    seen = np.bincount(columns, weights[rows], 1 << FEATURE_BITS)
-    toxic = np.bincount(columns, (weights * labels)[rows], 1 << FEATURE_BITS)
-    expected = seen * positive / max(size, 1)
-    useful = np.flatnonzero((np.abs(toxic - expected) > 2 * np.sqrt(expected + 0.1))
-                            & (np.bincount(columns, minlength=1 << FEATURE_BITS) > 1))
+    useful = _useful_features(labels, weights, features)
     if not len(useful) or not 0 < positive < size:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), bias)
     weights = np.where(labels == 1, TOXIC_WEIGHT, 1.0) * weights
     size = weights.sum()
     number = np.full(1 << FEATURE_BITS, -1)
     number[useful] = np.arange(len(useful))
+    rows, columns = _flat(features, number)
+    pairs = [i for i, x in enumerate(swapped) if x is not None]
+    gone = _flat([np.setdiff1d(features[i], swapped[i]) for i in pairs], number)
+    new = _flat([np.setdiff1d(swapped[i], features[i]) for i in pairs], number)
 
-    def known(at: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        inside = number[values] >= 0
-        return at[inside], number[values[inside]]
-
-    rows, columns = known(rows, columns)
-    gone, new = known(*gone), known(*new)
     w = np.zeros(len(useful) + 1)
     w[-1] = bias
     mean, square = np.zeros_like(w), np.zeros_like(w)
