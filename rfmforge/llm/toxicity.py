@@ -179,11 +179,25 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
     # At most 2 * class_sample rows.
     chosen = docs.select("doc_id", "text").join(F.broadcast(sample),
                                                 F.col("doc_id") == F.col("_labelled"))
-    rows = _training_rows(chosen).toPandas()
-    return fit(rows["label"].to_numpy(np.float64), rows["weight"].to_numpy(np.float64),
-               [np.asarray(x) for x in rows["features"]],
-               [None if x is None else np.asarray(x) for x in rows["swapped"]],
-               counterfactual_weight)
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labels, weights, features, swapped = [], [], [], []
+        for batch in batches:
+            labels += batch["label"].to_pylist()
+            weights += batch["weight"].to_pylist()
+            features += [x.values.to_numpy() for x in batch["features"]]
+            swapped += [x.values.to_numpy() if x.is_valid else None for x in batch["swapped"]]
+        model = fit(np.array(labels, float), np.array(weights, float), features, swapped,
+                    counterfactual_weight)
+        yield pa.RecordBatch.from_pylist([{"features": model.features.tolist(),
+                                           "weights": model.weights.tolist(),
+                                           "bias": model.bias}])
+
+    # The sample is bounded, so one task can hold it; only the model reaches the driver.
+    row = _training_rows(chosen).repartition(1).mapInArrow(
+        train, "features array<long>, weights array<double>, bias double").first()
+    if row is None:
+        return fit(np.zeros(0), np.zeros(0), [], [])
+    return ToxicityModel(np.array(row["features"], np.int64), np.array(row["weights"]), row["bias"])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
