@@ -95,11 +95,13 @@ def _accepted(events: DataFrame) -> Column:
 
 
 def status_quarantine(events: DataFrame) -> DataFrame:
-    """Rejected status writes with the reason."""
-    reason = (F.when(canonical_id(F.col("CustomerID")) == "", "blank_customer_id")
-              .when(F.col("Status").isNull(), "missing_status")
-              .otherwise("status_not_allowed"))
-    return events.where(~_accepted(events)).withColumn("reason", reason)
+    """Every rejected status write as it came, with the canonical buyer id and the broken rule."""
+    buyer = canonical_id(F.col("CustomerID"))
+    rule = (F.when(~F.coalesce(F.col("Status").isin(STATUSES), F.lit(False)), "status_not_allowed")
+            .otherwise("customer_missing"))
+    return events.where(~F.coalesce(_accepted(events), F.lit(False))).select(
+        "RunId", F.coalesce(buyer, F.lit("")).alias("CustomerID"), "Status", "MerchantNote",
+        "UpdatedAt", rule.alias("rule"))
 
 
 def latest_status(events: DataFrame) -> DataFrame:
@@ -229,6 +231,19 @@ def queue_sorted(queue: DataFrame, by: str = "score") -> DataFrame:
     return ranked.select("score_rank", *cols)
 
 
+def queue_positions(queue: DataFrame) -> DataFrame:
+    """Each queued buyer's place by absence, by spend and by number of orders."""
+    views = {"recency_rank": ("Recency", "Monetary", "Frequency"),
+             "monetary_rank": ("Monetary", "Recency", "Frequency"),
+             "frequency_rank": ("Frequency", "Monetary", "Recency")}
+    places = queue.select("CustomerID", "Recency", "Frequency", "Monetary")
+    for name, keys in views.items():
+        places = global_rank(places, [*(F.col(k).desc() for k in keys), F.col("CustomerID")], name)
+    return queue.join(places.select("CustomerID", *views), "CustomerID").select(
+        "CustomerID", "Segment", "ActionPriorityLabel", "Status", "Recency", "Frequency",
+        "Monetary", *views)
+
+
 def queue_filtered(queue: DataFrame, labels=(), segments=(), groups=(), statuses=(),
                    id_query: str = "") -> DataFrame:
     out = queue

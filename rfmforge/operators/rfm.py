@@ -175,3 +175,124 @@ def rfm_score_string(scored: DataFrame) -> DataFrame:
                  F.col("M_Score").cast("string")).alias("RFM_Score"),
         (F.col("R_Score") + F.col("F_Score") + F.col("M_Score")).cast("int").alias("RFM_Total"),
     )
+
+
+def grouped_recency_edges(rfm: DataFrame, group: str, q: int) -> DataFrame:
+    """Per ``group``: the q + 1 exact Recency quantile edges, times q, as ``edges_<q>``.
+
+    Works on one row for each group and distinct number of days, however many buyers those hold.
+    """
+    by_day = Window.partitionBy(group).orderBy("Recency")
+    days = rfm.groupBy(group, "Recency").agg(F.count(F.lit(1)).alias("_c")).select(
+        group, "Recency", "_c", F.sum("_c").over(by_day).alias("_end"),
+        F.sum("_c").over(Window.partitionBy(group)).alias("_n"))
+    at = (days.withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(q))))
+          .withColumn("_low", F.expr(f"_i * (_n - 1) div {q}"))
+          .withColumn("_part", F.expr(f"_i * (_n - 1) % {q}")))
+
+    def value_at(position: Column) -> Column:
+        inside = (position < F.col("_end")) & (position >= F.col("_end") - F.col("_c"))
+        return F.max(F.when(inside, F.col("Recency").cast("long")))
+
+    edges = at.groupBy(group, "_i", "_part").agg(
+        value_at(F.col("_low")).alias("_a"),
+        value_at(F.least(F.col("_low") + 1, F.col("_n") - 1)).alias("_b"))
+    scaled = F.col("_a") * q + F.col("_part") * (F.col("_b") - F.col("_a"))
+    return edges.groupBy(group).agg(F.array_sort(F.collect_list(scaled)).alias(f"edges_{q}"))
+
+
+def score_within(rfm: DataFrame, group: str, buckets: tuple[int, ...] = (5,),
+                 q: int = 5) -> DataFrame:
+    """R, F and M scores and segment of every buyer among the buyers of the same ``group``.
+
+    Recency takes the first number of ``buckets`` whose edges all differ in the group, shown as
+    R_buckets; where none fits, R_Score, R_buckets and Segment are null. Groups are numbered in
+    one distributed sort, so that one holding most buyers does not load a single task.
+    """
+    base = checkpointed(rfm.select(group, *RFM_COLUMNS), "grouped_rfm")
+    ranked = base
+    for column, rank in (("Frequency", "_rf"), ("Monetary", "_rm")):
+        ranked = global_rank(ranked, [F.col(group), F.col(column), F.col("CustomerID")], rank)
+    ranked = checkpointed(ranked, "grouped_ranks")
+    groups = ranked.groupBy(group).agg(F.count(F.lit(1)).alias("_n"), F.min("_rf").alias("_first"))
+    for b in buckets:
+        groups = groups.join(grouped_recency_edges(base, group, b), group)
+
+    def rank_score(rank: str) -> Column:
+        step = F.greatest(F.col("_n") - 1, F.lit(1))
+        share = (F.col(rank) - F.col("_first")) * q
+        return F.greatest(F.lit(1), F.floor((share + step - 1) / step)).cast("int")
+
+    r_score, r_buckets = F.lit(None).cast("int"), F.lit(None).cast("int")
+    for b in reversed(buckets):
+        edges = F.col(f"edges_{b}")
+        distinct = F.size(F.array_distinct(edges)) == b + 1
+        scaled = F.col("Recency") * b
+        above = sum(F.when(scaled > F.get(edges, F.lit(i)), 1).otherwise(0) for i in range(1, b))
+        r_score = F.when(distinct, b - above).otherwise(r_score)
+        r_buckets = F.when(distinct, b).otherwise(r_buckets)
+    scored = ranked.join(groups, group).select(
+        group, *RFM_COLUMNS, r_score.cast("int").alias("R_Score"),
+        rank_score("_rf").alias("F_Score"), rank_score("_rm").alias("M_Score"),
+        r_buckets.cast("int").alias("R_buckets"))
+    return scored.withColumn("Segment", F.when(
+        F.col("R_Score").isNotNull(), segment_rule(F.col("R_Score"), F.col("F_Score"))))
+
+
+def rfm_within(clean: DataFrame, group: str) -> DataFrame:
+    """Recency, Frequency and Monetary per (``group``, buyer).
+
+    The latest purchase in a group, plus 24 hours, is the reference time of that group.
+    """
+    agg = clean.groupBy(group, "CustomerID").agg(
+        F.max(epoch_micros(F.col("InvoiceDate"))).alias("_last_us"),
+        F.countDistinct("InvoiceNo").cast("int").alias("Frequency"),
+        F.round(F.sum(F.col("TotalAmount").cast("decimal(38,10)")), 2).cast("double")
+        .alias("Monetary"))
+    latest = clean.groupBy(group).agg(
+        (F.max(epoch_micros(F.col("InvoiceDate"))) + MICROS_PER_DAY).alias("_reference_us"))
+    days = F.floor((F.col("_reference_us") - F.col("_last_us")) / F.lit(MICROS_PER_DAY))
+    return agg.join(latest, group).select(
+        group, "CustomerID", days.cast("int").alias("Recency"), "Frequency", "Monetary")
+
+
+def monthly_rfm(clean: DataFrame) -> DataFrame:
+    """Recency, Frequency and Monetary of every buyer as of the end of each calendar month.
+
+    Months run from the first to the last purchase; a buyer appears from the first own purchase
+    on. Only months with purchases are computed, then carried on to the months without.
+    """
+    def number(date: Column) -> Column:
+        return F.year(date) * 12 + F.month(date) - 1
+
+    last = clean.agg(F.max(number(F.col("InvoiceDate")))).first()[0]
+    invoices = clean.groupBy("CustomerID", "InvoiceNo",
+                             number(F.col("InvoiceDate")).alias("_month")).agg(
+        F.max(epoch_micros(F.col("InvoiceDate"))).alias("_last_us"),
+        F.sum(F.col("TotalAmount").cast("decimal(38,10)")).alias("_money"))
+    # An invoice spread over months counts once, in its first month.
+    firsts = invoices.groupBy("CustomerID", "InvoiceNo").agg(F.min("_month").alias("_month"))
+    orders = firsts.groupBy("CustomerID", "_month").agg(F.count(F.lit(1)).alias("_orders"))
+    active = (invoices.groupBy("CustomerID", "_month")
+              .agg(F.max("_last_us").alias("_last_us"), F.sum("_money").alias("_money"))
+              .join(orders, ["CustomerID", "_month"], "left"))
+    months = Window.partitionBy("CustomerID").orderBy("_month")
+    until = F.coalesce(F.lead("_month").over(months) - 1, F.lit(last))
+    state = active.select(
+        "CustomerID", F.max("_last_us").over(months).alias("_last_us"),
+        F.sum("_orders").over(months).cast("int").alias("Frequency"),
+        F.round(F.sum("_money").over(months), 2).cast("double").alias("Monetary"),
+        F.sequence("_month", until).alias("_months"))
+    start = F.expr("make_date(_m div 12, _m % 12 + 1, 1)")
+    end_us = F.unix_date(F.add_months(start, 1)) * F.lit(MICROS_PER_DAY)
+    return state.withColumn("_m", F.explode("_months")).select(
+        F.date_format(start, "yyyy-MM").alias("Month"), "CustomerID",
+        F.floor((end_us - F.col("_last_us")) / F.lit(MICROS_PER_DAY)).cast("int")
+        .alias("Recency"), "Frequency", "Monetary")
+
+
+def segment_history(clean: DataFrame) -> DataFrame:
+    """Scores and segment of every buyer at each month's end, with the segment a month before."""
+    before = Window.partitionBy("CustomerID").orderBy("Month")
+    return (score_within(monthly_rfm(clean), "Month").drop("R_buckets")
+            .withColumn("PreviousSegment", F.lag("Segment").over(before)))

@@ -183,6 +183,23 @@ def top_customers(customers: DataFrame, score_strings: DataFrame, k: int = 20) -
         "rank", "CustomerID", "Recency", "Frequency", "Monetary", "RFM_Total", "Segment")
 
 
+def customer_leaders(customers: DataFrame, totals: DataFrame, k: int = 10) -> DataFrame:
+    """The k buyers with most orders, the k most recent ones and the k with the best score total.
+
+    ``totals`` holds CustomerID and RFM_Total. Ties go to the smaller CustomerID.
+    """
+    scored = customers.join(totals.select("CustomerID", "RFM_Total"), "CustomerID")
+    lists = []
+    for name, order in (("frequency", F.col("Frequency").desc()), ("recency", F.col("Recency")),
+                        ("rfm_total", F.col("RFM_Total").desc())):
+        leaders = scored.orderBy(order, "CustomerID").limit(k)
+        lists.append(leaders.select(
+            F.lit(name).alias("list"),
+            F.row_number().over(Window.orderBy(order, "CustomerID")).alias("rank"),
+            "CustomerID", "Recency", "Frequency", "Monetary", "RFM_Total", "Segment"))
+    return lists[0].union(lists[1]).union(lists[2])
+
+
 def customer_sample(customers: DataFrame, size: int = 1000, seed: int = 42) -> DataFrame:
     """Repeatable pseudo-random sample of min(size, n) buyers.
 

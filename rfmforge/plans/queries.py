@@ -8,6 +8,7 @@ and folder (see ``context``), so the clean lines and the scored buyers are built
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,9 @@ from rfmforge.operators import (
     uploads,
 )
 from rfmforge.operators.ranking import exact_quantiles
+from rfmforge.plans import runs
 from rfmforge.plans.context import context
-from rfmforge.session import checkpointed
+from rfmforge.session import checkpointed, ensure_checkpoint_dir
 
 # Parameters of the standard dashboard views.
 FILTER_START = dt.date(2024, 1, 1)
@@ -41,6 +43,11 @@ PAGE, PAGE_SIZE = 3, 100
 LOOKUP_CUSTOMER_ID = "90210.0"
 
 
+def runs_root(spark: SparkSession) -> str:
+    """Folder of all published runs, on the session's shared storage."""
+    return os.path.join(ensure_checkpoint_dir(spark), "runs")
+
+
 # Cleaning and profiles ----------------------------------------------------------------------
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return context(spark, folder).clean()
@@ -160,6 +167,15 @@ def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     return segments.top_customers(ctx.customers(), rfm.rfm_score_string(ctx.scored()))
 
 
+def customer_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = context(spark, folder)
+    return segments.customer_leaders(ctx.customers(), rfm.rfm_score_string(ctx.scored()))
+
+
+def segment_history(spark: SparkSession, folder: str) -> DataFrame:
+    return rfm.segment_history(context(spark, folder).clean())
+
+
 def customer_sample(spark: SparkSession, folder: str) -> DataFrame:
     return segments.customer_sample(context(spark, folder).customers())
 
@@ -263,6 +279,26 @@ def filtered_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return filters.filtered_cohort(_linked(spark, folder).transactions)
 
 
+def filtered_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the tables behind the linked filter as CSV under a fresh run id and count them."""
+    linked = _linked(spark, folder)
+    lines = checkpointed(linked.transactions, "filtered_transactions")
+    buyers = checkpointed(linked.customers, "filtered_customers")
+    tables = {
+        "filtered_rfm_customers.csv": buyers,
+        "filtered_segment_summary.csv": filters.filtered_segments(buyers),
+        "filtered_transactions.csv": lines,
+        "filtered_monthly_summary.csv": filters.filtered_monthly(lines),
+        "filtered_country_summary.csv": filters.filtered_country(lines),
+        "filtered_product_summary.csv": filters.filtered_product(lines),
+        "filtered_cohort.csv": filters.filtered_cohort(lines),
+    }
+    run_dir = runs.publish_tables(spark, runs_root(spark), tables, runs.export_csv)
+    rows = [(name, runs.read_csv(spark, os.path.join(run_dir, name), df.schema).count())
+            for name, df in tables.items()]
+    return spark.createDataFrame(rows, "file string, rows bigint")
+
+
 def transaction_page(spark: SparkSession, folder: str) -> DataFrame:
     return filters.transaction_page(_linked(spark, folder).transactions, PAGE, PAGE_SIZE)
 
@@ -289,6 +325,12 @@ def upload_publish(spark: SparkSession, folder: str) -> DataFrame:
     return uploads.upload_verdicts(uploads.typed_upload_lines(context(spark, folder).uploads()))
 
 
+def upload_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.upload_customer_segments(
+        uploads.typed_upload_lines(context(spark, folder).uploads())).select(
+        "UploadId", *rfm.SCORE_COLUMNS, "R_buckets", "Segment")
+
+
 # Dimensions and recommendations --------------------------------------------------------------
 RUN_ID = "run_20250102_080000_a7f3"
 TARGET_GROUPS = ("win back",)
@@ -349,21 +391,34 @@ def target_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommendation_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat recommendation table, also written as CSV under a fresh run id."""
     ctx = context(spark, folder)
     generated_at = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    return recommend.recommendation_export(_recommendations(spark, folder), ctx.strategies(),
+    flat = recommend.recommendation_export(_recommendations(spark, folder), ctx.strategies(),
                                            RUN_ID, generated_at)
+    runs.publish_tables(spark, runs_root(spark), {"recommendations.csv": flat}, runs.export_csv)
+    return flat
 
 
-def summary_consistency(spark: SparkSession, folder: str) -> DataFrame:
-    """Recomputed metrics against the segment summary as the run exports it."""
+def _published_buyers(spark: SparkSession, folder: str) -> str:
+    """Run folder with the buyer table and its segment summary."""
     ctx = context(spark, folder)
-    exported = checkpointed(segments.segment_summary(ctx.customers()))
+    return ctx.stage("published_buyers", lambda: runs.publish_tables(spark, runs_root(spark), {
+        "customers": ctx.customers(),
+        "segment_summary": segments.segment_summary(ctx.customers())}))
+
+
+def summary_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Recomputed metrics against the segment summary of a published run."""
+    exported = spark.read.parquet(os.path.join(_published_buyers(spark, folder),
+                                               "segment_summary"))
     return recommend.summary_consistency(_recommendations(spark, folder), exported)
 
 
 def customer_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return recommend.customer_validation(context(spark, folder).customers())
+    """Checks of the buyer table of a published run."""
+    return recommend.customer_validation(
+        spark.read.parquet(os.path.join(_published_buyers(spark, folder), "customers")))
 
 
 # Contact queue -------------------------------------------------------------------------------
@@ -372,10 +427,20 @@ def customer_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_status(spark: SparkSession, folder: str) -> DataFrame:
-    return queue.latest_status(context(spark, folder).status_events())
+    """Current status table, written beside the quarantine of rejected writes."""
+    status_quarantine(spark, folder)
+    return checkpointed(queue.latest_status(context(spark, folder).status_events()),
+                        "current_status")
+
+
+def status_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected status writes, stored in run order so that one run's rows are read alone."""
+    rejected = queue.status_quarantine(context(spark, folder).status_events())
+    return checkpointed(rejected.sortWithinPartitions("RunId"), "status_quarantine")
 
 
 def _queue(spark: SparkSession, folder: str) -> DataFrame:
+    """The contact queue, built once and also written as CSV under a fresh run id."""
     ctx = context(spark, folder)
 
     def build():
@@ -385,7 +450,10 @@ def _queue(spark: SparkSession, folder: str) -> DataFrame:
             .where(F.col("RunId") == F.lit(RUN_ID))
         built = queue.action_queue(ctx.customers(), queue.customer_features(ctx.clean()),
                                    strategies, statuses, ctx.monetary_p75())
-        return checkpointed(built)
+        built = checkpointed(built, "contact_queue")
+        runs.publish_tables(spark, runs_root(spark),
+                            {"contact_queue.csv": built.orderBy("queue_rank")}, runs.export_csv)
+        return built
     return ctx.stage("queue", build)
 
 
@@ -406,6 +474,10 @@ def queue_sorted(spark: SparkSession, folder: str) -> DataFrame:
     return queue.queue_sorted(_queue(spark, folder))
 
 
+def queue_sorted_by_recency(spark: SparkSession, folder: str) -> DataFrame:
+    return queue.queue_positions(_queue(spark, folder))
+
+
 def queue_filtered(spark: SparkSession, folder: str) -> DataFrame:
     return queue.queue_filtered(_queue(spark, folder), labels=QUEUE_LABELS,
                                 statuses=QUEUE_STATUSES, id_query=QUEUE_ID_QUERY)

@@ -203,23 +203,28 @@ def require_contracts(report: DataFrame) -> None:
                                       for r in bad))
 
 
+# Every value is quoted, so that commas, quotes, line breaks and outer spaces read back unchanged.
+CSV_FORMAT = {"header": True, "encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False,
+              "ignoreTrailingWhiteSpace": False}
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a table once as UTF-8 CSV with a header (list columns must be joined first)."""
-    df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
+    df.write.mode("errorifexists").options(quoteAll=True, **CSV_FORMAT).csv(path)
 
 
-def export_contact_queue(queue: DataFrame, run_dir: str) -> str:
-    """The contact queue as UTF-8 CSV under the run, in queue order."""
-    path = os.path.join(run_dir, "contact_queue_csv")
-    export_csv(queue.orderBy("queue_rank"), path)
-    return path
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a table that ``export_csv`` wrote."""
+    return spark.read.schema(schema).options(multiLine=True, **CSV_FORMAT).csv(path)
 
 
-def export_recommendations(flat: DataFrame, run_dir: str) -> str:
-    """The flat recommendation export as UTF-8 CSV under the run."""
-    path = os.path.join(run_dir, "recommendations_csv")
-    export_csv(flat, path)
-    return path
+def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
+                   write=write_table) -> str:
+    """Write ``tables`` under a fresh run id; the run's folder appears once all are written."""
+    folder = RunFolder(root, new_run_id())
+    for name, df in tables.items():
+        write(df, folder.table(name))
+    return publish(spark, folder)
 
 
 def export_transaction_tables(clean: DataFrame, folder: RunFolder) -> DataFrame:
