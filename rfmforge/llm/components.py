@@ -30,6 +30,14 @@ def _small_star(links: DataFrame) -> DataFrame:
             .union(least.select(F.col("m").alias("a"), "b")).distinct())
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node is either a centre or linked to one centre alone."""
+    ends = links.select(F.col("b").alias("node"), F.lit(1).alias("leaf")).union(
+        links.select("a", F.lit(0)).distinct())
+    return (ends.groupBy("node").agg(F.sum("leaf").alias("centres"), F.min("leaf").alias("only"))
+            .where("centres > 1 or (centres = 1 and only = 0)").isEmpty())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """node and root (smallest node reachable) for every node of ``links`` (a, b).
 
@@ -39,12 +47,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = checkpointed(links.where("a != b").select(F.least("a", "b").alias("a"),
                                                       F.greatest("a", "b").alias("b"))
                          .distinct(), "links")
-    state = None
-    while True:
-        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == state or now[0] == 0:
-            break
-        state = now
+    while not _are_stars(links):
         links = checkpointed(_small_star(_large_star(links)), "links")
     return links.select(F.col("b").alias("node"), F.col("a").alias("root")).union(
         links.select("a", "a").distinct())
