@@ -5,8 +5,6 @@ stored in a Bloom filter once for each level 1..q. A count is read back by probi
 level until one is missing, so a few bits hold what would otherwise be a hash table entry. Workers
 get the filter by broadcast. Its size follows the number of n-grams up to ``FILTER_BYTES``, which
 bounds the broadcast; beyond that the filter fills up and unseen n-grams look seen more often.
-
-Pairs seen once are left to the smoothing, as their level is 0.
 """
 
 from __future__ import annotations
@@ -70,9 +68,9 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 def pair_counts(texts: DataFrame, segments: int) -> DataFrame:
-    """Pairs seen twice or more: segment, and binary columns pairs (uint32) and n (uint32).
+    """All pairs: segment, and binary columns pairs (uint32) and n (uint32).
 
-    A pair's hash gives its segment and its number there. Tasks add up their own pairs before
+    A pair's hash gives its segment and its number there; size is the sum of the pairs' levels. Tasks add up their own pairs before
     they leave, so a frequent pair sends one entry for each slice of text.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,10 +91,9 @@ def pair_counts(texts: DataFrame, segments: int) -> DataFrame:
         order = np.argsort(low, kind="stable")
         pairs, starts = np.unique(low[order], return_index=True)
         total = np.add.reduceat(n[order].astype(np.int64), starts)
-        again = total > 1
-        return pa.table({"segment": part["segment"][:1], "size": pa.array([int(again.sum())]),
-                         "pairs": [pairs[again].tobytes()],
-                         "n": [np.minimum(total[again], 2**32 - 1).astype("<u4").tobytes()]})
+        return pa.table({"segment": part["segment"][:1],
+                         "size": pa.array([int(level(total).sum())]), "pairs": [pairs.tobytes()],
+                         "n": [np.minimum(total, 2**32 - 1).astype("<u4").tobytes()]})
 
     return (texts.select("text").mapInArrow(count, "segment int, pairs binary, n binary")
             .groupBy("segment").applyInArrow(add_up,
@@ -109,15 +106,15 @@ def _in_segments(keys: np.ndarray, segments: int) -> np.ndarray:
             | keys & np.uint64(0xFFFFFFFF))
 
 
-def level(counts: np.ndarray, least: int) -> np.ndarray:
-    """Logarithmic level of counts; ``least`` is the smallest count with a level (1)."""
-    return 1 + np.floor(STEPS_PER_DOUBLING * np.log2(counts / least) + 1e-9).astype(np.int64)
+def level(counts: np.ndarray) -> np.ndarray:
+    """Logarithmic level of counts; a count of 1 has level 1."""
+    return 1 + np.floor(STEPS_PER_DOUBLING * np.log2(counts) + 1e-9).astype(np.int64)
 
 
-def typical_count(levels: np.ndarray, least: int) -> np.ndarray:
+def typical_count(levels: np.ndarray) -> np.ndarray:
     """Geometric middle of the counts of a level; 0 for level 0."""
-    low = np.ceil(least * 2.0 ** ((levels - 1) / STEPS_PER_DOUBLING) - 1e-9)
-    high = np.maximum(low, np.ceil(least * 2.0 ** (levels / STEPS_PER_DOUBLING) - 1e-9) - 1)
+    low = np.ceil(2.0 ** ((levels - 1) / STEPS_PER_DOUBLING) - 1e-9)
+    high = np.maximum(low, np.ceil(2.0 ** (levels / STEPS_PER_DOUBLING) - 1e-9) - 1)
     return np.where(levels > 0, np.sqrt(low * high), 0.0)
 
 
@@ -168,18 +165,18 @@ class LanguageModel:
             F.count(F.lit(1)), F.sum("n")).collect()]
         self.n_tokens = sum(n for _, _, n in by_level)
         self.n_words = sum(words for _, words, _ in by_level)
-        self.typical_total = sum(words * float(typical_count(np.array([q]), 1)[0])
+        self.typical_total = sum(words * float(typical_count(np.array([q]))[0])
                                  for q, words, _ in by_level)
         # Good and Turing's estimate of the share of tokens that are new words.
         once = sum(words for q, words, _ in by_level if q == 1)
         self.new_share = (once + 1) / (self.n_tokens + 2)
 
-        n_pairs = pairs.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+        pair_levels = pairs.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
         room = FILTER_BYTES // (2 * segments)
         self.word_filter = self._word_filter(segments, min(room, 16 + BITS_PER_ENTRY * sum(
             q * words for q, words, _ in by_level) // (8 * segments)))
         self.pair_filter = self._pair_filter(pairs, segments, min(
-            room, 16 + BITS_PER_ENTRY * 2 * n_pairs // (8 * segments)))
+            room, 16 + BITS_PER_ENTRY * pair_levels // (8 * segments)))
 
         self.frequent_level = 1 + max(
             [q for q, _, _ in by_level
@@ -191,7 +188,7 @@ class LanguageModel:
     def _word_filter(self, segments: int, n_bytes: int) -> np.ndarray:
         def build(part: pa.Table) -> pa.Table:
             keys = _in_segments(part["word"].to_numpy().view(np.uint64), segments)
-            bits = filter_segment(keys & np.uint64(0xFFFFFFFF), level(part["n"].to_numpy(), 1),
+            bits = filter_segment(keys & np.uint64(0xFFFFFFFF), level(part["n"].to_numpy()),
                                   n_bytes)
             return pa.table({"segment": part["segment"][:1], "bits": [bits]})
 
@@ -203,7 +200,7 @@ class LanguageModel:
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 bits = [filter_segment(np.frombuffer(low, "<u4"),
-                                       level(np.frombuffer(n, "<u4"), 2), n_bytes)
+                                       level(np.frombuffer(n, "<u4")), n_bytes)
                         for low, n in zip(batch["pairs"].to_pylist(), batch["n"].to_pylist())]
                 yield pa.RecordBatch.from_arrays([batch["segment"], pa.array(bits, pa.binary())],
                                                  ["segment", "bits"])
@@ -233,11 +230,11 @@ class LanguageModel:
                 for start, stop in slices(batch[0]):
                     rows, tokens = _tokens(batch[0].slice(start, stop - start))
                     words, which = np.unique(tokens, return_inverse=True)
-                    count = typical_count(read_levels(word_filter, words), 1)
+                    count = typical_count(read_levels(word_filter, words))
                     single = np.where(count > 0, (1 - new_share) * count / typical_total,
                                       new_share)[which]
                     pairs, pair = np.unique(_pairs(tokens), return_inverse=True)
-                    together = typical_count(read_levels(pair_filter, pairs), 2)[pair]
+                    together = typical_count(read_levels(pair_filter, pairs))[pair]
                     end = count[np.searchsorted(words, END)]
                     before = np.concatenate([[end], count[which][:-1]])
                     mixed = (1 - PAIR_SHARE) * single + PAIR_SHARE * np.minimum(

@@ -223,16 +223,25 @@ def test_language_model_base_scores(spark, monkeypatch, frequent):
         assert r["score"] < 0
 
 
+def test_word_pairs_seen_once_raise_the_score(spark):
+    docs = spark.createDataFrame([("one two", 1), ("three four", 1), ("one four", 0),
+                                  ("one two", 0)], "text string, train int")
+    rows = language_model.score_documents(docs, F.col("train") == 1).collect()
+    seen = [r["score"] for r in rows if r["train"] == 1]
+    new_pair, known_pair = sorted(r["score"] for r in rows if r["train"] == 0)
+    assert known_pair == pytest.approx(seen[0]) and known_pair > new_pair + 0.1
+
+
 def test_count_filter_reads_back_levels():
     keys = np.random.default_rng(1).integers(0, 2**63, 40_000, dtype=np.uint64)
     counts = np.arange(1, 20_001)
-    levels = language_model.level(counts, 1)
+    levels = language_model.level(counts)
     place = language_model._in_segments(keys[:20_000], 1) & np.uint64(0xFFFFFFFF)
     bits = language_model.filter_segment(place, levels, int(levels.sum()) * 12 // 8)
     read = language_model.read_levels(np.frombuffer(bits, np.uint8)[None], keys)
     assert (read[:20_000] >= levels).all() and (read[:20_000] == levels).mean() > 0.95
     assert (read[20_000:] == 0).mean() > 0.95
-    typical = language_model.typical_count(levels, 1)
+    typical = language_model.typical_count(levels)
     assert (np.abs(np.log2(typical / counts)) <= 0.5).all()
 
 
