@@ -2,9 +2,9 @@
 
 Counts of words and word pairs are quantised on a logarithmic scale, and an n-gram at level q is
 stored in a Bloom filter once for each level 1..q. A count is read back by probing level after
-level until one is missing, so a few bits hold what would otherwise be a hash table entry. Workers
-get the filter by broadcast. Its size follows the number of n-grams up to ``FILTER_BYTES``, which
-bounds the broadcast; beyond that the filter fills up and unseen n-grams look seen more often.
+level until one is missing, so a few bits hold what would otherwise be a hash table entry. The
+filter's size follows the number of n-grams. Workers get it by broadcast up to ``FILTER_BYTES``;
+a larger one is stored by segment, and the distinct n-grams of the texts are sent to the segments.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 from rfmforge.llm.words import hash_words, mix, slices
 from rfmforge.session import checkpointed
 
-FILTER_BYTES = 256 << 20
+FILTER_BYTES = 256 << 20  # largest filter that is broadcast
+SEGMENT_TOKENS = 8 << 20  # training tokens for each segment of the filter, at most
+SENT_SLICE_BYTES = 256 << 10  # text whose n-grams are sent to a stored filter together
 BITS_PER_ENTRY = 12
 PROBES = 3
 STEPS_PER_DOUBLING = 2
@@ -152,14 +154,55 @@ def read_levels(segments: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return out
 
 
+def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Levels of the n-grams sent to each segment; the segment's own bits come first."""
+    at, bits = -1, None
+    for batch in batches:
+        segment = batch["segment"].to_numpy()
+        cuts = np.flatnonzero(np.diff(segment, prepend=-1, append=-1))
+        for start, stop in zip(cuts, cuts[1:]):
+            if segment[start] != at:
+                at, bits = segment[start], np.zeros((1, 1), np.uint8)
+            if batch["slice"][start].as_py() < 0:
+                bits = np.frombuffer(batch["data"][start].as_py(), np.uint8)[None]
+                start += 1
+            sent = batch["data"].slice(start, stop - start).to_pylist()
+            levels = read_levels(bits, np.frombuffer(b"".join(sent), "<u4").astype(np.uint64))
+            parts = np.split(levels.astype(np.uint8), np.cumsum([len(x) // 4 for x in sent])[:-1])
+            yield pa.RecordBatch.from_arrays(
+                [batch["segment"].slice(start, stop - start),
+                 batch["slice"].slice(start, stop - start),
+                 pa.array([x.tobytes() for x in parts[:len(sent)]], pa.binary())],
+                ["segment", "slice", "levels"])
+
+
+def _sent(words: np.ndarray, pairs: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of words and pairs in a stored filter, in its order, and that order.
+
+    The segments of pairs follow those of words.
+    """
+    places = np.concatenate([_in_segments(words, segments), _in_segments(pairs, segments)
+                             + (np.uint64(segments) << np.uint64(32))])
+    order = np.argsort(places, kind="stable")
+    return places[order], order
+
+
+def _packed(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(data: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(data).read_next_batch()
+
+
 class LanguageModel:
     """Word and pair counts of a training corpus, ready to score texts."""
 
     def __init__(self, texts: DataFrame):
-        segments = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self.counts = checkpointed(word_counts(texts), "word_counts")
-        pairs = checkpointed(pair_counts(texts, segments), "pair_counts")
-
         step = F.floor(F.log2("n") * STEPS_PER_DOUBLING + 1e-9) + 1
         by_level = [tuple(r) for r in self.counts.groupBy(step.alias("level")).agg(
             F.count(F.lit(1)), F.sum("n")).collect()]
@@ -171,12 +214,22 @@ class LanguageModel:
         once = sum(words for q, words, _ in by_level if q == 1)
         self.new_share = (once + 1) / (self.n_tokens + 2)
 
+        self.segments = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                            -(-self.n_tokens // SEGMENT_TOKENS))
+        pairs = checkpointed(pair_counts(texts, self.segments), "pair_counts")
+        word_levels = sum(q * words for q, words, _ in by_level)
         pair_levels = pairs.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-        room = FILTER_BYTES // (2 * segments)
-        self.word_filter = self._word_filter(segments, min(room, 16 + BITS_PER_ENTRY * sum(
-            q * words for q, words, _ in by_level) // (8 * segments)))
-        self.pair_filter = self._pair_filter(pairs, segments, min(
-            room, 16 + BITS_PER_ENTRY * pair_levels // (8 * segments)))
+        word_bytes, pair_bytes = (16 + BITS_PER_ENTRY * n // (8 * self.segments)
+                                  for n in (word_levels, pair_levels))
+        word_filter = self._word_filter(word_bytes)
+        pair_filter = self._pair_filter(pairs, pair_bytes)
+        self.filters = self.stored = None
+        if self.segments * (word_bytes + pair_bytes) <= FILTER_BYTES:
+            self.filters = (_join_segments(word_filter, self.segments, word_bytes),
+                            _join_segments(pair_filter, self.segments, pair_bytes))
+        else:
+            self.stored = checkpointed(word_filter.union(pair_filter.select(
+                (F.col("segment") + self.segments).alias("segment"), "bits")), "ngram_filter")
 
         self.frequent_level = 1 + max(
             [q for q, _, _ in by_level
@@ -185,7 +238,9 @@ class LanguageModel:
         frequent = self.counts.where(step >= self.frequent_level).toPandas().sort_values("word")
         self.frequent = frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
 
-    def _word_filter(self, segments: int, n_bytes: int) -> np.ndarray:
+    def _word_filter(self, n_bytes: int) -> DataFrame:
+        segments = self.segments
+
         def build(part: pa.Table) -> pa.Table:
             keys = _in_segments(part["word"].to_numpy().view(np.uint64), segments)
             bits = filter_segment(keys & np.uint64(0xFFFFFFFF), level(part["n"].to_numpy()),
@@ -193,20 +248,55 @@ class LanguageModel:
             return pa.table({"segment": part["segment"][:1], "bits": [bits]})
 
         segment = F.pmod(F.shiftrightunsigned("word", 32), F.lit(segments)).cast("int")
-        return _join_segments(self.counts.withColumn("segment", segment).groupBy("segment")
-                              .applyInArrow(build, "segment int, bits binary"), segments, n_bytes)
+        return (self.counts.withColumn("segment", segment).groupBy("segment")
+                .applyInArrow(build, "segment int, bits binary"))
 
-    def _pair_filter(self, pairs: DataFrame, segments: int, n_bytes: int) -> np.ndarray:
+    def _pair_filter(self, pairs: DataFrame, n_bytes: int) -> DataFrame:
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                bits = [filter_segment(np.frombuffer(low, "<u4"),
-                                       level(np.frombuffer(n, "<u4")), n_bytes)
-                        for low, n in zip(batch["pairs"].to_pylist(), batch["n"].to_pylist())]
-                yield pa.RecordBatch.from_arrays([batch["segment"], pa.array(bits, pa.binary())],
-                                                 ["segment", "bits"])
+                for i in range(len(batch)):
+                    low, n = (np.frombuffer(batch[name][i].as_py(), "<u4")
+                              for name in ("pairs", "n"))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch["segment"].slice(i, 1),
+                         pa.array([filter_segment(low, level(n), n_bytes)], pa.binary())],
+                        ["segment", "bits"])
+
+        return pairs.mapInArrow(build, "segment int, bits binary")
+
+    def _with_levels(self, docs: DataFrame) -> DataFrame:
+        """Slices of ``docs`` (packed) with the levels of their n-grams from the stored filter."""
+        segments = self.segments
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start, stop in slices(batch[0], SENT_SLICE_BYTES):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([_packed(batch.slice(start, stop - start))])], ["docs"])
 
-        return _join_segments(pairs.mapInArrow(build, "segment int, bits binary"), segments,
-                              n_bytes)
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for number, data in zip(batch["slice"], batch["docs"]):
+                    tokens = _tokens(_unpacked(data.as_py())[0])[1]
+                    places, _ = _sent(np.unique(tokens), np.unique(_pairs(tokens)), segments)
+                    full, starts = np.unique(places >> np.uint64(32), return_index=True)
+                    parts = np.split(places.astype("<u4"), starts[1:])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(full.astype(np.int32)),
+                         pa.array(np.full(len(full), number.as_py())),
+                         pa.array([x.tobytes() for x in parts])], ["segment", "slice", "data"])
+
+        # Written once, so that both uses below see the same slice numbers.
+        packed = checkpointed(docs.mapInArrow(pack, "docs binary").withColumn(
+            "slice", F.monotonically_increasing_id()), "language_model_slices")
+        bits = self.stored.select("segment", F.lit(-1).cast("long").alias("slice"),
+                                  F.col("bits").alias("data"))
+        levels = (packed.mapInArrow(send, "segment int, slice long, data binary").union(bits)
+                  .repartition("segment").sortWithinPartitions("segment", "slice")
+                  .mapInArrow(_probe, "segment int, slice long, levels binary")
+                  .groupBy("slice").agg(F.sort_array(F.collect_list(
+                      F.struct("segment", "levels")))["levels"].alias("levels")))
+        return packed.join(levels, "slice").select("docs", "levels")
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with n_tokens, n_known, base_score and score of every whole text.
@@ -220,48 +310,61 @@ class LanguageModel:
         others = [field for field in docs.schema if field.name != "text"]
         kept = [field.name for field in others]
         schema = StructType([*others, *_SCORE_FIELDS])
-        shared = docs.sparkSession.sparkContext.broadcast(
-            (self.word_filter, self.pair_filter, *self.frequent))
-        typical_total, new_share = self.typical_total, self.new_share
+        shared = docs.sparkSession.sparkContext.broadcast((self.filters, *self.frequent))
+        typical_total, new_share, segments = self.typical_total, self.new_share, self.segments
+
+        def score_slice(batch: pa.RecordBatch, sent_levels: bytes | None) -> pa.RecordBatch:
+            filters, frequent, frequent_n = shared.value
+            rows, tokens = _tokens(batch[0])
+            words, which = np.unique(tokens, return_inverse=True)
+            pairs, pair = np.unique(_pairs(tokens), return_inverse=True)
+            if sent_levels is None:
+                word_levels, pair_levels = map(read_levels, filters, (words, pairs))
+            else:
+                levels = np.zeros(len(words) + len(pairs), np.int64)
+                levels[_sent(words, pairs, segments)[1]] = np.frombuffer(sent_levels, np.uint8)
+                word_levels, pair_levels = np.split(levels, [len(words)])
+            count = typical_count(word_levels)
+            single = np.where(count > 0, (1 - new_share) * count / typical_total,
+                              new_share)[which]
+            together = typical_count(pair_levels)[pair]
+            end = count[np.searchsorted(words, END)]
+            before = np.concatenate([[end], count[which][:-1]])
+            mixed = (1 - PAIR_SHARE) * single + PAIR_SHARE * np.minimum(
+                1, together / np.maximum(before, 1))
+            log_p = np.log10(np.where(before > 0, mixed, single))
+
+            n = len(batch)
+            signed = words.view(np.int64)
+            at = np.minimum(np.searchsorted(frequent, signed), max(0, len(frequent) - 1))
+            known = frequent[at] == signed if len(frequent) else np.zeros(len(words), bool)
+            exact = np.log10(np.where(known, frequent_n[at] + 1, 1) if len(frequent)
+                             else np.ones(len(words)))
+            rare = ~known[which]
+            unsent = np.split(signed[which][rare], np.searchsorted(rows[rare], range(1, n)))
+            return pa.RecordBatch.from_arrays(
+                [*batch.columns[1:], pa.array(np.bincount(rows, minlength=n)),
+                 pa.array(np.bincount(rows[~rare], minlength=n)),
+                 pa.array(np.bincount(rows, exact[which], n)),
+                 pa.array(np.bincount(rows, log_p, n)),
+                 pa.array(unsent, pa.list_(pa.int64()))], schema.fieldNames())
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            word_filter, pair_filter, frequent, frequent_n = shared.value
             for batch in batches:
                 for start, stop in slices(batch[0]):
-                    rows, tokens = _tokens(batch[0].slice(start, stop - start))
-                    words, which = np.unique(tokens, return_inverse=True)
-                    count = typical_count(read_levels(word_filter, words))
-                    single = np.where(count > 0, (1 - new_share) * count / typical_total,
-                                      new_share)[which]
-                    pairs, pair = np.unique(_pairs(tokens), return_inverse=True)
-                    together = typical_count(read_levels(pair_filter, pairs))[pair]
-                    end = count[np.searchsorted(words, END)]
-                    before = np.concatenate([[end], count[which][:-1]])
-                    mixed = (1 - PAIR_SHARE) * single + PAIR_SHARE * np.minimum(
-                        1, together / np.maximum(before, 1))
-                    log_p = np.log10(np.where(before > 0, mixed, single))
-
-                    n = stop - start
-                    signed = words.view(np.int64)
-                    at = np.minimum(np.searchsorted(frequent, signed), max(0, len(frequent) - 1))
-                    known = (frequent[at] == signed if len(frequent)
-                             else np.zeros(len(words), bool))
-                    exact = np.log10(np.where(known, frequent_n[at] + 1, 1) if len(frequent)
-                                     else np.ones(len(words)))
-                    rare = ~known[which]
-                    unsent = np.split(signed[which][rare],
-                                      np.searchsorted(rows[rare], range(1, n)))
-                    yield pa.RecordBatch.from_arrays(
-                        [*(column.slice(start, n) for column in batch.columns[1:]),
-                         pa.array(np.bincount(rows, minlength=n)),
-                         pa.array(np.bincount(rows[~rare], minlength=n)),
-                         pa.array(np.bincount(rows, exact[which], n)),
-                         pa.array(np.bincount(rows, log_p, n)),
-                         pa.array(unsent, pa.list_(pa.int64()))], schema.fieldNames())
+                    yield score_slice(batch.slice(start, stop - start), None)
+
+        def score_packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for data, levels in zip(batch["docs"], batch["levels"]):
+                    yield score_slice(_unpacked(data.as_py()), b"".join(levels.as_py()))
 
+        texts = docs.select("text", *kept)
+        estimated = (texts.mapInArrow(score, schema) if self.stored is None
+                     else self._with_levels(texts).mapInArrow(score_packed, schema))
         # Written once, so that both uses below see the same row numbers.
-        scored = checkpointed(docs.select("text", *kept).mapInArrow(score, schema).withColumn(
-            "_row", F.monotonically_increasing_id()), "language_model_scores")
+        scored = checkpointed(estimated.withColumn("_row", F.monotonically_increasing_id()),
+                              "language_model_scores")
         # Counts of the words that were not sent to the workers.
         more = (scored.select("_row", F.explode("_unsent").alias("word")).join(self.rare, "word")
                 .groupBy("_row").agg(F.count(F.lit(1)).alias("more"),
@@ -275,7 +378,7 @@ class LanguageModel:
 
 
 def _join_segments(built: DataFrame, segments: int, n_bytes: int) -> np.ndarray:
-    """The filter as one row for each segment; at most ``FILTER_BYTES`` in all."""
+    """The filter as one row for each segment."""
     out = np.zeros((segments, n_bytes), np.uint8)
     for row in built.toLocalIterator():
         out[row["segment"]] = np.frombuffer(row["bits"], np.uint8)

@@ -232,6 +232,26 @@ def test_word_pairs_seen_once_raise_the_score(spark):
     assert known_pair == pytest.approx(seen[0]) and known_pair > new_pair + 0.1
 
 
+def test_language_model_scores_do_not_depend_on_the_broadcast_limit(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.5)) % 5000}" for _ in range(60))
+             for _ in range(200)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, None, ""])],
+                                 "doc_id long, text string")
+
+    def scores():
+        rows = language_model.score_documents(docs, F.col("doc_id") % 2 == 0).collect()
+        return {r["doc_id"]: (r["n_tokens"], r["n_known"], r["score"]) for r in rows}
+
+    whole = scores()
+    monkeypatch.setattr(language_model, "FILTER_BYTES", 8192)
+    monkeypatch.setattr(language_model, "SENT_SLICE_BYTES", 2000, raising=False)
+    limited = scores()
+    assert len(whole) == 202 and limited.keys() == whole.keys()
+    for doc, values in whole.items():
+        assert limited[doc] == pytest.approx(values)
+
+
 def test_count_filter_reads_back_levels():
     keys = np.random.default_rng(1).integers(0, 2**63, 40_000, dtype=np.uint64)
     counts = np.arange(1, 20_001)
