@@ -25,7 +25,7 @@ from rfmforge.operators import (
     uploads,
 )
 from rfmforge.operators.ranking import exact_quantiles
-from rfmforge.plans import runs
+from rfmforge.plans import runs, upload_runs
 from rfmforge.plans.context import context
 from rfmforge.session import checkpointed, ensure_checkpoint_dir
 
@@ -322,7 +322,10 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upload_publish(spark: SparkSession, folder: str) -> DataFrame:
-    return uploads.upload_verdicts(uploads.typed_upload_lines(context(spark, folder).uploads()))
+    """Verdicts of all uploads, each accepted one analysed and published as a run of its own."""
+    ctx = context(spark, folder)
+    return ctx.stage("published_uploads", lambda: upload_runs.publish_uploads(
+        spark, ctx.uploads(), runs_root(spark))).drop("run_id")
 
 
 def upload_customer_segments(spark: SparkSession, folder: str) -> DataFrame:

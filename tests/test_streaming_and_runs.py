@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rfmforge.operators import cleaning, queue, sales
-from rfmforge.plans import runs, upload_runs
+from rfmforge.plans import queries, runs, upload_runs
 from rfmforge.streaming import incremental
 
 T0 = dt.datetime(2024, 1, 1, 10, 0)
@@ -122,7 +122,7 @@ def test_contract_check_flags_missing_tables(spark, tmp_path):
         runs.require_contracts(report)
 
 
-def test_upload_publishing(spark, tmp_path):
+def upload_cells(spark):
     rows = []
     for i in range(40):
         day = dt.date(2024, 1, 1) + dt.timedelta(days=i * 3)
@@ -130,10 +130,42 @@ def test_upload_publishing(spark, tmp_path):
                      f"{day:%Y-%m-%d} 10:00", f"{1 + (i % 7) * 1.5:.2f}", f"{500 + i % 20}",
                      "UK"))
     rows.append((2, 1, "X1", "S1", "Thing", "abc", "2024-01-01", "1.0", "9", "UK"))  # bad number
-    cells = spark.createDataFrame(rows, "UploadId long, RowNo int, InvoiceNo string, "
-                                        "StockCode string, Description string, Quantity string, "
-                                        "InvoiceDate string, UnitPrice string, "
-                                        "CustomerID string, Country string")
+    return spark.createDataFrame(rows, "UploadId long, RowNo int, InvoiceNo string, "
+                                       "StockCode string, Description string, Quantity string, "
+                                       "InvoiceDate string, UnitPrice string, "
+                                       "CustomerID string, Country string")
+
+
+def test_upload_query_publishes_accepted_uploads(spark, tmp_path, monkeypatch):
+    cells = upload_cells(spark)
+    # Nearly all buyers of upload 3 bought last on one day, so they cannot be scored.
+    same_day = cells.where("UploadId = 1").withColumns({
+        "UploadId": F.lit(3).cast("long"),
+        "InvoiceDate": F.when(F.col("RowNo") == 1, "2024-01-01").otherwise("2024-02-01")})
+    cells.union(same_day).write.parquet(str(tmp_path / "upload_cells.parquet"))
+    whole = runs.batch_rfm_run
+    monkeypatch.setattr(runs, "batch_rfm_run", lambda *args, **options: whole(
+        *args, **{**options, "evaluation_ks": [2, 3]}))
+    root = str(tmp_path / "runs")
+    monkeypatch.setattr(queries, "runs_root", lambda spark: root)
+
+    verdicts = {r["UploadId"]: r for r in queries.upload_publish(spark, str(tmp_path)).collect()}
+    assert {i: r["verdict"] for i, r in verdicts.items()} == {
+        1: "published", 2: "rejected", 3: "published"}
+    (run,) = [d for d in os.listdir(root) if d.startswith("run_id=")]
+    for table, column in (("customers", "processable_customers"),
+                          ("transactions", "processable_rows")):
+        assert spark.read.parquet(os.path.join(root, run, table)).count() == verdicts[1][column]
+    reports = spark.read.parquet(os.path.join(root, "quality_reports"))
+    assert reports.where("UploadId = 2 AND severity = 'error'").count() > 0
+    rejected = spark.read.json(os.path.join(root, "rejected"))
+    assert [r[0] for r in rejected.select("UploadId").distinct().collect()] == [2]
+    failed = spark.read.json(os.path.join(root, "failed")).collect()
+    assert [r["UploadId"] for r in failed] == [3]
+
+
+def test_upload_publishing(spark, tmp_path):
+    cells = upload_cells(spark)
     root = str(tmp_path / "runs")
     out = {r["UploadId"]: r for r in
            upload_runs.publish_uploads(spark, cells, root, evaluation_ks=[2, 3]).collect()}
