@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rfmforge.files import exists, file_system, remove
 from rfmforge.operators import cleaning, cluster_quality, clustering, rfm, sales, segments
 from rfmforge.operators.features import log_features, yeo_johnson_features
 from rfmforge.session import checkpointed
@@ -91,20 +92,9 @@ class RunFolder:
         return os.path.join(self.staging if staged else self.final, name)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
+    fs, s = file_system(spark, src)
+    _, d = file_system(spark, dst)
     if fs.exists(d):
         raise RunExistsError(dst)
     fs.mkdirs(d.getParent())
@@ -118,19 +108,12 @@ def publish(spark: SparkSession, folder: RunFolder) -> str:
     return folder.final
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this run created itself."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
 def write_text_once(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if fs.exists(p):
         raise RunExistsError(path)
     out = fs.create(p, False)
@@ -168,7 +151,7 @@ def run_contract_check(spark: SparkSession, run_dir: str, names: list[str] | Non
     rows = []
     for name in names or list(RUN_TABLE_CONTRACTS):
         path = os.path.join(run_dir, name)
-        if not path_exists(spark, path):
+        if not exists(spark, path):
             rows.append((name, "table_present", False, "missing table"))
             continue
         rows.append((name, "table_present", True, ""))
@@ -266,7 +249,7 @@ def batch_rfm_run(spark: SparkSession, raw: DataFrame, output_root: str,
     algorithm comparison, sales summaries (written only after reconciliation), run record.
     """
     folder = RunFolder(output_root, run_id or new_run_id())
-    if path_exists(spark, folder.final) or path_exists(spark, folder.staging):
+    if exists(spark, folder.final) or exists(spark, folder.staging):
         raise RunExistsError(folder.final)
     try:
         passed = checkpointed(cleaning.cleaning_pass(raw.select(*SOURCE_COLUMNS)),
@@ -304,7 +287,7 @@ def batch_rfm_run(spark: SparkSession, raw: DataFrame, output_root: str,
                         json.dumps(record.first().asDict(), default=str))
         _rename(spark, folder.staging, folder.final)
     except Exception:
-        _remove_own(spark, folder.staging)
+        remove(spark, folder.staging)
         raise
     customers_out = spark.read.parquet(folder.table("customers", staged=False))
     return RunResult(folder.run_id, folder.final, customers_out, record)

@@ -6,8 +6,11 @@ import os
 import tempfile
 import uuid
 import zipfile
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from rfmforge.files import remove
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "rfmforge",
@@ -92,7 +95,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
-def checkpointed(df, name: str = "stage"):
+_STAGE_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
 
     Cuts the lineage like ``checkpoint()`` but in one job, and the re-read table keeps column
@@ -104,4 +110,12 @@ def checkpointed(df, name: str = "stage"):
     root = ensure_checkpoint_dir(spark)
     path = os.path.join(root, "tables", f"{name}-{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    stage = spark.read.parquet(path)
+    _STAGE_PATHS[stage] = path
+    return stage
+
+
+def drop_stages(*stages: DataFrame) -> None:
+    """Delete the files of tables that ``checkpointed`` returned, once nothing reads them again."""
+    for stage in stages:
+        remove(stage.sparkSession, _STAGE_PATHS.pop(stage))
