@@ -6,6 +6,7 @@ the environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -18,15 +19,19 @@ from rfmforge.llm.line_dedup import drop_repeated_lines
 from rfmforge.llm.mixing import mix_sources
 from rfmforge.llm.near_duplicates import near_duplicate_groups
 from rfmforge.llm.packing import pack_documents
+from rfmforge.llm.piece_codec import encode_documents
+from rfmforge.llm.source_divergence import source_divergence
 from rfmforge.llm.token_store import read_token_store, write_token_store
 from rfmforge.llm.tokens import count_tokens
 from rfmforge.llm.toxicity import score_toxicity, train_toxicity
+from rfmforge.llm.vector_codes import compress_vectors, with_label_errors
 from rfmforge.llm.vector_search import top_k
 from rfmforge.session import ensure_checkpoint_dir
 
 CONTEXT_TOKENS = 4096
 SEQUENCE_TOKENS = 2048
 END_ID = 1
+PIECE_END_ID = 2
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,3 +112,27 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return (quality_rules.quality_ledger(table(spark, folder, "documents"))
             .withColumn("base_failed", ~quality_rules.passes("base"))
             .withColumn("kept", quality_rules.passes("v1")))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-part code of every vector, its error, and the checksum of the codebooks."""
+    codes, books = compress_vectors(table(spark, folder, "embeddings"))
+    checksum = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return with_label_errors(codes).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(checksum).alias("codebooks_sha256"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and checksum of every document's piece ids, and the checksum of the decoded text."""
+    coded = encode_documents(table(spark, folder, "documents"), tokenizer("piece_bpe_32k.model"),
+                             PIECE_END_ID)
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance between all sources of each language, and the terms typical of each source."""
+    return source_divergence(table(spark, folder, "documents"))
