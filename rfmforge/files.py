@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether some path fits a pattern with ``*``."""
+    fs, p = file_system(spark, pattern)
+    return bool(fs.globStatus(p))
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a file or folder; callers pass only what they made themselves."""
     fs, p = file_system(spark, path)

@@ -48,12 +48,15 @@ def tag_steps(raw: DataFrame) -> DataFrame:
     )
 
 
-def kept_lines(raw: DataFrame) -> DataFrame:
-    """Lines passing the three filters, before repeats are removed (filters push to the scan)."""
+def kept_lines(raw: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Lines passing the three filters, before repeats are removed (filters push to the scan).
+
+    The columns ``by`` are kept in front.
+    """
     cid = buyer_id(F.col("CustomerID"))
     return (raw.where(cid.isNotNull() & ~is_cancelled(F.col("InvoiceNo"))
                       & is_positive(F.col("Quantity")) & is_positive(F.col("UnitPrice")))
-            .select("InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate",
+            .select(*by, "InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate",
                     "UnitPrice", cid.alias("CustomerID"), "Country",
                     (F.col("Quantity") * F.col("UnitPrice")).alias("TotalAmount")))
 
@@ -150,9 +153,12 @@ def missing_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def input_profile(clean: DataFrame) -> DataFrame:
-    """Lines, buyers, invoices, first and last purchase time and the span in whole days."""
-    agg = clean.agg(
+def input_profile(clean: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Lines, buyers, invoices, first and last purchase time and the span in whole days.
+
+    One row for each group of the columns ``by``.
+    """
+    agg = clean.groupBy(*by).agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.countDistinct("CustomerID").cast("long").alias("customers"),
         F.countDistinct("InvoiceNo").cast("long").alias("invoices"),
@@ -177,26 +183,27 @@ def normalize_ids(*id_columns: DataFrame) -> DataFrame:
     )
 
 
-def table_fingerprint(df: DataFrame, table_name: str) -> DataFrame:
+def table_fingerprint(df: DataFrame, table_name: str, by: tuple[str, ...] = ()) -> DataFrame:
     """Order-free, layout-free content fingerprint of a table's multiset of rows.
 
     Each row gets two independent 64-bit hashes over all its columns. The fingerprint digests the
     row count and the exact (decimal) sums of both hashes: sums are commutative and count every
     repeat, so reordering rows or splitting files gives the same value, while adding, removing,
     repeating or changing a line changes it except with negligible chance. One pass, partial
-    aggregation, no shuffle of rows.
+    aggregation, no shuffle of rows. Each group of the columns ``by`` has a fingerprint of its own.
     """
     # Hashes skip nulls, so each column's null flag is hashed too: a value that moves to a null
     # column beside it changes the fingerprint.
-    cols = [x for c in df.columns for x in (F.col(c).isNull(), F.col(c))]
+    cols = [x for c in df.columns if c not in by
+            for x in (F.col(c).isNull(), F.col(c))]
     h1 = F.xxhash64(*cols).cast("decimal(38,0)")
     h2 = F.xxhash64(F.lit("second-hash"), *cols).cast("decimal(38,0)")
-    agg = df.agg(F.count(F.lit(1)).cast("long").alias("row_count"),
-                 F.coalesce(F.sum(h1), F.lit(0)).alias("s1"),
-                 F.coalesce(F.sum(h2), F.lit(0)).alias("s2"))
+    agg = df.groupBy(*by).agg(F.count(F.lit(1)).cast("long").alias("row_count"),
+                              F.coalesce(F.sum(h1), F.lit(0)).alias("s1"),
+                              F.coalesce(F.sum(h2), F.lit(0)).alias("s2"))
     digest = F.concat_ws(":", F.col("row_count").cast("string"), F.col("s1").cast("string"),
                          F.col("s2").cast("string"))
-    return agg.select(F.lit(table_name).alias("table_name"), "row_count",
+    return agg.select(*by, F.lit(table_name).alias("table_name"), "row_count",
                       F.sha2(digest, 256).alias("fingerprint"))
 
 

@@ -1,35 +1,37 @@
 """K-Means and Gaussian-mixture clustering of buyers, and the tier views on top.
 
 Several seeded starts are fitted and the best kept (least inertia for K-Means, largest total
-log-likelihood for the mixture). All starts (and, for K-Means, all k) are fitted together, one
-pass over the buyer features per iteration serving every model (``multi_kmeans``,
-``multi_gmm``). The Spark ML equivalents -- one ``KMeans`` / ``GaussianMixture`` fit per start,
+log-likelihood for the mixture). All starts (and, for K-Means, all k) are fitted together (see
+``passes``). The Spark ML equivalents -- one ``KMeans`` / ``GaussianMixture`` fit per start,
 submitted from a thread pool -- are kept as ``spark_ml_kmeans_fits`` and ``spark_ml_gmm_fit``.
+
+A fitted K-Means model is kept as a small table with its scaler, so that later buyers can be placed
+in the same tiers.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rfmforge.operators import multi_gmm, multi_kmeans
-from rfmforge.operators.features import FEATURES, with_vector
+from rfmforge.operators import kmeans, mixtures
+from rfmforge.operators.cluster_quality import hopkins, labeling_quality
+from rfmforge.operators.features import FEATURES, feature_scale, log_metrics, with_vector
+from rfmforge.operators.passes import PointTable
+from rfmforge.session import ship_package
 
 # Names of K-Means clusters by rising mean Monetary when k = 4.
 TIER_NAMES_K4 = ["Inactive", "Regular", "VIP Regulars", "Super VIPs"]
 
-KMEANS_MAX_ITER = 300
-GMM_MAX_ITER = 100
-GMM_TOL = 1e-3
-# Batched EM: stop when the mean log-likelihood per buyer moves by less than EM_TOL.
-EM_MAX_ITER = 300
-EM_TOL = 1e-5
+SPARK_ML_GMM_TOL = 1e-3
+SPARK_ML_GMM_ROUNDS = 100
 FIT_THREADS = 8
 
 
@@ -40,7 +42,6 @@ class KMeansResult:
     inertia: float
     model: object
     labels: DataFrame  # CustomerID, Cluster
-    all_labels: DataFrame | None = None  # CustomerID, c<k> for every k of the search
 
 
 @dataclass
@@ -50,6 +51,7 @@ class GmmResult:
     log_likelihood: float
     model: object
     labels: DataFrame  # CustomerID, GMM_Cluster, probability
+    starts: list[mixtures.Mixture] | None = None
 
 
 def _fit_all(fits):
@@ -57,21 +59,61 @@ def _fit_all(fits):
         return list(pool.map(lambda f: f(), fits))
 
 
-def kmeans_fits(features: DataFrame, ks: list[int], seed: int = 42, n_init: int = 10,
-                max_iter: int = KMEANS_MAX_ITER) -> dict[int, KMeansResult]:
-    """Best of ``n_init`` seeded K-Means starts for every k (seeds seed, seed+1, ...).
+def labeled_points(features: DataFrame, models: dict[str, kmeans.KMeansModel | mixtures.Mixture]
+                   ) -> DataFrame:
+    """CustomerID, the features, and each buyer's cluster under every named model."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                x = rows[FEATURES].to_numpy(dtype=float)
+                yield rows.assign(**{name: m.labels(x) for name, m in models.items()})
+
+    ship_package(features.sparkSession)
+    points = features.select("CustomerID", *(F.col(c).cast("double") for c in FEATURES))
+    schema = ", ".join(f"{name} int" for name in models)
+    return points.mapInPandas(run, "CustomerID string, "
+                              + ", ".join(f"{c} double" for c in FEATURES) + ", " + schema)
+
+
+def kmeans_fits(features: DataFrame, ks: list[int], seed: int = 42, n_init: int = 10
+                ) -> dict[int, KMeansResult]:
+    """Best of ``n_init`` seeded K-Means starts for every k (seeds seed, seed+1, ...)."""
+    with PointTable(features, FEATURES) as table:
+        best = kmeans.best_models(table.fit(*kmeans.starts(ks, seed, n_init)))
+    return {k: KMeansResult(k, m.seed, m.inertia, m, labeled_points(features, {"Cluster": m})
+                            .select("CustomerID", "Cluster")) for k, m in best.items()}
+
+
+EVALUATION_SCHEMA = "k int, inertia double, silhouette double, davies_bouldin double"
+COMPARISON_SCHEMA = ("algorithm string, transform string, silhouette double, "
+                     "davies_bouldin double, hopkins double, bic double, aic double")
+
+
+def evaluate_ks(features: DataFrame, fits: dict[int, KMeansResult]) -> DataFrame:
+    """Inertia, silhouette and Davies-Bouldin index of the kept model for every k."""
+    names = {f"c{k}": fit.model for k, fit in fits.items()}
+    quality = labeling_quality(labeled_points(features, names), list(names))
+    return features.sparkSession.createDataFrame(
+        [(k, fits[k].inertia, *both) for k, both in zip(fits, quality)], EVALUATION_SCHEMA)
+
+
+def comparison_rows(transform: str, n: int, hopkins_value: float, gmm: mixtures.Mixture,
+                    quality: list[tuple[float, float]]) -> list[tuple]:
+    """Rows of the K-Means and the mixture labels of one transform, from their ``quality``."""
+    return [("kmeans", transform, *quality[0], hopkins_value, None, None),
+            ("gmm", transform, *quality[1], hopkins_value, *map(float, gmm.information(n)))]
+
 
-    All k x n_init models are fitted together (see ``multi_kmeans``): each pass over the buyer
-    features serves every model, so the number of data passes does not grow with the number of
-    models. Labels of the kept models come from one more pass.
-    """
-    fitted = multi_kmeans.fit_many(features, ks, seed, n_init, max_iter=max_iter)
-    best = multi_kmeans.best_per_k(fitted)
-    labels = multi_kmeans.assign(features, {f"c{k}": best[k].centers for k in ks})
-    return {k: KMeansResult(k, best[k].seed, best[k].inertia, best[k],
-                            labels.select("CustomerID", F.col(f"c{k}").alias("Cluster")),
-                            labels)
-            for k in ks}
+def compare_algorithms(fitted: dict[str, tuple[DataFrame, KMeansResult, GmmResult]],
+                       seed: int = 42) -> DataFrame:
+    """Quality of both algorithms for every transform: (features, K-Means, mixture) by name."""
+    rows = []
+    for transform, (features, km, gmm) in fitted.items():
+        points = labeled_points(features, {"km": km.model, "gm": gmm.model})
+        statistic, _ = hopkins(features, seed)
+        rows += comparison_rows(transform, features.count(), statistic, gmm.model,
+                                labeling_quality(points, ["km", "gm"]))
+    return features.sparkSession.createDataFrame(rows, COMPARISON_SCHEMA)
 
 
 def spark_ml_kmeans_fits(features: DataFrame, ks: list[int], seed: int = 42, n_init: int = 10
@@ -82,7 +124,7 @@ def spark_ml_kmeans_fits(features: DataFrame, ks: list[int], seed: int = 42, n_i
 
     def fit(k: int, s: int):
         def run():
-            model = KMeans(k=k, seed=s, maxIter=KMEANS_MAX_ITER, tol=0.0,
+            model = KMeans(k=k, seed=s, maxIter=kmeans.MAX_ROUNDS, tol=0.0,
                            featuresCol="features", predictionCol="Cluster").fit(vec)
             return k, s, float(model.summary.trainingCost), model
         return run
@@ -99,9 +141,9 @@ def spark_ml_kmeans_fits(features: DataFrame, ks: list[int], seed: int = 42, n_i
     return best
 
 
-def tier_names(centers: DataFrame, k: int) -> DataFrame:
-    """Cluster -> tier_rank (1 = lowest mean Monetary) and name; k rows."""
-    w = Window.orderBy(F.col("mean_monetary").asc(), F.col("Cluster").asc())
+def tier_names(centers: DataFrame, k: int, by: tuple[str, ...] = ()) -> DataFrame:
+    """Cluster -> tier_rank (1 = lowest mean Monetary) and name; k rows for each group in ``by``."""
+    w = Window.partitionBy(*by).orderBy(F.col("mean_monetary").asc(), F.col("Cluster").asc())
     ranked = centers.withColumn("tier_rank", F.row_number().over(w).cast("int"))
     if k == 4:
         name = F.element_at(F.array(*[F.lit(n) for n in TIER_NAMES_K4]), F.col("tier_rank"))
@@ -110,11 +152,12 @@ def tier_names(centers: DataFrame, k: int) -> DataFrame:
     return ranked.withColumn("KMeans_Label", name)
 
 
-def cluster_tiers(labels: DataFrame, rfm: DataFrame, k: int) -> DataFrame:
+def cluster_tiers(labels: DataFrame, rfm: DataFrame, k: int, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per cluster: mean Monetary, tier rank and tier name."""
-    means = labels.join(rfm.select("CustomerID", "Monetary"), "CustomerID") \
-        .groupBy("Cluster").agg(F.avg("Monetary").alias("mean_monetary"))
-    return tier_names(means, k).select("Cluster", "mean_monetary", "tier_rank", "KMeans_Label")
+    means = labels.join(rfm.select(*by, "CustomerID", "Monetary"), [*by, "CustomerID"]) \
+        .groupBy(*by, "Cluster").agg(F.avg("Monetary").alias("mean_monetary"))
+    return tier_names(means, k, by).select(*by, "Cluster", "mean_monetary", "tier_rank",
+                                           "KMeans_Label")
 
 
 def kmeans_clusters(labels: DataFrame, rfm: DataFrame, k: int) -> DataFrame:
@@ -123,14 +166,62 @@ def kmeans_clusters(labels: DataFrame, rfm: DataFrame, k: int) -> DataFrame:
                                                              "KMeans_Label")
 
 
+def kmeans_model_table(model: kmeans.KMeansModel, rfm: DataFrame, tiers: DataFrame) -> DataFrame:
+    """The model as a table of k rows: cluster, tier, centre, and the scaler of the log features."""
+    scale = feature_scale(rfm, log_metrics())
+    centers = rfm.sparkSession.createDataFrame(
+        [(i, center) for i, center in enumerate(model.centers.tolist())],
+        "Cluster int, center array<double>")
+    return centers.join(tiers.select("Cluster", "KMeans_Label"), "Cluster").withColumns({
+        "means": F.array(*(F.lit(m) for m, _ in scale)),
+        "deviations": F.array(*(F.lit(s) for _, s in scale))})
+
+
+def label_buyers(rfm: DataFrame, model: DataFrame) -> DataFrame:
+    """CustomerID, Cluster and KMeans_Label of any buyers under a ``kmeans_model_table``."""
+    whole = model.agg(F.collect_list(F.struct("Cluster", "KMeans_Label", "center")).alias("_tiers"),
+                      F.first("means").alias("_m"), F.first("deviations").alias("_s"))
+    scaled = F.array(*(F.when(F.get("_s", F.lit(i)) > 0, (x.cast("double") - F.get("_m", F.lit(i)))
+                              / F.get("_s", F.lit(i))).otherwise(0.0)
+                       for i, x in enumerate(log_metrics().values())))
+
+    def distance(center):
+        return F.aggregate(F.zip_with("_x", center, lambda a, b: (a - b) * (a - b)), F.lit(0.0),
+                           lambda total, d: total + d)
+
+    nearest = F.array_min(F.transform("_tiers", lambda t: F.struct(
+        distance(t["center"]).alias("distance"), t["Cluster"].alias("Cluster"),
+        t["KMeans_Label"].alias("KMeans_Label"))))
+    return (rfm.join(F.broadcast(whole), how="inner").withColumn("_x", scaled)
+            .withColumn("_tier", nearest)
+            .select("CustomerID", "_tier.Cluster", "_tier.KMeans_Label"))
+
+
 def gmm_fit(features: DataFrame, k: int = 4, seed: int = 42, n_init: int = 5) -> GmmResult:
-    """Best of ``n_init`` seeded full-covariance Gaussian mixtures by total log-likelihood.
+    """Best of ``n_init`` seeded full-covariance Gaussian mixtures by total log-likelihood."""
+    with PointTable(features, FEATURES) as table:
+        fitted = table.fit(*mixtures.starts(k, seed, n_init))
+    best = mixtures.best_mixture(fitted)
 
-    All starts run together by EM (see ``multi_gmm``), one data pass per iteration for all.
-    """
-    fitted = multi_gmm.best(multi_gmm.fit_many(features, k, seed, n_init, EM_MAX_ITER, EM_TOL))
-    return GmmResult(k, fitted.seed, fitted.log_likelihood, fitted,
-                     multi_gmm.predict(features, fitted))
+    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                share = best.probabilities(rows[FEATURES].to_numpy(dtype=float))
+                yield pd.DataFrame({"CustomerID": rows["CustomerID"],
+                                    "GMM_Cluster": share.argmax(axis=1),
+                                    "probability": share.max(axis=1)})
+
+    labels = features.select("CustomerID", *(F.col(c).cast("double") for c in FEATURES)) \
+        .mapInPandas(label, "CustomerID string, GMM_Cluster int, probability double")
+    return GmmResult(k, best.seed, best.log_likelihood, best, labels, fitted)
+
+
+def mixture_starts(fitted: dict[str, GmmResult], spark: SparkSession) -> DataFrame:
+    """Every mixture start by transform: its likelihood, passes, and whether it converged."""
+    return spark.createDataFrame(
+        [(transform, m.seed, m.log_likelihood, m.passes, m.converged)
+         for transform, result in fitted.items() for m in result.starts],
+        "transform string, seed int, log_likelihood double, passes int, converged boolean")
 
 
 def spark_ml_gmm_fit(features: DataFrame, k: int = 4, seed: int = 42, n_init: int = 5
@@ -141,7 +232,7 @@ def spark_ml_gmm_fit(features: DataFrame, k: int = 4, seed: int = 42, n_init: in
 
     def fit(s: int):
         def run():
-            model = GaussianMixture(k=k, seed=s, maxIter=GMM_MAX_ITER, tol=GMM_TOL,
+            model = GaussianMixture(k=k, seed=s, maxIter=SPARK_ML_GMM_ROUNDS, tol=SPARK_ML_GMM_TOL,
                                     featuresCol="features").fit(vec)
             return s, float(model.summary.logLikelihood), model
         return run
@@ -154,12 +245,6 @@ def spark_ml_gmm_fit(features: DataFrame, k: int = 4, seed: int = 42, n_init: in
     return GmmResult(k, s, ll, model, labels)
 
 
-def gmm_information(ll: float, n: int, k: int, d: int = len(FEATURES)) -> tuple[float, float]:
-    """(BIC, AIC) of a full-covariance mixture with k components in d dimensions."""
-    p = k * d + k * d * (d + 1) / 2 + k - 1
-    return p * math.log(n) - 2 * ll, 2 * p - 2 * ll
-
-
 def cluster_profile(clusters: DataFrame, rfm: DataFrame) -> DataFrame:
     return (clusters.join(rfm, "CustomerID").groupBy("KMeans_Label").agg(
         F.count(F.lit(1)).cast("long").alias("customers"),

@@ -3,30 +3,27 @@
 Standardizing uses the population standard deviation (divisor n); a constant feature becomes 0.
 The Yeo-Johnson exponent per feature maximizes the profile log-likelihood
     LL(l) = -n/2 * ln(var_pop(y_l(x))) + (l - 1) * sum(sign(x) * ln(1 + |x|)).
-Every candidate exponent of a search round is one ``var_pop`` aggregate, so a whole grid of
-exponents for all three features is evaluated in a single pass over the buyers; the grid is then
-narrowed around the best exponent for a few more passes.
+A whole grid of exponents for all three features is evaluated in a single pass over the buyers. The
+grid is then narrowed around the best exponent, or widened where that lies on its edge.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
-import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rfmforge.session import ship_package
+from rfmforge.operators.passes import Fit, Points, PointTable, Question, added
 
 FEATURES = ["f_recency", "f_frequency", "f_monetary"]
 METRICS = ["Recency", "Frequency", "Monetary"]
 
-# Exponent search: first grid, points per round, rounds; the step shrinks 20x per round.
-YJ_FIRST_LOW, YJ_FIRST_HIGH = -10.0, 10.0
-YJ_POINTS = 41
-YJ_ROUNDS = 5
+# Exponent search: width of the first grid around 0, points of a grid, width at which it ends.
+FIRST_WIDTH = 20.0
+GRID_POINTS = 41
+LAST_WIDTH = 1e-4
+MOST_GRIDS = 60
 
 
 def standardize(df: DataFrame, columns: dict[str, Column], keep: list[str]) -> DataFrame:
@@ -42,11 +39,22 @@ def standardize(df: DataFrame, columns: dict[str, Column], keep: list[str]) -> D
     return named.join(F.broadcast(stats), how="inner").select(*keep, *out)
 
 
+def log_metrics() -> dict[str, Column]:
+    """Recency as is, ln(1 + Frequency), ln(1 + Monetary)."""
+    return {"f_recency": F.col("Recency"), "f_frequency": F.log1p(F.col("Frequency")),
+            "f_monetary": F.log1p(F.col("Monetary"))}
+
+
+def feature_scale(rfm: DataFrame, columns: dict[str, Column]) -> list[tuple[float, float]]:
+    """Mean and population standard deviation behind each standardized feature."""
+    row = rfm.agg(*(f(x.cast("double")) for x in columns.values() for f in (F.avg, F.stddev_pop)))
+    values = list(row.first())
+    return list(zip(values[::2], values[1::2]))
+
+
 def log_features(rfm: DataFrame) -> DataFrame:
     """Recency as is, ln(1 + Frequency), ln(1 + Monetary); each standardized."""
-    return standardize(rfm, {"f_recency": F.col("Recency"),
-                             "f_frequency": F.log1p(F.col("Frequency")),
-                             "f_monetary": F.log1p(F.col("Monetary"))}, ["CustomerID"])
+    return standardize(rfm, log_metrics(), ["CustomerID"])
 
 
 def raw_features(rfm: DataFrame) -> DataFrame:
@@ -68,106 +76,69 @@ def yeo_johnson(x: Column, lam: float) -> Column:
     return F.when(x >= 0, pos).otherwise(neg)
 
 
-def _log_likelihood(n: int, var: float | None, lam: float, sign_log_sum: float) -> float:
-    if var is None or n == 0 or not math.isfinite(var):
-        return -math.inf
-    if var <= 0:
-        return -math.inf
-    return -n / 2.0 * math.log(var) + (lam - 1.0) * sign_log_sum
-
-
-def _yj_numpy(x: np.ndarray, lam: float) -> np.ndarray:
-    out = np.empty_like(x)
-    pos = x >= 0
-    if abs(lam) < 1e-12:
-        out[pos] = np.log1p(x[pos])
-    else:
-        out[pos] = (np.power(x[pos] + 1.0, lam) - 1.0) / lam
-    if abs(lam - 2.0) < 1e-12:
-        out[~pos] = -np.log1p(-x[~pos])
-    else:
-        out[~pos] = -(np.power(1.0 - x[~pos], 2.0 - lam) - 1.0) / (2.0 - lam)
-    return out
-
-
-def _grid_variances(base: DataFrame, grids: dict[str, list[float]]) -> dict[str, list[float]]:
-    """Population variance of y_l(x) for every metric and grid exponent, in one pass.
-
-    Each task reduces its rows to (count, mean, M2) per (metric, exponent); the partial moments
-    (one row per task and exponent) are merged with the parallel-variance formula.
-    """
-    metrics = list(grids)
-
-    def moments(batches):
-        acc = {}
-        for pdf in batches:
-            for m in metrics:
-                x = pdf[m].to_numpy(dtype=float)
-                x = x[~np.isnan(x)]
-                if x.size == 0:
-                    continue
-                for i, lam in enumerate(grids[m]):
-                    with np.errstate(over="ignore", invalid="ignore"):
-                        y = _yj_numpy(x, lam)
-                    cnt, mean = y.size, float(y.mean())
-                    m2 = float(((y - mean) ** 2).sum())
-                    prev = acc.get((m, i))
-                    if prev is None:
-                        acc[(m, i)] = (cnt, mean, m2)
-                    else:
-                        acc[(m, i)] = _merge_moments(prev, (cnt, mean, m2))
-        if acc:
-            yield pd.DataFrame([(m, i, c, mu, m2) for (m, i), (c, mu, m2) in acc.items()],
-                               columns=["metric", "i", "n", "mean", "m2"])
-
-    ship_package(base.sparkSession)
-    parts = base.mapInPandas(moments, "metric string, i int, n long, mean double, m2 double")
-    merged: dict[tuple[str, int], tuple[int, float, float]] = {}
-    for r in parts.collect():  # one row per task and grid point
-        key = (r["metric"], r["i"])
-        cur = (int(r["n"]), float(r["mean"]), float(r["m2"]))
-        merged[key] = cur if key not in merged else _merge_moments(merged[key], cur)
-    out = {}
-    for m in metrics:
-        out[m] = []
-        for i in range(len(grids[m])):
-            c, _, m2 = merged.get((m, i), (0, 0.0, math.nan))
-            out[m].append(m2 / c if c else None)
-    return out
-
-
-def _merge_moments(a: tuple[int, float, float], b: tuple[int, float, float]
-                   ) -> tuple[int, float, float]:
-    na, ma, qa = a
-    nb, mb, qb = b
-    n = na + nb
-    delta = mb - ma
-    return n, ma + delta * nb / n, qa + qb + delta * delta * na * nb / n
+def power(x: np.ndarray, lam: float) -> np.ndarray:
+    """``yeo_johnson`` of an array."""
+    away = np.abs(x)
+    with np.errstate(over="ignore"):
+        up = np.log1p(away) if abs(lam) < 1e-12 else (np.power(away + 1, lam) - 1) / lam
+        lam = 2 - lam
+        down = np.log1p(away) if abs(lam) < 1e-12 else (np.power(away + 1, lam) - 1) / lam
+    return np.where(x >= 0, up, -down)
+
+
+def power_moments(points: Points, grids: np.ndarray) -> tuple:
+    """Number, means and summed squared deviations of every feature under its grid of exponents."""
+    n, mean, squares = np.zeros((len(grids), 1)), np.zeros(grids.shape), np.zeros(grids.shape)
+    for f, grid in enumerate(grids):
+        x = points.x[:, f][~np.isnan(points.x[:, f])]
+        if len(x):
+            n[f] = len(x)
+            for i, lam in enumerate(grid):
+                y = power(x, lam)
+                with np.errstate(invalid="ignore", over="ignore"):
+                    mean[f, i] = y.mean()
+                    squares[f, i] = np.square(y - mean[f, i]).sum()
+    return n, mean, squares
+
+
+def merged_moments(a: tuple, b: tuple) -> tuple:
+    n = a[0] + b[0]
+    with np.errstate(invalid="ignore", over="ignore"):
+        gap = b[1] - a[1]
+        share = b[0] / np.maximum(n, 1)
+        return n, a[1] + gap * share, a[2] + b[2] + gap * gap * a[0] * share
+
+
+def signed_logs(points: Points) -> tuple:
+    return (np.nansum(np.sign(points.x) * np.log1p(np.abs(points.x)), axis=0),)
+
+
+def best_exponents() -> Fit:
+    """Maximum-likelihood Yeo-Johnson exponent of every feature; 1 where a feature is constant."""
+    (logs,) = yield Question(signed_logs, added)
+    best, width = np.zeros(len(logs)), np.full(len(logs), FIRST_WIDTH)
+    for _ in range(MOST_GRIDS):
+        if (width < LAST_WIDTH).all():
+            break
+        grids = best[:, None] + width[:, None] * np.linspace(-0.5, 0.5, GRID_POINTS)
+        n, _, squares = yield Question(power_moments, merged_moments, (grids,))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            likelihood = (-n / 2 * np.log(squares / n) + (grids - 1) * logs[:, None])
+        usable = np.isfinite(likelihood) & (squares > 0)
+        likelihood[~usable] = -np.inf
+        first = likelihood.argmax(axis=1)
+        found = usable.any(axis=1)
+        best = np.where(found, grids[np.arange(len(grids)), first], 1.0)
+        edge = (first == 0) | (first == GRID_POINTS - 1)
+        width = np.where(found, width * np.where(edge, 2.0, 2.0 / (GRID_POINTS - 1)), 0.0)
+    return best
 
 
 def fit_yeo_johnson(rfm: DataFrame, metrics: list[str] = METRICS) -> dict[str, float]:
-    """Maximum-likelihood exponent per metric, to within 1e-4 of the grid optimum."""
-    base = rfm.select(*[F.col(m).cast("double").alias(m) for m in metrics])
-    first = base.agg(F.count(F.lit(1)).alias("_n"),
-                     *[F.sum(F.signum(F.col(m)) * F.log1p(F.abs(F.col(m)))).alias(f"_sl_{m}")
-                       for m in metrics]).first()
-    n = int(first["_n"])
-    sign_log = {m: float(first[f"_sl_{m}"] or 0.0) for m in metrics}
-    low = {m: YJ_FIRST_LOW for m in metrics}
-    high = {m: YJ_FIRST_HIGH for m in metrics}
-    best = {m: 1.0 for m in metrics}
-    for _ in range(YJ_ROUNDS):
-        grids = {m: [low[m] + i * (high[m] - low[m]) / (YJ_POINTS - 1) for i in range(YJ_POINTS)]
-                 for m in metrics}
-        variances = _grid_variances(base, grids)
-        for m in metrics:
-            scores = [_log_likelihood(n, variances[m][i], lam, sign_log[m])
-                      for i, lam in enumerate(grids[m])]
-            i_best = max(range(len(scores)), key=lambda i: (scores[i], -abs(grids[m][i] - 1.0)))
-            best[m] = grids[m][i_best]
-            step = (high[m] - low[m]) / (YJ_POINTS - 1)
-            low[m], high[m] = best[m] - step, best[m] + step
-    return best
+    """Maximum-likelihood exponent per metric."""
+    with PointTable(rfm, metrics) as table:
+        (best,) = table.fit(best_exponents)
+        return dict(zip(metrics, best.tolist()))
 
 
 def yeo_johnson_features(rfm: DataFrame, lambdas: dict[str, float] | None = None) -> DataFrame:

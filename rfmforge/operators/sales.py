@@ -24,41 +24,45 @@ def _sales_measures() -> list:
     ]
 
 
-def monthly_summary(clean: DataFrame) -> DataFrame:
-    """Revenue, orders, buyers, units and average order value per 'yyyy-MM' month."""
-    agg = clean.groupBy(month_of(F.col("InvoiceDate")).alias("Month")).agg(*_sales_measures())
+def monthly_summary(clean: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Revenue, orders, buyers, units and average order value per 'yyyy-MM' month.
+
+    This and the other summaries can be computed within each group of the columns ``by``.
+    """
+    agg = clean.groupBy(*by, month_of(F.col("InvoiceDate")).alias("Month")).agg(*_sales_measures())
     return agg.withColumn("AverageOrderValue", safe_ratio(F.col("Revenue"), F.col("Orders")))
 
 
-def country_summary(clean: DataFrame) -> DataFrame:
+def country_summary(clean: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Same measures per exact Country text; null Country is one group."""
-    agg = clean.groupBy("Country").agg(*_sales_measures())
+    agg = clean.groupBy(*by, "Country").agg(*_sales_measures())
     return agg.withColumn("AverageOrderValue", safe_ratio(F.col("Revenue"), F.col("Orders")))
 
 
-def product_summary(clean: DataFrame) -> DataFrame:
+def product_summary(clean: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Revenue, orders, buyers, units per (StockCode, Description), text compared exactly."""
-    return clean.groupBy("StockCode", "Description").agg(*_sales_measures())
+    return clean.groupBy(*by, "StockCode", "Description").agg(*_sales_measures())
 
 
-def _cohort(clean: DataFrame) -> DataFrame:
-    """(CohortMonth, Period, Customers, CohortSize, RetentionRate) from clean lines.
+def cohort_retention(clean: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Monthly cohort retention: of a first-purchase-month cohort, buyers active each later month.
 
     Buyer-months are made distinct first (one row per buyer and month with purchases), the first
     month per buyer is an aggregate joined back on the buyer (both sides buyer-level, so a buyer
     with many lines is one row here), and the cohort size is a window over the few cohort rows.
     """
-    bm = clean.select("CustomerID",
+    bm = clean.select(*by, "CustomerID",
                       F.trunc(F.to_date("InvoiceDate"), "MM").alias("_m")).distinct()
-    first = bm.groupBy("CustomerID").agg(F.min("_m").alias("_c"))
-    joined = bm.join(first, "CustomerID")
+    first = bm.groupBy(*by, "CustomerID").agg(F.min("_m").alias("_c"))
+    joined = bm.join(first, [*by, "CustomerID"])
     period = ((F.year("_m") - F.year("_c")) * 12 + F.month("_m") - F.month("_c")).cast("int")
-    cells = (joined.groupBy(F.date_format("_c", "yyyy-MM").alias("CohortMonth"),
+    cells = (joined.groupBy(*by, F.date_format("_c", "yyyy-MM").alias("CohortMonth"),
                             period.alias("Period"))
              .agg(F.count(F.lit(1)).cast("long").alias("Customers")))
-    w = Window.partitionBy("CohortMonth")
+    w = Window.partitionBy(*by, "CohortMonth")
     size = F.max(F.when(F.col("Period") == 0, F.col("Customers"))).over(w)
-    return cells.select("CohortMonth", "Period", "Customers", size.cast("long").alias("CohortSize"),
+    return cells.select(*by, "CohortMonth", "Period", "Customers",
+                        size.cast("long").alias("CohortSize"),
                         (F.col("Customers") / size).alias("RetentionRate"))
 
 
@@ -66,11 +70,6 @@ class CohortSpanError(ValueError):
     """Cohorts span more periods than the matrix has columns."""
 
 
-def cohort_retention(clean: DataFrame) -> DataFrame:
-    """Monthly cohort retention: of a first-purchase-month cohort, buyers active each later month."""
-    return _cohort(clean)
-
-
 def cohort_matrix(retention: DataFrame, periods: int = 24) -> DataFrame:
     """One row per cohort, rate columns p0..p{periods-1}; a gap stays null.
 
@@ -104,20 +103,22 @@ def transaction_kpis(clean: DataFrame) -> DataFrame:
                       safe_ratio(F.col("revenue"), F.col("orders")).alias("aov"), "quantity")
 
 
-def reconcile(clean: DataFrame, monthly: DataFrame, country: DataFrame,
-              product: DataFrame) -> DataFrame:
+def reconcile(clean: DataFrame, monthly: DataFrame, country: DataFrame, product: DataFrame,
+              by: tuple[str, ...] = ()) -> DataFrame:
     """Each summary's revenue against the clean revenue, with the export tolerance."""
-    source = clean.agg(F.coalesce(F.sum("TotalAmount"), F.lit(0.0)).alias("source_revenue"))
+    source = clean.groupBy(*by).agg(
+        F.coalesce(F.sum("TotalAmount"), F.lit(0.0)).alias("source_revenue"))
     sums = None
     for name, frame in (("monthly", monthly), ("country", country), ("product", product)):
-        part = frame.agg(F.coalesce(F.sum("Revenue"), F.lit(0.0)).alias("summary_revenue")) \
-            .select(F.lit(name).alias("summary"), "summary_revenue")
+        part = frame.groupBy(*by).agg(
+            F.coalesce(F.sum("Revenue"), F.lit(0.0)).alias("summary_revenue")) \
+            .select(*by, F.lit(name).alias("summary"), "summary_revenue")
         sums = part if sums is None else sums.unionByName(part)
     diff = F.col("summary_revenue") - F.col("source_revenue")
     tol = F.greatest(F.lit(0.01), F.lit(1e-9) * F.abs(F.col("source_revenue")))
-    return (sums.join(F.broadcast(source), how="inner")
-            .select("summary", "summary_revenue", "source_revenue", diff.alias("difference"),
-                    (F.abs(diff) <= tol).alias("ok")))
+    both = sums.join(source, list(by)) if by else sums.join(F.broadcast(source), how="inner")
+    return both.select(*by, "summary", "summary_revenue", "source_revenue",
+                       diff.alias("difference"), (F.abs(diff) <= tol).alias("ok"))
 
 
 class ReconciliationError(RuntimeError):

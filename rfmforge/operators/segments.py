@@ -58,15 +58,20 @@ def _segment_dim(spark: SparkSession, names: list[str], extra: str = "") -> Data
     return spark.createDataFrame(rows, f"_order int, Segment string{extra}")
 
 
-def segment_summary(customers: DataFrame) -> DataFrame:
-    """Buyers, money, average money and shares of buyers and money per segment present."""
-    per = customers.groupBy("Segment").agg(
+def segment_summary(customers: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Buyers, money, average money and shares of buyers and money per segment present.
+
+    Shares are those within each group of the columns ``by``.
+    """
+    per = customers.groupBy(*by, "Segment").agg(
         F.count(F.lit(1)).cast("long").alias("CustomerCount"),
         F.coalesce(F.sum("Monetary"), F.lit(0.0)).alias("MonetaryTotal"),
     )
-    totals = per.agg(F.sum("CustomerCount").alias("_n"), F.sum("MonetaryTotal").alias("_m"))
-    return per.join(F.broadcast(totals), how="inner").select(
-        "Segment", "CustomerCount", "MonetaryTotal",
+    totals = per.groupBy(*by).agg(F.sum("CustomerCount").alias("_n"),
+                                  F.sum("MonetaryTotal").alias("_m"))
+    both = per.join(totals, list(by)) if by else per.join(F.broadcast(totals), how="inner")
+    return both.select(
+        *by, "Segment", "CustomerCount", "MonetaryTotal",
         (F.col("MonetaryTotal") / F.col("CustomerCount")).alias("AverageMonetary"),
         safe_ratio(F.col("CustomerCount"), F.col("_n")).alias("CustomerShare"),
         safe_ratio(F.col("MonetaryTotal"), F.col("_m")).alias("MonetaryShare"),

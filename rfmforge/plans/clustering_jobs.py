@@ -117,17 +117,8 @@ def _evaluation(ctx: AnalysisContext) -> DataFrame:
         if n < MIN_EVALUATION_BUYERS:
             raise ValueError(f"k evaluation needs at least {MIN_EVALUATION_BUYERS} buyers, "
                              f"got {n}")
-        fits = clustering.kmeans_fits(feats, EVALUATION_KS, SEED, KMEANS_STARTS)
-        labels = fits[EVALUATION_KS[0]].all_labels
-        points = checkpointed(feats.join(labels, "CustomerID"), "kmeans_evaluation_labels")
-        label_cols = [f"c{k}" for k in EVALUATION_KS]
-        sils, _, _ = cluster_quality.silhouettes(points, label_cols)
-        rows = []
-        for k, sil in zip(EVALUATION_KS, sils):
-            db, _ = cluster_quality.davies_bouldin(points, f"c{k}")
-            rows.append((k, fits[k].inertia, sil, db))
-        return ctx.spark.createDataFrame(
-            rows, "k int, inertia double, silhouette double, davies_bouldin double")
+        return clustering.evaluate_ks(
+            feats, clustering.kmeans_fits(feats, EVALUATION_KS, SEED, KMEANS_STARTS))
     return ctx.stage("kmeans_evaluation", build)
 
 
@@ -180,26 +171,6 @@ def gmm_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def algorithm_comparison(spark: SparkSession, folder: str) -> DataFrame:
     ctx = context(spark, folder)
-
-    def build():
-        rows = []
-        for t, name in (("log", "log"), ("yj", "yeo-johnson")):
-            feats = _log_features(ctx) if t == "log" else _yj_features(ctx)
-            n = feats.count()
-            km = _kmeans(ctx, t)
-            gm = _gmm(ctx, t)
-            points = (feats.join(km.labels.withColumnRenamed("Cluster", "km"), "CustomerID")
-                      .join(gm.labels.select("CustomerID", F.col("GMM_Cluster").alias("gm")),
-                            "CustomerID"))
-            points = checkpointed(points, f"comparison_{t}")
-            (sil_km, sil_gm), _, _ = cluster_quality.silhouettes(points, ["km", "gm"])
-            db_km, _ = cluster_quality.davies_bouldin(points, "km")
-            db_gm, _ = cluster_quality.davies_bouldin(points, "gm")
-            hop, _ = cluster_quality.hopkins(feats, SEED)
-            bic, aic = clustering.gmm_information(gm.log_likelihood, n, K)
-            rows.append(("kmeans", name, sil_km, db_km, hop, None, None))
-            rows.append(("gmm", name, sil_gm, db_gm, hop, bic, aic))
-        return spark.createDataFrame(
-            rows, "algorithm string, transform string, silhouette double, "
-                  "davies_bouldin double, hopkins double, bic double, aic double")
-    return ctx.stage("algorithm_comparison", build)
+    return ctx.stage("algorithm_comparison", lambda: clustering.compare_algorithms({
+        "log": (_log_features(ctx), _kmeans(ctx, "log"), _gmm(ctx, "log")),
+        "yeo-johnson": (_yj_features(ctx), _kmeans(ctx, "yj"), _gmm(ctx, "yj"))}, SEED))

@@ -318,19 +318,27 @@ def typed_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return uploads.quality_report(uploads.typed_upload_lines(context(spark, folder).uploads()))
+    return uploads.quality_report(uploads.upload_measures(context(spark, folder).uploads()))
 
 
 def upload_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Verdicts of all uploads, each accepted one analysed and published as a run of its own."""
-    ctx = context(spark, folder)
-    return ctx.stage("published_uploads", lambda: upload_runs.publish_uploads(
-        spark, ctx.uploads(), runs_root(spark))).drop("run_id")
+    return upload_runs.publish_uploads(spark, context(spark, folder).uploads(), runs_root(spark)) \
+        .select("UploadId", "verdict", "errors", "warnings", "processable_rows",
+                "processable_customers")
+
+
+def upload_run_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The run of every accepted upload: its id, whether it passed, and the rows of its tables."""
+    published = upload_runs.publish_uploads(spark, context(spark, folder).uploads(),
+                                            runs_root(spark))
+    return published.where(F.col("verdict") == "published").select(
+        "UploadId", "run_id", F.col("run_id").isNotNull().alias("contract_ok"),
+        *upload_runs.RUN_COUNTS)
 
 
 def upload_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return uploads.upload_customer_segments(
-        uploads.typed_upload_lines(context(spark, folder).uploads())).select(
+    return uploads.upload_customer_segments(context(spark, folder).uploads()).select(
         "UploadId", *rfm.SCORE_COLUMNS, "R_buckets", "Segment")
 
 

@@ -638,13 +638,15 @@ typed AS (
 TYPED_UPLOAD_LINES_SQL = _with(TYPED_UPLOAD_CTE, "SELECT * FROM typed")
 
 UPLOAD_MEASURES_CTE = TYPED_UPLOAD_CTE + r""",
+absent AS (
+  SELECT UploadId, CAST(count(InvoiceNo) = 0 AS INT) + CAST(count(StockCode) = 0 AS INT)
+         + CAST(count(Description) = 0 AS INT) + CAST(count(Quantity) = 0 AS INT)
+         + CAST(count(InvoiceDate) = 0 AS INT) + CAST(count(UnitPrice) = 0 AS INT)
+         + CAST(count(CustomerID) = 0 AS INT) + CAST(count(Country) = 0 AS INT) AS missing_column
+  FROM upload_cells GROUP BY UploadId
+),
 base AS (
   SELECT UploadId,
-         (CASE WHEN count(InvoiceNo) = 0 THEN 1 ELSE 0 END + CASE WHEN count(StockCode) = 0 THEN 1 ELSE 0 END
-          + CASE WHEN count(Description) = 0 THEN 1 ELSE 0 END + CASE WHEN count(Quantity) = 0 THEN 1 ELSE 0 END
-          + CASE WHEN count(InvoiceDate) = 0 THEN 1 ELSE 0 END + CASE WHEN count(UnitPrice) = 0 THEN 1 ELSE 0 END
-          + CASE WHEN count(CustomerID) = 0 THEN 1 ELSE 0 END + CASE WHEN count(Country) = 0 THEN 1 ELSE 0 END)
-           AS missing_column,
          count(*) FILTER (WHERE InvoiceDate IS NULL) AS bad_date,
          count(DISTINCT InvoiceDate) AS n_dates,
          count(*) FILTER (WHERE Quantity IS NULL) AS bad_quantity,
@@ -675,10 +677,10 @@ cleaned AS (
   GROUP BY UploadId
 ),
 m0 AS (
-  SELECT b.*, coalesce(r.duplicates, 0) AS duplicates, coalesce(c.clean_rows, 0) AS clean_rows,
+  SELECT b.*, a.missing_column, coalesce(r.duplicates, 0) AS duplicates, coalesce(c.clean_rows, 0) AS clean_rows,
          coalesce(c.clean_customers, 0) AS clean_customers,
          CASE WHEN b.bad_date = 0 AND b.n_dates = 1 THEN 1 ELSE 0 END AS single_date
-  FROM base b LEFT JOIN reps r USING (UploadId) LEFT JOIN cleaned c USING (UploadId)
+  FROM base b JOIN absent a USING (UploadId) LEFT JOIN reps r USING (UploadId) LEFT JOIN cleaned c USING (UploadId)
 ),
 measures AS (
   SELECT *,
@@ -706,7 +708,8 @@ report AS (
     UNION ALL SELECT UploadId, 'missing_StockCode', 'warning', missing_StockCode FROM measures
     UNION ALL SELECT UploadId, 'missing_Description', 'warning', missing_Description FROM measures
     UNION ALL SELECT UploadId, 'missing_Country', 'warning', missing_Country FROM measures)
-  WHERE count > 0
+  WHERE count > 0 AND (rule = 'missing_column'
+    OR UploadId IN (SELECT UploadId FROM absent WHERE missing_column = 0))
 )"""
 
 QUALITY_REPORT_SQL = _with(UPLOAD_MEASURES_CTE, "SELECT * FROM report")

@@ -10,19 +10,18 @@ visible partial run; an existing run folder is never overwritten (every write us
 from __future__ import annotations
 
 import datetime as dt
-import json
 import os
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rfmforge.files import exists, file_system, remove
-from rfmforge.operators import cleaning, cluster_quality, clustering, rfm, sales, segments
+from rfmforge.files import any_match, exists, file_system, remove
+from rfmforge.operators import cleaning, clustering, rfm, sales, segments
 from rfmforge.operators.features import log_features, yeo_johnson_features
-from rfmforge.session import checkpointed
+from rfmforge.session import checkpointed, drop_stages
 from rfmforge.sources.tables import SOURCE_COLUMNS
 
 K = 4
@@ -92,7 +91,8 @@ class RunFolder:
         return os.path.join(self.staging if staged else self.final, name)
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
+def move(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename a staged folder; an existing target is never replaced."""
     fs, s = file_system(spark, src)
     _, d = file_system(spark, dst)
     if fs.exists(d):
@@ -104,7 +104,7 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
 
 def publish(spark: SparkSession, folder: RunFolder) -> str:
     """Make a checked staging folder visible as its run; refuses an existing run."""
-    _rename(spark, folder.staging, folder.final)
+    move(spark, folder.staging, folder.final)
     return folder.final
 
 
@@ -112,34 +112,26 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def write_text_once(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = file_system(spark, path)
-    if fs.exists(p):
-        raise RunExistsError(path)
-    out = fs.create(p, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
             T.DecimalType)
 
 
-def check_table_contract(spark: SparkSession, name: str, path: str) -> list[tuple]:
-    """(table, check, ok, detail) rows for one run table read back from ``path``."""
+def schema_findings(name: str, schema: T.StructType) -> list[tuple]:
+    """(table, check, ok, detail) rows for the columns of one run table."""
     required, numeric = RUN_TABLE_CONTRACTS[name]
-    df = spark.read.parquet(path)
-    fields = {f.name: f.dataType for f in df.schema.fields}
+    fields = {f.name: f.dataType for f in schema.fields}
     missing = [c for c in required if c not in fields]
     not_numeric = [c for c in numeric if c in fields and not isinstance(fields[c], _NUMERIC)]
-    has_rows = len(df.select(*[c for c in required if c in fields][:1]).take(1)) > 0
-    return [
-        (name, "required_columns", not missing, ", ".join(missing)),
-        (name, "numeric_columns", not not_numeric, ", ".join(not_numeric)),
-        (name, "non_empty", has_rows, "" if has_rows else "no rows"),
-    ]
+    return [(name, "required_columns", not missing, ", ".join(missing)),
+            (name, "numeric_columns", not not_numeric, ", ".join(not_numeric))]
+
+
+def check_table_contract(spark: SparkSession, name: str, path: str) -> list[tuple]:
+    """(table, check, ok, detail) rows for one run table read back from ``path``."""
+    df = spark.read.parquet(path)
+    has_rows = not df.isEmpty()
+    return [*schema_findings(name, df.schema),
+            (name, "non_empty", has_rows, "" if has_rows else "no rows")]
 
 
 CONTRACT_SCHEMA = "table_name string, check string, ok boolean, detail string"
@@ -210,23 +202,30 @@ def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     return publish(spark, folder)
 
 
+def transaction_tables(clean: DataFrame, by: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+    """Clean lines and the four sales summaries; each summary is computed once."""
+    return {"transactions": clean,
+            "monthly_summary": checkpointed(sales.monthly_summary(clean, by), "monthly"),
+            "country_summary": checkpointed(sales.country_summary(clean, by), "country"),
+            "product_summary": checkpointed(sales.product_summary(clean, by), "product"),
+            "cohort_retention": sales.cohort_retention(clean, by)}
+
+
 def export_transaction_tables(clean: DataFrame, folder: RunFolder) -> DataFrame:
     """Write clean lines and the four sales summaries, refusing when revenue does not reconcile.
 
     Returns (table_name, rows) per written table.
     """
-    monthly = sales.monthly_summary(clean)
-    country = sales.country_summary(clean)
-    product = sales.product_summary(clean)
-    sales.assert_reconciled(sales.reconcile(clean, monthly, country, product))
-    tables = {"transactions": clean, "monthly_summary": monthly, "country_summary": country,
-              "product_summary": product, "cohort_retention": sales.cohort_retention(clean)}
+    tables = transaction_tables(clean)
+    summaries = [tables[n] for n in ("monthly_summary", "country_summary", "product_summary")]
+    sales.assert_reconciled(sales.reconcile(clean, *summaries))
     spark = clean.sparkSession
     counts = []
     for name, df in tables.items():
         path = folder.table(name)
         write_table(df, path)
         counts.append((name, spark.read.parquet(path).count()))
+    drop_stages(*summaries)
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
@@ -247,6 +246,7 @@ def batch_rfm_run(spark: SparkSession, raw: DataFrame, output_root: str,
     the analysis reads its eight source columns. Steps: cleaning with
     statistics, RFM, scores, segments, K-Means (k = 4, ten starts), evaluation over k = 2..15,
     algorithm comparison, sales summaries (written only after reconciliation), run record.
+    The fitted K-Means model is kept with its scaler, and every start with whether it converged.
     """
     folder = RunFolder(output_root, run_id or new_run_id())
     if exists(spark, folder.final) or exists(spark, folder.staging):
@@ -260,86 +260,84 @@ def batch_rfm_run(spark: SparkSession, raw: DataFrame, output_root: str,
         latest = cleaning.reference_micros(clean)
         ref = reference_us if reference_us is not None else (latest or 0) + 86_400_000_000
         table = checkpointed(rfm.rfm_table(clean, ref), "rfm")
-        scored = rfm.score_rfm(table, N_QUANTILES)
-        customers = rfm.segment_customers(scored)
+        customers = rfm.segment_customers(rfm.score_rfm(table, N_QUANTILES))
         feats = checkpointed(log_features(table), "log_features")
+        powers = checkpointed(yeo_johnson_features(table), "yj_features")
         ks = evaluation_ks or list(range(2, 16))
         # One search over every k (and k = 4) serves the run's clusters, the evaluation and
         # the comparison: equal seeds and features give the same k = 4 model.
         fits = clustering.kmeans_fits(feats, sorted(set(ks) | {K}), RANDOM_STATE, KMEANS_STARTS)
-        km = fits[K]
-        km.labels = checkpointed(km.labels, "kmeans_labels")
-        labels = clustering.kmeans_clusters(km.labels, table, K)
-        out = customers.join(labels, "CustomerID").withColumn("ClusterLabel",
-                                                               F.col("KMeans_Label"))
+        fitted = {"log": (feats, fits[K], clustering.gmm_fit(feats, K, RANDOM_STATE)),
+                  "yeo-johnson": (powers, clustering.kmeans_fits(powers, [K], RANDOM_STATE,
+                                                                 KMEANS_STARTS)[K],
+                                  clustering.gmm_fit(powers, K, RANDOM_STATE))}
+        labels = checkpointed(fits[K].labels, "kmeans_labels")
+        tiers = checkpointed(clustering.cluster_tiers(labels, table, K), "kmeans_tiers")
+        out = (customers.join(labels, "CustomerID")
+               .join(F.broadcast(tiers.select("Cluster", "KMeans_Label")), "Cluster")
+               .select(*customers.columns, "Cluster", "KMeans_Label",
+                       F.col("KMeans_Label").alias("ClusterLabel")))
+        comparison = clustering.compare_algorithms(fitted, RANDOM_STATE)
         write_table(out, folder.table("customers"))
         write_table(segments.segment_summary(customers), folder.table("segment_summary"))
-        points = feats.join(km.labels, "CustomerID")
-        (sil,), _, _ = cluster_quality.silhouettes(points, ["Cluster"])
-        db, _ = cluster_quality.davies_bouldin(points, "Cluster")
-        evaluation = _evaluation(spark, feats, ks, fits)
-        write_table(evaluation, folder.table("kmeans_evaluation"))
-        write_table(_comparison(spark, table, feats, km), folder.table("algorithm_comparison"))
+        write_table(clustering.kmeans_model_table(fits[K].model, table, tiers),
+                    folder.table("kmeans_model"))
+        write_table(clustering.mixture_starts({t: f[2] for t, f in fitted.items()}, spark),
+                    folder.table("gmm_starts"))
+        write_table(clustering.evaluate_ks(feats, {k: fits[k] for k in ks}),
+                    folder.table("kmeans_evaluation"))
+        write_table(comparison, folder.table("algorithm_comparison"))
         export_transaction_tables(clean, folder)
         require_contracts(run_contract_check(spark, folder.staging))
-        record = _record(spark, folder.run_id, raw, clean, sil, db)
-        write_text_once(spark, os.path.join(folder.staging, "run_record.json"),
-                        json.dumps(record.first().asDict(), default=str))
-        _rename(spark, folder.staging, folder.final)
+        record = run_records(raw, clean, comparison, F.lit(folder.run_id), F.lit(ref))
+        record.coalesce(1).write.json(folder.table("run_record"))
+        publish(spark, folder)
     except Exception:
         remove(spark, folder.staging)
         raise
-    customers_out = spark.read.parquet(folder.table("customers", staged=False))
-    return RunResult(folder.run_id, folder.final, customers_out, record)
-
-
-def _evaluation(spark: SparkSession, feats: DataFrame, ks: list[int],
-                fits: dict[int, clustering.KMeansResult]) -> DataFrame:
-    points = checkpointed(feats.join(fits[ks[0]].all_labels.select(
-        "CustomerID", *[f"c{k}" for k in ks]), "CustomerID"), "kmeans_evaluation_labels")
-    sils, _, _ = cluster_quality.silhouettes(points, [f"c{k}" for k in ks])
-    rows = [(k, fits[k].inertia, s, cluster_quality.davies_bouldin(points, f"c{k}")[0])
-            for k, s in zip(ks, sils)]
-    return spark.createDataFrame(rows, "k int, inertia double, silhouette double, "
-                                       "davies_bouldin double")
-
-
-def _comparison(spark: SparkSession, table: DataFrame, log_feats: DataFrame,
-                log_km: clustering.KMeansResult) -> DataFrame:
-    rows = []
-    yj = checkpointed(yeo_johnson_features(table).drop(
-        "lambda_recency", "lambda_frequency", "lambda_monetary"), "yj_features")
-    for name, feats in (("log", log_feats), ("yeo-johnson", yj)):
-        n = feats.count()
-        km = log_km if name == "log" else \
-            clustering.kmeans_fits(feats, [K], RANDOM_STATE, KMEANS_STARTS)[K]
-        gm = clustering.gmm_fit(feats, K, RANDOM_STATE, 5)
-        points = (feats.join(km.labels.withColumnRenamed("Cluster", "km"), "CustomerID")
-                  .join(gm.labels.select("CustomerID", F.col("GMM_Cluster").alias("gm")),
-                        "CustomerID"))
-        (s_km, s_gm), _, _ = cluster_quality.silhouettes(points, ["km", "gm"])
-        hop, _ = cluster_quality.hopkins(feats, RANDOM_STATE)
-        bic, aic = clustering.gmm_information(gm.log_likelihood, n, K)
-        rows.append(("kmeans", name, s_km, cluster_quality.davies_bouldin(points, "km")[0], hop,
-                     None, None))
-        rows.append(("gmm", name, s_gm, cluster_quality.davies_bouldin(points, "gm")[0], hop,
-                     bic, aic))
-    return spark.createDataFrame(rows, "algorithm string, transform string, silhouette double, "
-                                       "davies_bouldin double, hopkins double, bic double, "
-                                       "aic double")
+    return RunResult(folder.run_id, folder.final,
+                     spark.read.parquet(folder.table("customers", staged=False)),
+                     read_records(spark, folder.table("run_record", staged=False)))
 
 
 RECORD_SCHEMA = ("run_id string, input_rows bigint, clean_rows bigint, customers bigint, "
                  "orders bigint, first_date timestamp_ntz, last_date timestamp_ntz, "
                  "fingerprint string, k int, n_quantiles int, random_state int, "
                  "kmeans_silhouette double, kmeans_davies_bouldin double")
-
-
-def _record(spark: SparkSession, run_id: str, raw: DataFrame, clean: DataFrame,
-            silhouette: float, db: float) -> DataFrame:
-    profile = cleaning.input_profile(clean).first()
-    fp = cleaning.table_fingerprint(raw, "txn_lines").first()
-    row = (run_id, int(fp["row_count"]), int(profile["rows"]), int(profile["customers"]),
-           int(profile["invoices"]), profile["first_date"], profile["last_date"],
-           fp["fingerprint"], K, N_QUANTILES, RANDOM_STATE, float(silhouette), float(db))
-    return spark.createDataFrame([row], RECORD_SCHEMA)
+RECORD_COLUMNS = [c.split()[0] for c in RECORD_SCHEMA.split(", ")]
+
+
+def run_records(raw: DataFrame, clean: DataFrame, comparison: DataFrame, run_id: Column,
+                reference_us: Column, by: tuple[str, ...] = ()) -> DataFrame:
+    """One record for each group of ``by``: input, reference time, parameters, headline quality."""
+    own = comparison.where((F.col("algorithm") == "kmeans") & (F.col("transform") == "log"))
+    own = own.select(*by, F.col("silhouette").alias("kmeans_silhouette"),
+                     F.col("davies_bouldin").alias("kmeans_davies_bouldin"))
+    record = cleaning.input_profile(clean, by)
+    for part in (cleaning.table_fingerprint(raw, "raw", by), own):
+        record = record.join(part, list(by)) if by else record.join(F.broadcast(part), how="inner")
+    return record.select(
+        *by, run_id.alias("run_id"), F.col("row_count").alias("input_rows"),
+        F.col("rows").alias("clean_rows"), "customers", F.col("invoices").alias("orders"),
+        "first_date", "last_date", "fingerprint", F.lit(K).alias("k"),
+        F.lit(N_QUANTILES).alias("n_quantiles"), F.lit(RANDOM_STATE).alias("random_state"),
+        "kmeans_silhouette", "kmeans_davies_bouldin",
+        F.timestamp_micros(reference_us).cast("timestamp_ntz").alias("reference_time"))
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Run records under ``path``, which may name many runs by a pattern."""
+    return spark.read.schema(RECORD_SCHEMA + ", reference_time timestamp_ntz").json(path)
+
+
+def find_run(spark: SparkSession, root: str, fingerprint: str, table: str) -> str | None:
+    """Folder of the latest published run that analysed the same input and holds ``table``."""
+    if not any_match(spark, os.path.join(root, "run_id=*", "run_record")):
+        return None
+    same = read_records(spark, os.path.join(root, "run_id=*", "run_record")).where(
+        F.col("fingerprint") == fingerprint)
+    for row in same.select("run_id").orderBy(F.desc("run_id")).toLocalIterator():
+        folder = RunFolder(root, row["run_id"])
+        if exists(spark, folder.table(table, staged=False)):
+            return folder.final
+    return None

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rfmforge.operators import cluster_quality, clustering, features, multi_kmeans
+from rfmforge.operators import cluster_quality, clustering, features, kmeans, mixtures, passes
 
 FEATURE_SCHEMA = "CustomerID string, f_recency double, f_frequency double, f_monetary double"
 
@@ -70,8 +71,8 @@ def test_silhouette_and_db_match_brute_force(spark):
     assert used == 50 and abs(est - sil) < 0.2
 
 
-def test_silhouette_over_several_blocks(spark, monkeypatch):
-    monkeypatch.setattr(cluster_quality, "BLOCK_POINTS", 30)
+def test_silhouette_over_several_chunks(spark, monkeypatch):
+    monkeypatch.setattr(cluster_quality, "CHUNK_POINTS", 30)
     rng = np.random.default_rng(8)
     pts, labels = rng.normal(size=(100, 3)), [str(i % 4) for i in range(100)]
     labels[0] = "alone"
@@ -88,8 +89,9 @@ def test_kmeans_start_does_not_depend_on_the_search(spark):
     rng = np.random.default_rng(9)
     df = spark.createDataFrame([(str(i), *map(float, p)) for i, p in
                                 enumerate(rng.normal(size=(200, 3)))], ["CustomerID", *features.FEATURES])
-    alone = multi_kmeans.fit_many(df, [4], 42, 2)
-    search = [m for m in multi_kmeans.fit_many(df, [2, 4, 5], 42, 2) if m.k == 4]
+    with passes.PointTable(df, features.FEATURES) as table:
+        alone = table.fit(*kmeans.starts([4], 42, 2))
+        search = [m for m in table.fit(*kmeans.starts([2, 4, 5], 42, 2)) if m.k == 4]
     for a, b in zip(alone, search):
         assert a.seed == b.seed and np.allclose(a.centers, b.centers)
 
@@ -145,14 +147,14 @@ def test_gmm_probabilities(spark):
     rows = res.labels.collect()
     assert all(0.25 <= r["probability"] <= 1.0 + 1e-12 for r in rows)
     assert {r["GMM_Cluster"] for r in rows} <= {0, 1, 2, 3}
-    bic, aic = clustering.gmm_information(res.log_likelihood, len(rows), 4)
+    bic, aic = res.model.information(len(rows))
     p = 4 * 3 + 4 * 6 + 3
     assert aic == pytest.approx(2 * p - 2 * res.log_likelihood)
     assert bic == pytest.approx(p * math.log(len(rows)) - 2 * res.log_likelihood)
 
 
 def test_batched_em_log_likelihood_and_partitioning(spark, monkeypatch):
-    monkeypatch.setattr(multi_kmeans, "ROWS_PER_PARTITION", 20)
+    monkeypatch.setattr(passes, "IN_TASK_POINTS", 0)
     pts = blobs(40, [0, 5, 10, 15], 0.7, 5)
     df = as_frame(spark, pts)
     one = clustering.gmm_fit(df.repartition(1), 4, 42, 5)
@@ -204,11 +206,10 @@ def test_yeo_johnson_exponent_is_a_maximum(spark):
     assert abs(stats[0]) < 1e-9 and stats[1] == pytest.approx(1.0)
 
 
-@pytest.mark.parametrize("direct_rows", [50_000, 1])
-def test_batched_kmeans_ignores_partitioning_and_matches_spark_ml(spark, monkeypatch,
-                                                                  direct_rows):
-    monkeypatch.setattr(multi_kmeans, "ROWS_PER_PARTITION", 10)
-    monkeypatch.setattr(multi_kmeans, "DIRECT_ROWS", direct_rows)
+@pytest.mark.parametrize("in_task, merged", [(1000, 64), (0, 64), (0, 2)])
+def test_kmeans_ignores_partitioning_and_matches_spark_ml(spark, monkeypatch, in_task, merged):
+    monkeypatch.setattr(passes, "IN_TASK_POINTS", in_task)
+    monkeypatch.setattr(passes, "MERGED_ANSWERS", merged)
     pts = blobs(25, [0, 4, 8], 0.6, 11)
     df = as_frame(spark, pts)
     one = clustering.kmeans_fits(df.repartition(1), [3], seed=42, n_init=4)[3]

@@ -8,8 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from rfmforge.operators import cleaning, queue, sales
-from rfmforge.plans import queries, runs, upload_runs
+from rfmforge.operators import cleaning, queue, sales, uploads
+from rfmforge.plans import runs, upload_runs
+from rfmforge.sources.tables import SOURCE_COLUMNS
 from rfmforge.streaming import incremental
 
 T0 = dt.datetime(2024, 1, 1, 10, 0)
@@ -136,26 +137,40 @@ def upload_cells(spark):
                                        "CustomerID string, Country string")
 
 
-def test_upload_query_publishes_accepted_uploads(spark, tmp_path, monkeypatch):
+def test_uploads_are_published_each_as_its_own_run(spark, tmp_path, monkeypatch):
     cells = upload_cells(spark)
     # Nearly all buyers of upload 3 bought last on one day, so they cannot be scored.
     same_day = cells.where("UploadId = 1").withColumns({
         "UploadId": F.lit(3).cast("long"),
         "InvoiceDate": F.when(F.col("RowNo") == 1, "2024-01-01").otherwise("2024-02-01")})
-    cells.union(same_day).write.parquet(str(tmp_path / "upload_cells.parquet"))
-    whole = runs.batch_rfm_run
-    monkeypatch.setattr(runs, "batch_rfm_run", lambda *args, **options: whole(
-        *args, **{**options, "evaluation_ks": [2, 3]}))
+    dearer = cells.where("UploadId = 1").withColumns({
+        "UploadId": F.lit(4).cast("long"), "Quantity": F.concat("RowNo", F.lit("0"))})
+    cells = cells.union(same_day).union(dearer)
     root = str(tmp_path / "runs")
-    monkeypatch.setattr(queries, "runs_root", lambda spark: root)
-
-    verdicts = {r["UploadId"]: r for r in queries.upload_publish(spark, str(tmp_path)).collect()}
-    assert {i: r["verdict"] for i, r in verdicts.items()} == {
-        1: "published", 2: "rejected", 3: "published"}
-    (run,) = [d for d in os.listdir(root) if d.startswith("run_id=")]
-    for table, column in (("customers", "processable_customers"),
-                          ("transactions", "processable_rows")):
-        assert spark.read.parquet(os.path.join(root, run, table)).count() == verdicts[1][column]
+    rows = {r["UploadId"]: r for r in
+            upload_runs.publish_uploads(spark, cells, root, evaluation_ks=[2, 3]).collect()}
+    assert {i: r["verdict"] for i, r in rows.items()} == {
+        1: "published", 2: "rejected", 3: "published", 4: "published"}
+    assert rows[2]["run_id"] is None and rows[3]["run_id"] is None and rows[3]["customers"] == 0
+    visible = {d for d in os.listdir(root) if d.startswith("run_id=")}
+    assert visible == {f"run_id={rows[i]['run_id']}" for i in (1, 4)}
+
+    # Each upload has the tables that it would have alone.
+    for upload in (1, 4):
+        run_dir = os.path.join(root, f"run_id={rows[upload]['run_id']}")
+        assert all(r["ok"] for r in runs.run_contract_check(spark, run_dir).collect())
+        lines = uploads.typed_upload_lines(cells.where(F.col("UploadId") == upload))
+        alone = runs.batch_rfm_run(spark, lines.select(*SOURCE_COLUMNS), str(tmp_path / "alone"),
+                                   evaluation_ks=[2, 3])
+        for name in runs.RUN_TABLE_CONTRACTS:
+            together = spark.read.parquet(os.path.join(run_dir, name))
+            expected = spark.read.parquet(os.path.join(alone.run_dir, name))
+            assert together.count() == expected.count() == rows[upload][name]
+            assert_frames_agree(together, expected)
+        record = runs.read_records(spark, os.path.join(run_dir, "run_record")).first()
+        assert record["reference_time"] == alone.record.first()["reference_time"]
+        assert record["fingerprint"] == alone.record.first()["fingerprint"]
+
     reports = spark.read.parquet(os.path.join(root, "quality_reports"))
     assert reports.where("UploadId = 2 AND severity = 'error'").count() > 0
     rejected = spark.read.json(os.path.join(root, "rejected"))
@@ -163,17 +178,20 @@ def test_upload_query_publishes_accepted_uploads(spark, tmp_path, monkeypatch):
     failed = spark.read.json(os.path.join(root, "failed")).collect()
     assert [r["UploadId"] for r in failed] == [3]
 
+    # Uploads beyond the size of a task run as tables of their own, with the same result.
+    monkeypatch.setattr(upload_runs, "GROUP_BUYERS", 5)
+    apart = {r["UploadId"]: r for r in
+             upload_runs.publish_uploads(spark, cells, root, evaluation_ks=[2, 3]).collect()}
+    for i, row in rows.items():
+        assert row.asDict() | {"run_id": None} == apart[i].asDict() | {"run_id": None}
+        assert (apart[i]["run_id"] is None) == (row["run_id"] is None)
 
-def test_upload_publishing(spark, tmp_path):
-    cells = upload_cells(spark)
-    root = str(tmp_path / "runs")
-    out = {r["UploadId"]: r for r in
-           upload_runs.publish_uploads(spark, cells, root, evaluation_ks=[2, 3]).collect()}
-    assert out[1]["verdict"] == "published" and out[1]["run_id"] is not None
-    assert out[2]["verdict"] == "rejected" and out[2]["run_id"] is None
-    run_dir = os.path.join(root, f"run_id={out[1]['run_id']}")
-    assert all(r["ok"] for r in runs.run_contract_check(spark, run_dir).collect())
-    assert spark.read.parquet(os.path.join(run_dir, "customers")).count() == 20
-    assert os.listdir(os.path.join(root, "rejected"))
-    assert not [d for d in os.listdir(root) if d.startswith("run_id=") and
-                out[1]["run_id"] not in d]
+
+def assert_frames_agree(a, b):
+    """Equal rows in any order; doubles to nine digits."""
+    def rows(df):
+        return sorted((tuple(float(f"{v:.9g}") if isinstance(v, float) else v for v in r)
+                       for r in df.select(*sorted(df.columns)).collect()), key=repr)
+
+    assert sorted(a.columns) == sorted(b.columns)
+    assert rows(a) == rows(b)

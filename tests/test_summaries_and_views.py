@@ -279,12 +279,27 @@ def test_upload_quality_rules(spark):
                                          "StockCode string, Description string, Quantity string, "
                                          "InvoiceDate string, UnitPrice string, "
                                          "CustomerID string, Country string")
-    typed = uploads.typed_upload_lines(cells)
-    report = {r["rule"]: r["count"] for r in uploads.quality_report(typed).collect()}
+    measures = uploads.upload_measures(cells)
+    report = {r["rule"]: r["count"] for r in uploads.quality_report(measures).collect()}
     assert report == {"missing_customer": 1, "duplicates": 1, "non_positive": 1, "cancelled": 1}
-    verdict = uploads.upload_verdicts(typed).first()
+    verdict = uploads.upload_verdicts(measures).first()
     assert verdict["processable_rows"] == 17 and verdict["processable_customers"] == 17
 
+    # An absent column is the only finding; a column of unreadable text is bad, not missing.
+    absent = cells.withColumns({"UploadId": F.lit(2).cast("long"),
+                                "Country": F.lit(None).cast("string")})
+    unreadable = cells.withColumns({"UploadId": F.lit(3).cast("long"), "Quantity": F.lit("many"),
+                                    "Description": F.lit(" ")})
+    measures = uploads.upload_measures(absent.union(unreadable))
+    report = {(r["UploadId"], r["rule"]): r["count"]
+              for r in uploads.quality_report(measures).collect()}
+    assert report.pop((2, "missing_column")) == 1
+    assert report == {(3, "bad_quantity"): 21, (3, "missing_Description"): 21,
+                      (3, "missing_customer"): 1, (3, "duplicates"): 1, (3, "cancelled"): 1}
+    verdicts = {r["UploadId"]: r for r in uploads.upload_verdicts(measures).collect()}
+    assert (verdicts[2]["errors"], verdicts[2]["warnings"]) == (1, 0)
+    assert (verdicts[3]["errors"], verdicts[3]["processable_rows"]) == (1, 0)
+
 
 def test_upload_parsing(spark):
     cells = spark.createDataFrame([
