@@ -227,3 +227,68 @@ def test_standardized_constant_feature_is_zero(spark):
                                 "CustomerID string, Recency int, Frequency int, Monetary double")
     got = {r["CustomerID"]: r["f_recency"] for r in features.log_features(rfm).collect()}
     assert got == {"a": 0.0, "b": 0.0}
+
+
+def test_emptied_cluster_moves_to_the_farthest_point(monkeypatch):
+    pts = blobs(20, [0, 4, 8], 0.3, 12)
+    far_off = np.array([[0.0] * 3, [0.1] * 3, [1000.0] * 3])    # no point is nearest to the last
+
+    def start(k, seed):
+        return far_off
+        yield
+
+    monkeypatch.setattr(kmeans, "start_centers", start)
+    points = passes.Points(pts, np.arange(60, dtype=np.uint64))
+    (model,) = passes.fit_in_memory([kmeans.kmeans(3, 1)], points)
+    assert model.converged and np.bincount(model.labels(pts)).tolist() == [20, 20, 20]
+
+
+def test_stored_kmeans_model_labels_buyers_as_the_fit_did(spark, tmp_path):
+    rng = np.random.default_rng(13)
+    rfm = spark.createDataFrame(
+        [(f"c{i}", int(r), int(f), float(m)) for i, (r, f, m) in enumerate(zip(
+            rng.integers(0, 700, 200), rng.geometric(0.3, 200), rng.lognormal(5, 2, 200)))],
+        "CustomerID string, Recency int, Frequency int, Monetary double")
+    fit = clustering.kmeans_fits(features.log_features(rfm), [4], 42, 2)[4]
+    tiers = clustering.cluster_tiers(fit.labels, rfm, 4)
+    clustering.kmeans_model_table(fit.model, rfm, tiers).write.parquet(str(tmp_path / "model"))
+    model = spark.read.parquet(str(tmp_path / "model"))
+    again = clustering.label_buyers(rfm, model).collect()
+    expected = clustering.kmeans_clusters(fit.labels, rfm, 4).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, expected))
+    newcomer = spark.createDataFrame([("new", 1, 900, 1e7)], rfm.schema)
+    assert clustering.label_buyers(newcomer, model).first()["KMeans_Label"] == "Super VIPs"
+
+
+def test_mixture_starts_say_whether_they_converged():
+    points = passes.Points(blobs(60, [0, 3, 6, 9], 0.9, 14), np.arange(240, dtype=np.uint64))
+    whole, cut = passes.fit_in_memory(
+        [mixtures.mixture(4, 42), mixtures.mixture(4, 42, max_passes=3)], points)
+    assert whole.converged and not cut.converged and cut.passes <= 4
+    assert whole.log_likelihood > cut.log_likelihood
+
+
+def test_exponent_search_widens_beyond_its_first_grid():
+    z = np.random.default_rng(15).normal(10, 1, 2000)
+    x = np.stack([z ** (1 / 25) - 1, np.zeros(2000), z], axis=1)
+    h = np.arange(2000, dtype=np.uint64)
+    (found,) = passes.fit_in_memory([features.best_exponents()], passes.Points(x, h))
+    assert found[0] > 12 and found[1] == 1.0
+    for lam in (found[0] - 0.01, found[0] + 0.01):
+        assert _yj_ll(x[:, 0], found[0]) >= _yj_ll(x[:, 0], lam)
+
+
+def test_merged_answers_equal_those_over_all_points():
+    pts, h = blobs(30, [0, 4], 1.0, 16), np.arange(60, dtype=np.uint64)
+    codes = np.stack([np.arange(60) % 2, np.arange(60) % 3], axis=1)
+    parts = [passes.Points(pts[s], h[s], codes[s]) for s in (slice(0, 7), slice(7, 60))]
+    clusters = cluster_quality.Clusters([2, 3])
+    for fit in (partial(kmeans.kmeans, 3, 5), features.best_exponents,
+                partial(mixtures.mixture, 2, 5), partial(cluster_quality.hopkins_statistic, 5),
+                partial(cluster_quality.davies_bouldin_indexes, clusters)):
+        (whole,) = passes.fit_in_memory([fit()], passes.Points(pts, h, codes))
+        (merged,) = passes.run_together([fit()], lambda asked: passes.merge_answers(
+            asked, ({i: q(p) for i, q in asked.items()} for p in parts)))
+        assert np.allclose(*(np.hstack([np.ravel(v) for v in (
+            vars(m).values() if hasattr(m, "seed") else np.atleast_1d(m))])
+            for m in (whole, merged)), rtol=1e-6)
