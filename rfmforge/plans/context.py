@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rfmforge.files import file_system
 from rfmforge.operators import cleaning, rfm, segments
 from rfmforge.session import checkpointed, ensure_checkpoint_dir
 from rfmforge.sources import tables
 
-_CONTEXTS: dict[tuple[str, str], "AnalysisContext"] = {}
+_CONTEXTS: dict[tuple[str, str], tuple[list, "AnalysisContext"]] = {}
 
 
 class AnalysisContext:
@@ -87,12 +88,24 @@ class AnalysisContext:
         return self.stage("customers", lambda: rfm.segment_customers(self.scored()))
 
 
+def _input_state(spark: SparkSession, folder: str) -> list[tuple]:
+    """Time of the last change, files and bytes of every table in the folder."""
+    fs, path = file_system(spark, folder)
+    state = []
+    for status in fs.listStatus(path):
+        content = fs.getContentSummary(status.getPath())
+        state.append((status.getPath().getName(), status.getModificationTime(),
+                      content.getFileCount(), content.getLength()))
+    return sorted(state)
+
+
 def context(spark: SparkSession, folder: str) -> AnalysisContext:
-    """The session's context for ``folder`` (created on first use)."""
+    """The session's context for ``folder``; a new one once its tables have changed."""
     key = (spark.sparkContext.applicationId, folder)
-    if key not in _CONTEXTS:
-        _CONTEXTS[key] = AnalysisContext(spark, folder)
-    return _CONTEXTS[key]
+    state = _input_state(spark, folder)
+    if key not in _CONTEXTS or _CONTEXTS[key][0] != state:
+        _CONTEXTS[key] = state, AnalysisContext(spark, folder)
+    return _CONTEXTS[key][1]
 
 
 def forget_contexts() -> None:

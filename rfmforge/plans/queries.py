@@ -8,6 +8,7 @@ and folder (see ``context``), so the clean lines and the scored buyers are built
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ from rfmforge.operators.ranking import exact_quantiles
 from rfmforge.plans import runs, upload_runs
 from rfmforge.plans.context import context
 from rfmforge.session import checkpointed, ensure_checkpoint_dir
+from rfmforge.stored_tables import StoredTables
+from rfmforge.streaming.incremental import merge_statuses
 
 # Parameters of the standard dashboard views.
 FILTER_START = dt.date(2024, 1, 1)
@@ -402,34 +405,36 @@ def target_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommendation_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The flat recommendation table, also written as CSV under a fresh run id."""
+    """The flat recommendation table of a run, also written as CSV among that run's exports."""
     ctx = context(spark, folder)
-    generated_at = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    now = dt.datetime.now(dt.timezone.utc)
     flat = recommend.recommendation_export(_recommendations(spark, folder), ctx.strategies(),
-                                           RUN_ID, generated_at)
-    runs.publish_tables(spark, runs_root(spark), {"recommendations.csv": flat}, runs.export_csv)
+                                           RUN_ID, now.strftime("%Y-%m-%dT%H:%M:%SZ"))
+    runs.export_csv(flat, os.path.join(runs.RunFolder(runs_root(spark), RUN_ID).final, "exports",
+                                       f"recommendations-{now:%Y%m%dT%H%M%S%f}.csv"))
     return flat
 
 
-def _published_buyers(spark: SparkSession, folder: str) -> str:
-    """Run folder with the buyer table and its segment summary."""
+def _published_buyers(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """``table`` of the latest run published from the same input, or of a new one."""
     ctx = context(spark, folder)
-    return ctx.stage("published_buyers", lambda: runs.publish_tables(spark, runs_root(spark), {
-        "customers": ctx.customers(),
-        "segment_summary": segments.segment_summary(ctx.customers())}))
+    fingerprint = cleaning.table_fingerprint(ctx.raw(), "txn_lines").first()["fingerprint"]
+    run = runs.find_run(spark, runs_root(spark), fingerprint, table) or runs.publish_buyers(
+        spark, runs_root(spark), ctx.raw(), {
+            "customers": ctx.customers(),
+            "segment_summary": segments.segment_summary(ctx.customers())})
+    return spark.read.parquet(os.path.join(run, table))
 
 
 def summary_consistency(spark: SparkSession, folder: str) -> DataFrame:
-    """Recomputed metrics against the segment summary of a published run."""
-    exported = spark.read.parquet(os.path.join(_published_buyers(spark, folder),
-                                               "segment_summary"))
-    return recommend.summary_consistency(_recommendations(spark, folder), exported)
+    """Recomputed metrics against the segment summary that an earlier run exported."""
+    return recommend.summary_consistency(_recommendations(spark, folder),
+                                         _published_buyers(spark, folder, "segment_summary"))
 
 
 def customer_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Checks of the buyer table of a published run."""
-    return recommend.customer_validation(
-        spark.read.parquet(os.path.join(_published_buyers(spark, folder), "customers")))
+    """Checks of the buyer table that an earlier run exported."""
+    return recommend.customer_validation(_published_buyers(spark, folder, "customers"))
 
 
 # Contact queue -------------------------------------------------------------------------------
@@ -437,17 +442,25 @@ def customer_features(spark: SparkSession, folder: str) -> DataFrame:
     return queue.customer_features(context(spark, folder).clean())
 
 
+def _statuses(spark: SparkSession, folder: str) -> StoredTables:
+    """The folder's stored statuses, with all of its writes merged into them."""
+    name = hashlib.sha256(folder.encode()).hexdigest()[:16]
+    store = StoredTables(spark, os.path.join(ensure_checkpoint_dir(spark), "statuses", name))
+    merge_statuses(store, context(spark, folder).status_events(), 0)
+    return store
+
+
 def latest_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Current status table, written beside the quarantine of rejected writes."""
-    status_quarantine(spark, folder)
-    return checkpointed(queue.latest_status(context(spark, folder).status_events()),
-                        "current_status")
+    """Current status of every contacted buyer, merged into the stored table."""
+    events = context(spark, folder).status_events()
+    return _statuses(spark, folder).read("statuses", queue.latest_status(events))
 
 
 def status_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected status writes, stored in run order so that one run's rows are read alone."""
-    rejected = queue.status_quarantine(context(spark, folder).status_events())
-    return checkpointed(rejected.sortWithinPartitions("RunId"), "status_quarantine")
+    """Rejected status writes with the rule that each broke, from the stored quarantine."""
+    events = context(spark, folder).status_events()
+    return _statuses(spark, folder).read("quarantine", queue.status_quarantine(events)) \
+        .drop("batch_id")
 
 
 def _queue(spark: SparkSession, folder: str) -> DataFrame:

@@ -341,3 +341,15 @@ def find_run(spark: SparkSession, root: str, fingerprint: str, table: str) -> st
         if exists(spark, folder.table(table, staged=False)):
             return folder.final
     return None
+
+
+def publish_buyers(spark: SparkSession, root: str, raw: DataFrame, tables: dict[str, DataFrame]
+                   ) -> str:
+    """Publish some tables of an analysis of ``raw``, with a record that names this input."""
+    folder = RunFolder(root, new_run_id())
+    for name, df in tables.items():
+        write_table(df, folder.table(name))
+    (cleaning.table_fingerprint(raw, "raw")
+     .select(F.lit(folder.run_id).alias("run_id"), F.col("row_count").alias("input_rows"),
+             "fingerprint").coalesce(1).write.json(folder.table("run_record")))
+    return publish(spark, folder)

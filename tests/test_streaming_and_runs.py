@@ -8,9 +8,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from rfmforge import stored_tables
 from rfmforge.operators import cleaning, queue, sales, uploads
 from rfmforge.plans import runs, upload_runs
 from rfmforge.sources.tables import SOURCE_COLUMNS
+from rfmforge.stored_tables import Change, StoredTables
 from rfmforge.streaming import incremental
 
 T0 = dt.datetime(2024, 1, 1, 10, 0)
@@ -45,54 +47,87 @@ def as_set(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
+def stored(spark, root, job, table):
+    return StoredTables(spark, os.path.join(root, job)).read(table, spark.range(0))
+
+
 def test_stream_restart_and_late_repeats(spark, tmp_path):
-    landing = str(tmp_path / "landing")
-    tables = incremental.StreamTables(str(tmp_path / "tables"))
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "tables")
     first = batch_rows(0, 30)
     land(spark, landing, "a", first)
-    incremental.run_monthly_revenue(spark, landing + "/*", tables)
+    incremental.run_monthly_revenue(spark, landing + "/*", root, 20)
     # Stop, new files arrive (with a late copy of an old line), restart on the same checkpoint.
     second = batch_rows(30, 30, late_copy_of=first[3])
     land(spark, landing, "b", second)
-    monthly = incremental.run_monthly_revenue(spark, landing + "/*", tables)
+    monthly = incremental.run_monthly_revenue(spark, landing + "/*", root, 20)
     want = sales.monthly_summary(expected(spark, first + second))
     cols = sales.MONTHLY_COLUMNS
     assert as_set(monthly, cols) == as_set(want, cols)
-    clean = spark.read.parquet(tables.clean).drop("Month")
+    clean = stored(spark, root, "monthly_revenue", "clean_lines")
     assert clean.count() == expected(spark, first + second).count()
-    assert spark.read.parquet(tables.quarantine).count() == 2
-
-
-def test_replayed_batch_adds_nothing(spark, tmp_path):
-    tables = incremental.StreamTables(str(tmp_path / "tables"))
-    rows = batch_rows(0, 20)
-    batch = spark.createDataFrame(rows, TXN)
-    for _ in range(2):  # the same micro-batch delivered twice
-        fresh = incremental.clean_batch(spark, batch)
-        new = incremental._new_clean_rows(spark, fresh, tables)
-        incremental.refresh_buyer_state(spark, new, tables, batch_id=0)
-        incremental.merge_clean_lines(spark, batch, tables, fresh=fresh, new=new)
-    state = spark.read.parquet(tables.buyer_state)
-    clean = expected(spark, rows)
-    want = clean.groupBy("CustomerID").agg(F.countDistinct("InvoiceNo").alias("f"),
-                                           F.round(F.sum("TotalAmount"), 2).alias("m"))
-    got = state.select("CustomerID", F.col("invoices").alias("f"),
-                       F.round(F.col("money"), 2).cast("double").alias("m"))
-    assert as_set(got, ["CustomerID", "f", "m"]) == as_set(want, ["CustomerID", "f", "m"])
-    assert spark.read.parquet(tables.clean).count() == clean.count()
+    assert stored(spark, root, "monthly_revenue", "quarantine").count() == 2
+
+
+def test_stopped_and_replayed_batches_count_once(spark, tmp_path, monkeypatch):
+    store = StoredTables(spark, str(tmp_path / "tables"))
+    rows = batch_rows(0, 40)
+    halves = [spark.createDataFrame(r, TXN) for r in (rows[:20], rows[20:])]
+    incremental.merge_lines(store, halves[0], 0, incremental.buyer_changes)
+    # The second batch stops after its data were written: readers still see the first one whole.
+    switch = StoredTables._switch
+    monkeypatch.setattr(StoredTables, "_switch", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        incremental.merge_lines(store, halves[1], 1, incremental.buyer_changes)
+    monkeypatch.setattr(StoredTables, "_switch", switch)
+
+    def check(lines):
+        clean = expected(spark, lines)
+        want = clean.groupBy("CustomerID").agg(F.countDistinct("InvoiceNo").alias("f"),
+                                               F.round(F.sum("TotalAmount"), 2).alias("m"))
+        got = store.read("buyers", want).select(
+            "CustomerID", F.col("invoices").alias("f"),
+            F.round(F.col("money"), 2).cast("double").alias("m"))
+        assert as_set(got, ["CustomerID", "f", "m"]) == as_set(want, ["CustomerID", "f", "m"])
+        assert store.read("clean_lines", want).count() == clean.count()
+
+    check(rows[:20])
+    store = StoredTables(spark, store.root)
+    for _ in range(2):  # restarted, and then the same micro-batch delivered twice
+        incremental.merge_lines(store, halves[1], 1, incremental.buyer_changes)
+        check(rows)
+
+
+def test_stored_tables_rewrite_crowded_parts_and_drop_replaced_data(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MOST_FOLDERS", 3)
+    store = StoredTables(spark, str(tmp_path / "tables"))
+    total = None
+    for i in range(8):
+        rows = spark.createDataFrame([("a/b: c", i), (None, i)], "part string, n long")
+        total = spark.createDataFrame([("all", i + 1)], "part string, n long")
+        store.commit({"rows": Change(rows, "part"), "total": Change(total, "part", replaces=True)})
+    assert sorted(r["n"] for r in store.read("rows", total, ["a/b: c"]).collect()) == [*range(8)]
+    assert store.read("rows", total).count() == 16
+    assert [r["n"] for r in store.read("total", total).collect()] == [8]
+    held = [f for part in store.state()["rows"]["parts"].values() for f in part]
+    assert len(held) <= 6
+    files = [f for _, _, names in os.walk(tmp_path / "tables" / "data") for f in names
+             if f.startswith("part-")]
+    assert len(files) <= 3 * (len(held) + 4)
+    # Another writer that did not see the last commit cannot replace it.
+    with pytest.raises(RuntimeError, match="another writer"):
+        store._switch(8, {})
 
 
 def test_status_stream_keeps_newest_write(spark, tmp_path):
-    landing = str(tmp_path / "landing")
-    tables = incremental.StreamTables(str(tmp_path / "tables"))
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "tables")
     schema = ("RunId string, CustomerID string, Status string, MerchantNote string, "
               "UpdatedAt timestamp_ntz")
     newer = [("r", "7", "done", "late note", T0 + dt.timedelta(days=2))]
     older = [("r", "7.0", "contacted", None, T0), ("r", "8", "bogus", None, T0)]
     spark.createDataFrame(newer, schema).write.parquet(os.path.join(landing, "a"))
-    incremental.run_status_upsert(spark, landing + "/*", tables)
+    incremental.run_status_upsert(spark, landing + "/*", root)
     spark.createDataFrame(older, schema).write.parquet(os.path.join(landing, "b"))
-    got = incremental.run_status_upsert(spark, landing + "/*", tables).collect()
+    got = incremental.run_status_upsert(spark, landing + "/*", root).collect()
     assert [(r["CustomerID"], r["Status"]) for r in got] == [("7", "done")]
     want = queue.latest_status(spark.createDataFrame(newer + older, schema)).collect()
     assert [(r["CustomerID"], r["Status"]) for r in want] == [("7", "done")]
