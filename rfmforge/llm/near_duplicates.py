@@ -10,18 +10,21 @@ threshold but for a chance of ``MISS``.
 Entries are first linked to their smallest document, which joins groups of copies without listing
 their pairs; only entries that still hold several groups are compared pair by pair. The groups
 found this way bring together all candidates, whose links are then confirmed on their full shingle
-sets, block by block where a group is large.
+sets. Two sets can only be similar enough if they share one of their rarest shingles, so pages that
+share no more than a template are never compared. Groups too large for one task are first divided
+along those rare shingles, and what still holds together is confirmed block by block.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rfmforge.llm.components import connected_components
@@ -38,12 +41,15 @@ SIGNATURE_TYPE = "doc_id long, n_shingles long, content binary, chunks array<lon
 
 def signature_chunks(similarity: float) -> int:
     """Chunks m such that a pair at ``similarity`` differs in 2 * m of 4 * m values rarely."""
+    if similarity <= 0.5:
+        raise ValueError("documents are linked by a similarity of more than a half only")
+
     def miss(m: int) -> float:
         n = 4 * m
         return sum(math.comb(n, k) * (1 - similarity) ** k * similarity ** (n - k)
                    for k in range(2 * m, n + 1))
 
-    return next(m for m in range(1, 65) if miss(m) <= MISS or m == 64)
+    return next(m for m in itertools.count(1) if miss(m) <= MISS)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -148,37 +154,101 @@ def candidate_groups(signed: DataFrame, m: int) -> DataFrame:
                                 .union(more))
 
 
+def rare_shingles(size, percent: int):
+    """How many of its rarest shingles a set of ``size`` must look at: any other set that is
+    similar enough shares one of them, whatever order of rarity all sets follow."""
+    return size - (size * percent + 99) // 100 + 1
+
+
 def confirmed_links(ids: np.ndarray, sets: list[np.ndarray],
                     percent: int) -> list[tuple[int, int]]:
     """Links that join all documents connected by 100 * |A and B| >= percent * |A or B|.
 
     The first document is compared with all others, which settles most groups of copies. Every
-    document left outside its group is then compared with all others in turn.
+    document left is compared with those outside its group that share a rare shingle with it.
     """
     sizes = np.array([len(s) for s in sets])
-    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     starts = np.cumsum(sizes) - sizes
+    doc = np.repeat(np.arange(len(ids)), sizes)
     group, links = np.arange(len(ids)), []
-    marked = np.zeros(codes.max() + 1, np.int64)
-
-    def compare(x: int) -> None:
+    marked = np.zeros(len(counts), np.int64)
+
+    order = np.lexsort([codes, counts[codes], doc])
+    rare = order[np.arange(len(codes)) - starts[doc] < rare_shingles(sizes, percent)[doc]]
+    rare = rare[counts[codes[rare]] > 1]
+    own_rare = np.searchsorted(doc[rare], np.arange(len(ids) + 1))
+    by_shingle = rare[np.argsort(codes[rare], kind="stable")]
+    holders, shingles = doc[by_shingle], codes[by_shingle]
+
+    def compare(x: int, others: np.ndarray) -> None:
+        span = sizes[others]
+        at = np.cumsum(span) - span
+        held = codes[np.arange(span.sum()) + np.repeat(starts[others] - at, span)]
         own = codes[starts[x]:starts[x] + sizes[x]]
         marked[own] = 1
-        common = np.add.reduceat(marked[codes], starts)
+        common = np.add.reduceat(marked[held], at)
         marked[own] = 0
-        linked = 100 * common >= percent * (sizes + sizes[x] - common)
-        for y in np.flatnonzero(linked & (group != group[x])):
+        for y in others[100 * common >= percent * (span + sizes[x] - common)]:
             if group[y] != group[x]:
                 group[group == group[y]] = group[x]
                 links.append((int(ids[x]), int(ids[y])))
 
-    compare(0)
-    largest = np.bincount(group).argmax()
-    for x in np.flatnonzero(group != largest):
-        compare(x)
+    compare(0, np.arange(len(ids)))
+    for x in np.flatnonzero(group != np.bincount(group).argmax()):
+        mine = codes[rare[own_rare[x]:own_rare[x + 1]]]
+        edges = np.searchsorted(shingles, mine), np.searchsorted(shingles, mine, "right")
+        near = [holders[a:b] for a, b in zip(*edges)]
+        others = np.unique(np.concatenate(near)) if near else np.zeros(0, int)
+        others = others[group[others] != group[x]]
+        if len(others):
+            compare(x, others)
     return links
 
 
+def divided_groups(large: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """node and root of candidates in ``large`` groups, divided along their rare shingles.
+
+    Documents that share none of them are left out: they are linked with nothing.
+    """
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in slices(batch["text"]):
+                sets = shingle_sets(batch["text"].slice(start, stop - start), words)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["root"][start:stop], batch["node"][start:stop],
+                     pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                    ["root", "node", "shingles"])
+
+    sets = checkpointed(texts.join(large, "node").select("root", "node", "text").mapInArrow(
+        split, "root long, node long, shingles array<long>"), "large_group_sets")
+    held = sets.select("root", "node", F.explode("shingles").alias("shingle"))
+    counts = checkpointed(held.groupBy("root", "shingle").agg(
+        F.count(F.lit(1)).alias("n"), F.min("node").alias("only")), "group_shingles")
+    # A document's own shingles are its rarest; most pages of a template need no others.
+    own = counts.where("n = 1").groupBy(F.col("only").alias("node")).agg(
+        F.count(F.lit(1)).alias("own"))
+    size = F.size("shingles").cast("long")
+    looked = F.expr(f"size(shingles) - (size(shingles) * {percent}L + 99) div 100 + 1")
+    left = (sets.where(size > 0).join(own, "node", "left")
+            .withColumn("left", looked - F.coalesce("own", F.lit(0))).where("left > 0"))
+    rarest = Window.partitionBy("node").orderBy("n", "shingle")
+    rare = checkpointed(
+        left.select("root", "node", "left", F.explode("shingles").alias("shingle"))
+        .join(counts.where("n > 1").select("root", "shingle", "n"), ["root", "shingle"])
+        .withColumn("place", F.row_number().over(rarest)).where("place <= left")
+        .select("root", "node", "shingle"), "rare_shingles")
+    hubs = rare.groupBy("root", "shingle").agg(F.min("node").alias("a"))
+    return connected_components(rare.join(hubs, ["root", "shingle"]).where("a != node")
+                                .select("a", F.col("node").alias("b")).distinct())
+
+
+def group_blocks(sized: DataFrame) -> DataFrame:
+    """root and the number of blocks that its candidates (root, n_shingles) fill."""
+    return (sized.groupBy("root").agg(F.sum("n_shingles").alias("total"))
+            .select("root", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks")))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The near-duplicate group of every document.
 
@@ -200,8 +270,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     sizes = signed.select(F.col("doc_id").alias("node"), "n_shingles").distinct()
     sized = checkpointed(groups.join(sizes, "node"), "sized_candidates")
-    blocks = (sized.groupBy("root").agg(F.sum("n_shingles").alias("total"))
-              .select("root", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks")))
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+    large = group_blocks(sized).where("blocks > 1").select("root")
+    if not large.isEmpty():
+        divided = divided_groups(sized.join(large, "root").select("node", "root"), texts, words,
+                                 percent)
+        sized = checkpointed(sized.join(large, "root", "left_anti").select("node", "root")
+                             .union(divided).join(sizes, "node"), "divided_candidates")
+    blocks = group_blocks(sized)
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     # A group of several blocks is compared block against block, each pair of blocks in one task.
     pairs = F.when(F.col("blocks") == 1, F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))
@@ -214,7 +290,6 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     # Texts whose hash value marks no candidate stay where they are; only the rest are shuffled.
     mark = F.pmod(F.xxhash64("node"), F.lit(MARKS)).alias("mark")
     marks = F.broadcast(sized.select(mark).distinct())
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
     texts = texts.join(marks, mark == marks["mark"], "left_semi")
     texts = texts.join(placed, "node").select("root", "i", "j", "node", "text")
 

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -296,3 +297,46 @@ def test_empty_tables(spark):
                    language_model.score_documents(docs, F.lit(True)),
                    top_k(vectors, F.lit(True), 3, 1024)):
         assert result.collect() == []
+
+
+def template_pages(n: int, rng: random.Random) -> list[str]:
+    """Pages of one template: alike in 0.69 of their three-word shingles, none linked."""
+    shared = " ".join(f"t{i}" for i in range(200))
+    return [shared + " " + " ".join(f"w{rng.random()}" for _ in range(45)) for _ in range(n)]
+
+
+@pytest.mark.parametrize("block", [5_000, 500_000])
+def test_pages_of_a_template_are_told_from_copies(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
+    texts = template_pages(60, random.Random(8))
+    copies = [t.replace("t7 ", "x7 ").replace(" w0.1", " v0.1") for t in texts[:20]]
+    sets = {i: shingles(t, 3) for i, t in enumerate(texts + copies)}
+    rows = near_duplicate_groups(documents(spark, texts + copies), 3, 85).collect()
+    expected = components(sets, 85)
+    assert {r["doc_id"]: r["component_id"] for r in rows} == expected
+    assert 60 <= len(set(expected.values())) < 80
+
+
+def test_pages_of_a_template_are_not_compared_in_pairs(monkeypatch):
+    compared = []
+    add_up = np.add.reduceat
+    monkeypatch.setattr(near_duplicates.np, "add", type("Counted", (), {
+        "reduceat": staticmethod(lambda a, at: compared.append(len(at)) or add_up(a, at))}))
+    texts = pa.array(template_pages(300, random.Random(9)))
+    sets = near_duplicates.shingle_sets(texts, 3)
+    assert near_duplicates.confirmed_links(np.arange(300), sets, 85) == []
+    assert sum(compared) <= 2 * 300
+
+
+def test_pairs_at_the_similarity_sought_are_found():
+    m = near_duplicates.signature_chunks(0.85)
+    rng = np.random.default_rng(10)
+    found = 0
+    for _ in range(300):
+        values = rng.integers(0, 2**63, 1150, dtype=np.uint64)
+        a, b = near_duplicates._signatures([values[:1075], values[75:]], m)   # 1000 of 1150 alike
+        lanes = [((a ^ b) >> (15 * i)) & 0x3FFF for i in range(4)]
+        found += sum(int((lane != 0).sum()) for lane in lanes) < 2 * m
+    assert found == 300
+    with pytest.raises(ValueError, match="more than a half"):
+        near_duplicates.signature_chunks(0.5)
