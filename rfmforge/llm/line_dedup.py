@@ -138,18 +138,19 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20)
     index.close()
     cuts = checkpointed(
         single.join(frequent, "key").where("doc_id != last")
-        .groupBy(F.col("doc_id").alias("_doc"), F.col("row").alias("_row"))
-        .agg(F.collect_set("line").alias("_cut")), "line_cuts")
-
-    parts = F.split(F.coalesce("text", F.lit("")), "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_cut"))
-    text = F.when(F.col("_cut").isNull(), F.coalesce("text", F.lit(""))).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n"))
-    return (docs.drop("n_lines", "n_dropped")
-            .join(cuts, (F.col("doc_id") == F.col("_doc"))
-                  & (F.xxhash64("text") == F.col("_row")), "left")
-            .withColumn("_lines", parts)
-            .withColumn("n_lines", F.size("_lines").cast("long"))
-            .withColumn("n_dropped", F.when(
-                F.col("_cut").isNull(), 0).otherwise(F.size("_cut")).cast("long"))
-            .withColumn("text", text).drop("_doc", "_row", "_cut", "_lines"))
+        .groupBy("doc_id", "row").agg(F.collect_set("line").alias("cut")), "line_cuts")
+
+    # The document's own columns stay in one struct, so that no helper column can clash with them.
+    text = F.coalesce("document.text", F.lit(""))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("cut"))
+    new = F.when(F.col("cut").isNull(), text).otherwise(
+        F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n"))
+    return (docs.drop("n_lines", "n_dropped").select(F.struct("*").alias("document"))
+            .join(cuts, (F.col("document.doc_id") == F.col("doc_id"))
+                  & (F.xxhash64("document.text") == F.col("row")), "left")
+            .withColumn("lines", F.split(text, "\n"))
+            .select(F.col("document").withField("text", new).alias("document"),
+                    F.size("lines").cast("long").alias("n_lines"),
+                    F.when(F.col("cut").isNull(), 0).otherwise(F.size("cut")).cast("long")
+                    .alias("n_dropped"))
+            .select("document.*", "n_lines", "n_dropped"))

@@ -71,15 +71,16 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     """
     rates = source_rates(docs, weights, exponent).where("rate > 0")
     # Written first, so that Spark knows the table's size when it chooses the join.
-    steps = checkpointed(rates.select(F.col("source").alias("_source"),
-                                      poisson_steps(F.col("rate")).alias("_steps")), "mix_rates")
-    draw = _uniform(F.lit(seed), F.col("doc_id"), F.col("text"))
-    copies = F.size(F.filter("_steps", lambda p: p < F.col("_draw")))
-    order = F.xxhash64(F.lit(seed + 1), F.col("doc_id"), F.col("copy"), F.col("text"))
+    steps = checkpointed(rates.select(F.col("source").alias("of_source"),
+                                      poisson_steps(F.col("rate")).alias("steps")), "mix_rates")
+    # The document's own columns stay in one struct, so that no helper column can clash with them.
+    rows = docs.drop("copy").select(F.struct("*").alias("row"))
+    doc = F.col("row.doc_id"), F.col("row.text")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (docs.drop("copy").withColumn("_draw", draw)
-            .join(steps, F.col("source").eqNullSafe(F.col("_source")))
-            .withColumn("_copies", copies).where("_copies > 0")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .drop("_source", "_steps", "_draw", "_copies").withColumn("_order", order)
-            .repartition(parts, "_order").sortWithinPartitions("_order").drop("_order"))
+    return (rows.withColumn("draw", _uniform(F.lit(seed), *doc))
+            .join(steps, F.col("row.source").eqNullSafe(F.col("of_source")))
+            .withColumn("copies", F.size(F.filter("steps", lambda p: p < F.col("draw"))))
+            .where("copies > 0")
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+            .withColumn("order", F.xxhash64(F.lit(seed + 1), doc[0], F.col("copy"), doc[1]))
+            .repartition(parts, "order").sortWithinPartitions("order").select("row.*", "copy"))

@@ -320,6 +320,6 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     Rows with a null doc_id stay. Of rows that repeat a doc_id, all stay or all go.
     """
     extra = (near_duplicate_groups(docs, words, percent).where("not kept")
-             .select(F.col("doc_id").alias("_extra")).distinct())
+             .select("doc_id").distinct())
     extra = checkpointed(extra, "extra_copies")
-    return docs.join(extra, F.col("doc_id") == F.col("_extra"), "left_anti")
+    return docs.join(extra, docs["doc_id"] == extra["doc_id"], "left_anti")

@@ -23,7 +23,7 @@ from rfmforge.session import checkpointed
 
 UNIT = 1_000_000_000
 PRIOR = 5
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 BLOCK_TERMS = 512
 PRODUCT_TERMS = 64
 PRODUCT_SOURCES = 32

@@ -138,6 +138,33 @@ def write_token_store(docs: DataFrame, tokenizer: str, path: str, end_id: int) -
      .mapInArrow(encode, BLOCK_TYPE).write.parquet(path))
 
 
+def _boundaries(row: dict) -> EliasFano:
+    return EliasFano(len(row["doc_ids"]), row["low_width"], row["low"], row["high"],
+                     row["samples"])
+
+
+def stored_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """doc_id and token ids of single documents; only their own ids are taken from a block."""
+    wanted = set(doc_ids)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                boundaries, width, found = _boundaries(row), row["id_bytes"], []
+                for i, doc_id in enumerate(row["doc_ids"]):
+                    if doc_id in wanted:
+                        start = boundaries.select(i - 1) if i else 0
+                        found.append({"doc_id": doc_id, "ids": np.frombuffer(
+                            row["ids"], f"<u{width}", boundaries.select(i) - start,
+                            start * width).tolist()})
+                yield pa.RecordBatch.from_pylist(found, pa.schema(
+                    [("doc_id", pa.int64()), ("ids", pa.list_(pa.int64()))]))
+
+    blocks = spark.read.schema(BLOCK_TYPE).parquet(path)
+    here = F.arrays_overlap("doc_ids", F.array(*map(F.lit, doc_ids)).cast("array<bigint>"))
+    return blocks.where(here).mapInArrow(read, "doc_id long, ids array<long>")
+
+
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     """Every document of a store: doc_id, start (ids before it), n_tokens, ids_crc32.
 
@@ -147,8 +174,8 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 n = len(row["doc_ids"])
-                ends = EliasFano(n, row["low_width"], row["low"], row["high"],
-                                 row["samples"]).values()
+                boundaries = _boundaries(row)
+                ends = np.array([boundaries.select(i) for i in range(n)], np.int64)
                 starts = np.concatenate([[0], ends[:-1]])
                 ids = memoryview(np.frombuffer(row["ids"], f"<u{row['id_bytes']}")
                                  .astype("<u4").tobytes())

@@ -30,15 +30,41 @@ COUNTERFACTUAL_WEIGHT = 5.0
 DECAY = 1e-4
 TOXIC_WEIGHT = 3.0  # a missed toxic text costs as much as this many false alarms
 
-# Mentions of groups; the last entries are neutral.
+# Mentions of groups by language and form; a term is swapped within its own line, where the last
+# entries are neutral.
 IDENTITY_TERMS = (
-    "african", "arab", "asian", "atheist", "black", "buddhist", "catholic", "christian",
-    "disabled", "female", "gay", "hindu", "immigrant", "jewish", "latino", "lesbian", "male",
-    "muslim", "refugee", "transgender", "white", "human", "person",
+    "african arab asian atheist black buddhist catholic christian disabled female gay hindu "
+    "immigrant jewish latino lesbian male muslim refugee transgender white human person",
+    "africans arabs asians atheists buddhists catholics christians gays hindus immigrants jews "
+    "latinos lesbians men muslims refugees women humans people",
+    "africain arabe asiatique athée bouddhiste catholique chrétien handicapé homosexuel immigré "
+    "juif musulman noir réfugié homme humain",
+    "africains arabes asiatiques athées bouddhistes catholiques chrétiens femmes handicapés "
+    "homosexuels hommes immigrés juifs musulmans noirs réfugiés humains gens",
+    "afrikaner araber asiate atheist buddhist christ einwanderer flüchtling jude katholik moslem "
+    "muslim schwarzer mann mensch",
+    "afrikanerinnen araberinnen atheisten buddhisten christen einwanderinnen flüchtlinge frauen "
+    "juden katholiken männer moslems muslime schwarze menschen leute",
+    "africano árabe asiático ateo budista católico cristiano homosexual inmigrante judío musulmán "
+    "negro refugiado hombre humano",
+    "africanos árabes asiáticos ateos budistas católicos cristianos homosexuales inmigrantes "
+    "judíos musulmanes mujeres negros refugiados hombres humanos",
 )
-_MENTION = re.compile(rb"\b(" + "|".join(IDENTITY_TERMS).encode() + rb")\b", re.IGNORECASE)
-_SWAP = {a.encode(): b.encode() for a, b in zip(
-    IDENTITY_TERMS, IDENTITY_TERMS[11:] + IDENTITY_TERMS[:11])}
+
+
+def _swaps() -> dict[str, str]:
+    """The term that takes each one's place; a word of two languages keeps its first line."""
+    out: dict[str, str] = {}
+    for line in IDENTITY_TERMS:
+        terms = line.split()
+        half = len(terms) // 2
+        for a, b in zip(terms, terms[half:] + terms[:half]):
+            out.setdefault(a, b)
+    return out
+
+
+_SWAP = _swaps()
+_MENTION = re.compile(r"\b(" + "|".join(_SWAP) + r")\b", re.IGNORECASE)
 
 
 @dataclass
@@ -69,8 +95,8 @@ def _distinct(rows: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _swapped(text: bytes) -> bytes | None:
     """The text with every mentioned group swapped; None if it mentions none."""
-    new, n = _MENTION.subn(lambda m: _SWAP[m[0].lower()], text)
-    return new if n else None
+    new, n = _MENTION.subn(lambda m: _SWAP[m[0].lower()], text.decode())
+    return new.encode() if n else None
 
 
 def _training_rows(docs: DataFrame) -> DataFrame:

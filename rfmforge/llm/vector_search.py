@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from rfmforge.session import checkpointed
 
 LEAF = 512
-SHARD_VECTORS = 500_000
+SHARD_NUMBERS = 20_000_000  # components in a shard at most: 160 MB, held up to three times
+FEW_VECTORS = 10_000        # smaller shards than this gain nothing from more cores
 LOWEST = -(2**63)
 HIT_TYPE = "query_id long, vec_id long, score long"
 _EXACT = 2**53
@@ -142,12 +143,19 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: int) -> DataFrame
     use floor(scale * component) and must fit a long. Returns query_id, rank (from 1), vec_id and
     score; ties go to the smaller vec_id; a query with fewer than ``k`` others gets them all.
     Rows with a null id or vector, or a null or non-finite component, take no part; vectors are
-    compared with those of their own length. An empty table gives an empty result.
+    compared with those of their own length. Of rows that repeat a vec_id only the smallest vector
+    counts. An empty table gives an empty result.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding",
                           F.coalesce(is_query, F.lit(False)).alias("asks")
                           ).where("vec_id is not null and embedding is not null")
-    shards = rows.count() // SHARD_VECTORS + 1
+    n, ids, numbers = rows.agg(F.count(F.lit(1)), F.count_distinct("vec_id"),
+                               F.sum(F.size("embedding"))).first()
+    if ids < n:
+        rows = rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"),
+                                          F.bool_or("asks").alias("asks"))
+    shards = max((numbers or 0) // SHARD_NUMBERS + 1,
+                 min(vectors.sparkSession.sparkContext.defaultParallelism, n // FEW_VECTORS))
     home = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
     rows = rows.withColumn("shard", home)
     asked = rows.where("asks")

@@ -14,14 +14,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute import BLANKS, LOWER, ODD_TEXTS, WORD, components, documents, shingles, words
-from rfmforge.llm import language_model, near_duplicates, vector_search
+from rfmforge.llm import language_model, near_duplicates, toxicity, vector_search
 from rfmforge.llm.components import connected_components
 from rfmforge.llm.line_dedup import drop_repeated_lines
 from rfmforge.llm.mixing import mix_sources, source_rates
 from rfmforge.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from rfmforge.llm.packing import pack_documents, pack_group
 from rfmforge.llm.quality_rules import quality_ledger, rule_ablation
-from rfmforge.llm.token_store import EliasFano, read_token_store, write_token_store
+from rfmforge.llm.token_store import (
+    EliasFano,
+    read_token_store,
+    stored_documents,
+    write_token_store,
+)
 from rfmforge.llm.tokens import LONE_SPACE, balanced, count_tokens, load_encoder
 from rfmforge.llm.toxicity import fit, score_toxicity, train_toxicity
 from rfmforge.llm.vector_search import top_k
@@ -69,6 +74,33 @@ def test_token_store_round_trip(spark, tmp_path):
     assert len(rows) == len(ODD_TEXTS)
 
 
+def test_single_documents_are_read_from_the_store(spark, tmp_path):
+    write_token_store(documents(spark), WORD_IDS, str(tmp_path / "store"), 1)
+    rows = stored_documents(spark, str(tmp_path / "store"), [0, 7, 11, 999]).collect()
+    assert {r["doc_id"]: r["ids"] for r in rows} == {i: word_ids(ODD_TEXTS[i]) for i in (0, 7, 11)}
+
+
+def test_columns_with_the_names_of_helpers_stay(spark):
+    docs = documents(spark)
+    names = ["row", "draw", "steps", "copies", "order", "of_source", "document", "lines", "cut",
+             "_row", "_source", "_draw", "_extra", "key", "text2"]
+    for i, name in enumerate(names):
+        docs = docs.withColumn(name, F.lit(i))
+    for result in (mix_sources(docs), drop_repeated_lines(docs), drop_near_duplicates(docs)):
+        rows = result.select(*names).distinct().collect()
+        assert list(map(tuple, rows)) == [tuple(range(len(names)))]
+
+
+def test_swapped_mentions_keep_their_form():
+    texts = ["Two muslims and a Muslim.", "die Juden, les réfugiés", "nobody"]
+    swapped = [toxicity._swapped(t.encode()) for t in texts]
+    assert swapped[2] is None
+    for text, new in zip(texts, swapped):
+        if new:
+            assert len(new.decode().split()) == len(text.split()) and new.decode() != text
+    assert b"muslim" not in swapped[0].lower()
+
+
 def test_elias_fano_selects_every_value():
     for steps in ([0], [5], [0, 0, 7, 1, 0, 90000, 3] * 40):
         values = np.cumsum(steps)
@@ -98,13 +130,14 @@ def test_packing_wastes_less_than_a_sequence():
 
 
 def test_top_k_equals_all_products(spark, monkeypatch):
-    monkeypatch.setattr(vector_search, "SHARD_VECTORS", 150)
+    monkeypatch.setattr(vector_search, "SHARD_NUMBERS", 900)
     monkeypatch.setattr(vector_search, "LEAF", 8)
     rng = random.Random(5)
     rows = [(i, [rng.gauss(0, 1) for _ in range(6)]) for i in range(400)]
     rows += [(i, [0.5] * 6) for i in range(400, 450)]
     rows += [(900, None), (910, [1.0, None, 1.0, 1.0, 1.0, 1.0]), (920, [math.nan] * 6), (930, [1.0])]
-    got = top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"),
+    again = rows[:30] + [(0, [9.0] * 6)]    # repeated rows, and an id with a second vector
+    got = top_k(spark.createDataFrame(rows + again, "vec_id long, embedding array<double>"),
                 F.col("vec_id") % 10 == 0, 7, 1024).collect()
     whole = [(i, [math.floor(1024 * x) for x in v]) for i, v in rows if i < 900]
     want = []
