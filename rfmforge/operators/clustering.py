@@ -18,12 +18,12 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rfmforge.operators import kmeans, mixtures
 from rfmforge.operators.cluster_quality import hopkins, labeling_quality
-from rfmforge.operators.features import FEATURES, feature_scale, log_metrics, with_vector
+from rfmforge.operators.features import FEATURES, feature_scale, log_features, log_metrics, with_vector
 from rfmforge.operators.passes import PointTable
 from rfmforge.session import ship_package
 
@@ -177,24 +177,35 @@ def kmeans_model_table(model: kmeans.KMeansModel, rfm: DataFrame, tiers: DataFra
         "deviations": F.array(*(F.lit(s) for _, s in scale))})
 
 
+def fit_tier_model(rfm: DataFrame, k: int = 4, seed: int = 42, n_init: int = 10) -> DataFrame:
+    """K-Means on the log features of ``rfm``, as a ``kmeans_model_table``."""
+    fit = kmeans_fits(log_features(rfm), [k], seed, n_init)[k]
+    return kmeans_model_table(fit.model, rfm, cluster_tiers(fit.labels, rfm, k))
+
+
 def label_buyers(rfm: DataFrame, model: DataFrame) -> DataFrame:
-    """CustomerID, Cluster and KMeans_Label of any buyers under a ``kmeans_model_table``."""
+    """Cluster and tier of any buyers under a ``kmeans_model_table``.
+
+    Returns CustomerID, the features scaled as the model's buyers were, Centre (that of the nearest
+    cluster), Cluster and KMeans_Label.
+    """
     whole = model.agg(F.collect_list(F.struct("Cluster", "KMeans_Label", "center")).alias("_tiers"),
                       F.first("means").alias("_m"), F.first("deviations").alias("_s"))
-    scaled = F.array(*(F.when(F.get("_s", F.lit(i)) > 0, (x.cast("double") - F.get("_m", F.lit(i)))
-                              / F.get("_s", F.lit(i))).otherwise(0.0)
-                       for i, x in enumerate(log_metrics().values())))
+    scaled = {name: F.when(F.get("_s", F.lit(i)) > 0, (x.cast("double") - F.get("_m", F.lit(i)))
+                           / F.get("_s", F.lit(i))).otherwise(0.0)
+              for i, (name, x) in enumerate(log_metrics().items())}
 
-    def distance(center):
-        return F.aggregate(F.zip_with("_x", center, lambda a, b: (a - b) * (a - b)), F.lit(0.0),
-                           lambda total, d: total + d)
+    def distance(center: Column) -> Column:
+        return F.aggregate(F.zip_with(F.array(*scaled), center, lambda a, b: (a - b) * (a - b)),
+                           F.lit(0.0), lambda total, d: total + d)
 
     nearest = F.array_min(F.transform("_tiers", lambda t: F.struct(
         distance(t["center"]).alias("distance"), t["Cluster"].alias("Cluster"),
-        t["KMeans_Label"].alias("KMeans_Label"))))
-    return (rfm.join(F.broadcast(whole), how="inner").withColumn("_x", scaled)
-            .withColumn("_tier", nearest)
-            .select("CustomerID", "_tier.Cluster", "_tier.KMeans_Label"))
+        t["KMeans_Label"].alias("KMeans_Label"), t["center"].alias("Centre"))))
+    return (rfm.join(F.broadcast(whole), how="inner").select("CustomerID", "_tiers", *(
+        x.alias(name) for name, x in scaled.items()))
+        .withColumn("_tier", nearest)
+        .select("CustomerID", *scaled, "_tier.Centre", "_tier.Cluster", "_tier.KMeans_Label"))
 
 
 def gmm_fit(features: DataFrame, k: int = 4, seed: int = 42, n_init: int = 5) -> GmmResult:

@@ -253,7 +253,8 @@ def test_stored_kmeans_model_labels_buyers_as_the_fit_did(spark, tmp_path):
     tiers = clustering.cluster_tiers(fit.labels, rfm, 4)
     clustering.kmeans_model_table(fit.model, rfm, tiers).write.parquet(str(tmp_path / "model"))
     model = spark.read.parquet(str(tmp_path / "model"))
-    again = clustering.label_buyers(rfm, model).collect()
+    again = clustering.label_buyers(rfm, model).select("CustomerID", "Cluster",
+                                                       "KMeans_Label").collect()
     expected = clustering.kmeans_clusters(fit.labels, rfm, 4).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, expected))
     newcomer = spark.createDataFrame([("new", 1, 900, 1e7)], rfm.schema)
