@@ -33,6 +33,36 @@ class Change:
     replaces: bool = False
 
 
+class Versions:
+    """A small state kept in numbered files under a folder; the highest number counts."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def latest(self) -> tuple[int, dict]:
+        """Number and content of the latest version; 0 and nothing before the first."""
+        folder = os.path.join(self.root, "versions")
+        if not exists(self.spark, folder):
+            return 0, {}
+        fs, path = file_system(self.spark, folder)
+        names = [status.getPath().getName() for status in fs.listStatus(path)]
+        version = max(int(name) for name in names if name.isdigit())
+        text = self.spark.read.text(os.path.join(folder, str(version)), wholetext=True).first()[0]
+        return version, json.loads(text)
+
+    def switch(self, version: int, state: dict) -> None:
+        """Make ``state`` the latest version, unless another commit came first."""
+        fs, staged = file_system(self.spark, os.path.join(self.root, f"next-{uuid.uuid4().hex}"))
+        out = fs.create(staged, False)
+        out.write(bytearray(json.dumps(state).encode()))
+        out.close()
+        _, target = file_system(self.spark, os.path.join(self.root, "versions", str(version)))
+        fs.mkdirs(target.getParent())
+        if fs.exists(target) or not fs.rename(staged, target):
+            raise RuntimeError(f"version {version} of {self.root} was committed by another writer")
+
+
 class StoredTables:
     """The tables under ``root``. One process may commit at a time; any number may read.
 
@@ -43,24 +73,12 @@ class StoredTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.versions = Versions(spark, root)
         self.made: set[str] = set()
 
-    def _versions(self) -> list[int]:
-        folder = os.path.join(self.root, "versions")
-        if not exists(self.spark, folder):
-            return []
-        fs, path = file_system(self.spark, folder)
-        names = [status.getPath().getName() for status in fs.listStatus(path)]
-        return sorted(int(name) for name in names if name.isdigit())
-
-    def _state(self, version: int) -> dict:
-        path = os.path.join(self.root, "versions", str(version))
-        return json.loads(self.spark.read.text(path, wholetext=True).first()[0])
-
     def state(self) -> dict:
         """Schema and folders of every table in the latest version."""
-        versions = self._versions()
-        return self._state(versions[-1]) if versions else {}
+        return self.versions.latest()[1]
 
     def read(self, table: str, like: DataFrame, parts: list | None = None) -> DataFrame:
         """Rows of ``table`` (of some parts); none, with the columns of ``like``, if it is new."""
@@ -89,8 +107,7 @@ class StoredTables:
 
     def commit(self, changes: dict[str, Change]) -> None:
         """Apply all ``changes`` (by table) as the next version."""
-        versions = self._versions()
-        before = self._state(versions[-1]) if versions else {}
+        version, before = self.versions.latest()
         after = dict(before)
         for name, change in changes.items():
             old = before.get(name)
@@ -105,21 +122,9 @@ class StoredTables:
                 parts[part] = [*kept, folder]
                 self.made.add(folder)
             after[name] = {"schema": json.loads(change.rows.schema.json()), "parts": parts}
-        self._switch((versions[-1] if versions else 0) + 1, after)
+        self.versions.switch(version + 1, after)
         self._forget(before, after)
 
-    def _switch(self, version: int, state: dict) -> None:
-        """Make ``state`` the latest version, unless another commit came first."""
-        fs, folder = file_system(self.spark, os.path.join(self.root, "versions"))
-        fs.mkdirs(folder)
-        _, staged = file_system(self.spark, os.path.join(self.root, f"next-{uuid.uuid4().hex}"))
-        out = fs.create(staged, False)
-        out.write(bytearray(json.dumps(state).encode()))
-        out.close()
-        _, target = file_system(self.spark, os.path.join(self.root, "versions", str(version)))
-        if fs.exists(target) or not fs.rename(staged, target):
-            raise RuntimeError(f"version {version} of {self.root} was committed by another writer")
-
     def _forget(self, *states: dict) -> None:
         used = {folder for state in states for table in state.values()
                 for held in table["parts"].values() for folder in held}

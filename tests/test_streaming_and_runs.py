@@ -74,11 +74,11 @@ def test_stopped_and_replayed_batches_count_once(spark, tmp_path, monkeypatch):
     halves = [spark.createDataFrame(r, TXN) for r in (rows[:20], rows[20:])]
     incremental.merge_lines(store, halves[0], 0, incremental.buyer_changes)
     # The second batch stops after its data were written: readers still see the first one whole.
-    switch = StoredTables._switch
-    monkeypatch.setattr(StoredTables, "_switch", lambda *_: 1 / 0)
+    switch = stored_tables.Versions.switch
+    monkeypatch.setattr(stored_tables.Versions, "switch", lambda *_: 1 / 0)
     with pytest.raises(ZeroDivisionError):
         incremental.merge_lines(store, halves[1], 1, incremental.buyer_changes)
-    monkeypatch.setattr(StoredTables, "_switch", switch)
+    monkeypatch.setattr(stored_tables.Versions, "switch", switch)
 
     def check(lines):
         clean = expected(spark, lines)
@@ -115,7 +115,7 @@ def test_stored_tables_rewrite_crowded_parts_and_drop_replaced_data(spark, tmp_p
     assert len(files) <= 3 * (len(held) + 4)
     # Another writer that did not see the last commit cannot replace it.
     with pytest.raises(RuntimeError, match="another writer"):
-        store._switch(8, {})
+        store.versions.switch(8, {})
 
 
 def test_status_stream_keeps_newest_write(spark, tmp_path):
