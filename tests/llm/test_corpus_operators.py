@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from brute import BLANKS, LOWER, ODD_TEXTS, WORD, components, documents, shingles, words
 from rfmforge.llm import language_model, near_duplicates, toxicity, vector_search
 from rfmforge.llm.components import connected_components
-from rfmforge.llm.line_dedup import drop_repeated_lines
+from rfmforge.llm.line_dedup import LineIndex, drop_repeated_lines
 from rfmforge.llm.mixing import mix_sources, source_rates
 from rfmforge.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from rfmforge.llm.packing import pack_documents, pack_group
@@ -212,6 +212,23 @@ def test_repeated_lines_stay_in_the_last_document(spark):
     assert got[11]["n_dropped"] == got[12]["n_dropped"] == 1 and got[13]["n_dropped"] == 0
 
 
+def test_line_index_is_opened_again_for_later_documents(spark, tmp_path):
+    line = "this line is shared by many documents"
+    folder = str(tmp_path / "index")
+
+    def kept(rows):
+        index = LineIndex(spark, folder)
+        docs = spark.createDataFrame([(i, f"{line}\nown {i}") for i in rows],
+                                     "doc_id long, text string")
+        out = {r["doc_id"]: r["n_dropped"] for r in drop_repeated_lines(docs, index=index).collect()}
+        index.close()
+        return out
+
+    assert kept([5, 9]) == {5: 0, 9: 0}
+    assert kept([6]) == {6: 1}              # the third document, and 9 is the last
+    assert kept([7, 12]) == {7: 1, 12: 0}
+
+
 def test_toxicity_ignores_neutral_mentions(spark):
     """Labelled sentences made up for the test: one group appears mostly in toxic ones."""
     rng = random.Random(4)
