@@ -23,6 +23,7 @@ from rfmforge.operators import (
     rfm,
     sales,
     segments,
+    strategy_success,
     uploads,
 )
 from rfmforge.operators.ranking import exact_quantiles
@@ -179,6 +180,12 @@ def segment_history(spark: SparkSession, folder: str) -> DataFrame:
     return rfm.segment_history(context(spark, folder).clean())
 
 
+def segment_follow_up(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month's segments bought, returned and moved up in the three months after."""
+    return strategy_success.strategy_success(context(spark, folder).clean(),
+                                             segment_history(spark, folder))
+
+
 def customer_sample(spark: SparkSession, folder: str) -> DataFrame:
     return segments.customer_sample(context(spark, folder).customers())
 

@@ -154,10 +154,10 @@ def test_gmm_probabilities(spark):
 
 
 def test_batched_em_log_likelihood_and_partitioning(spark, monkeypatch):
-    monkeypatch.setattr(passes, "IN_TASK_POINTS", 0)
     pts = blobs(40, [0, 5, 10, 15], 0.7, 5)
     df = as_frame(spark, pts)
     one = clustering.gmm_fit(df.repartition(1), 4, 42, 5)
+    monkeypatch.setattr(passes, "IN_TASK_POINTS", 0)    # from here on, passes over the table
     many = clustering.gmm_fit(df.repartition(6), 4, 42, 5)
     assert one.log_likelihood == pytest.approx(many.log_likelihood, rel=1e-9)
     g = one.model
