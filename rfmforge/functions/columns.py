@@ -63,11 +63,6 @@ def contains_literal(col: Column, query: str) -> Column:
     return F.coalesce(F.instr(F.lower(col), query.lower()) > 0, F.lit(False))
 
 
-def money_sum(col: Column) -> Column:
-    """Order-independent sum of an amount: summed as a decimal, returned as double."""
-    return F.sum(col.cast("decimal(38,10)")).cast("double")
-
-
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den, 0 when den is 0 or null."""
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))

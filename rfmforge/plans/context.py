@@ -106,8 +106,3 @@ def context(spark: SparkSession, folder: str) -> AnalysisContext:
     if key not in _CONTEXTS or _CONTEXTS[key][0] != state:
         _CONTEXTS[key] = state, AnalysisContext(spark, folder)
     return _CONTEXTS[key][1]
-
-
-def forget_contexts() -> None:
-    """Drop every remembered context, so the next job rebuilds its stages."""
-    _CONTEXTS.clear()
