@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from brute import ODD_TEXTS, documents
 
 
 def test_stages_take_effect(spark, tmp_path):
@@ -31,3 +36,23 @@ def test_stages_take_effect(spark, tmp_path):
 
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert packed and {r["doc_id"] for r in packed} <= set(range(40))
+
+
+def test_stages_take_odd_rows_and_empty_tables(spark, tmp_path):
+    docs = documents(spark, repeat=2).withColumn("row", F.lit("own"))
+    labels = [(i, i % 2) for i in range(len(ODD_TEXTS))]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(
+        str(tmp_path / "labels.parquet"))
+    for name, stage in corpus_pipeline.STAGES:
+        rows = stage(spark, docs, str(tmp_path))
+        found = rows.collect()
+        if name == "packing":
+            assert {r["doc_id"] for r in found} == set(range(len(ODD_TEXTS)))
+        else:
+            assert rows.columns == docs.columns and {r["row"] for r in found} <= {"own"}
+            # Both copies of a repeated row fare alike.
+            times = Counter(r["doc_id"] for r in found)
+            assert all(n % 2 == 0 for n in times.values())
+        if name == "line_dedup":
+            assert {0, 1} <= times.keys()       # null and empty texts stay
+        assert stage(spark, docs.limit(0), str(tmp_path)).collect() == []
