@@ -292,6 +292,7 @@ def batch_rfm_run(spark: SparkSession, raw: DataFrame, output_root: str,
         record = run_records(raw, clean, comparison, F.lit(folder.run_id), F.lit(ref))
         record.coalesce(1).write.json(folder.table("run_record"))
         publish(spark, folder)
+        drop_stages(passed, table, feats, powers, labels, tiers)
     except Exception:
         remove(spark, folder.staging)
         raise
