@@ -307,9 +307,10 @@ class LanguageModel:
         one end. All rows are kept; columns with the names above are replaced.
         """
         docs = docs.drop("n_tokens", "n_known", "base_score", "score")
-        others = [field for field in docs.schema if field.name != "text"]
-        kept = [field.name for field in others]
-        schema = StructType([*others, *_SCORE_FIELDS])
+        # The other columns travel in one struct, so that no helper column can clash with them.
+        kept = [name for name in docs.columns if name != "text"]
+        texts = docs.select("text", F.struct(*(kept or [F.lit(0)])).alias("row"))
+        schema = StructType([texts.schema["row"], *_SCORE_FIELDS])
         shared = docs.sparkSession.sparkContext.broadcast((self.filters, *self.frequent))
         typical_total, new_share, segments = self.typical_total, self.new_share, self.segments
 
@@ -359,19 +360,18 @@ class LanguageModel:
                 for data, levels in zip(batch["docs"], batch["levels"]):
                     yield score_slice(_unpacked(data.as_py()), b"".join(levels.as_py()))
 
-        texts = docs.select("text", *kept)
         estimated = (texts.mapInArrow(score, schema) if self.stored is None
                      else self._with_levels(texts).mapInArrow(score_packed, schema))
         # Written once, so that both uses below see the same row numbers.
-        scored = checkpointed(estimated.withColumn("_row", F.monotonically_increasing_id()),
+        scored = checkpointed(estimated.withColumn("number", F.monotonically_increasing_id()),
                               "language_model_scores")
         # Counts of the words that were not sent to the workers.
-        more = (scored.select("_row", F.explode("_unsent").alias("word")).join(self.rare, "word")
-                .groupBy("_row").agg(F.count(F.lit(1)).alias("more"),
-                                     F.sum(F.log10(F.col("n") + 1)).alias("more_logs")))
+        more = (scored.select("number", F.explode("_unsent").alias("word")).join(self.rare, "word")
+                .groupBy("number").agg(F.count(F.lit(1)).alias("more"),
+                                       F.sum(F.log10(F.col("n") + 1)).alias("more_logs")))
         size = math.log10(self.n_tokens + self.n_words + 1)
-        return (scored.join(more, "_row", "left").select(
-            *kept, "n_tokens",
+        return (scored.join(more, "number", "left").select(
+            *(F.col("row").getField(name).alias(name) for name in kept), "n_tokens",
             (F.col("_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
             (F.col("_log_counts") + F.coalesce("more_logs", F.lit(0.0))
              - F.col("n_tokens") * size).alias("base_score"), "score"))

@@ -83,10 +83,11 @@ def test_single_documents_are_read_from_the_store(spark, tmp_path):
 def test_columns_with_the_names_of_helpers_stay(spark):
     docs = documents(spark)
     names = ["row", "draw", "steps", "copies", "order", "of_source", "document", "lines", "cut",
-             "_row", "_source", "_draw", "_extra", "key", "text2"]
+             "_row", "_source", "_draw", "_extra", "key", "number", "_known", "_unsent", "more"]
     for i, name in enumerate(names):
         docs = docs.withColumn(name, F.lit(i))
-    for result in (mix_sources(docs), drop_repeated_lines(docs), drop_near_duplicates(docs)):
+    for result in (mix_sources(docs), drop_repeated_lines(docs), drop_near_duplicates(docs),
+                   language_model.score_documents(docs, F.lit(True))):
         rows = result.select(*names).distinct().collect()
         assert list(map(tuple, rows)) == [tuple(range(len(names)))]
 
