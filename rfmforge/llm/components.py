@@ -3,7 +3,8 @@
 Every round links each node's larger neighbours to its smallest one, then each node's smaller
 neighbours to the smallest. The links turn into stars around the smallest id of each component
 after a number of rounds that grows with the logarithm of the longest chain. Minima are combined
-before the shuffle, so a node with very many links loads no single task.
+before the shuffle, so a node with very many links loads no single task. Links are joined by merging:
+a table of them may be small on disk and yet too large to broadcast.
 """
 
 from __future__ import annotations
@@ -18,15 +19,15 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Link larger neighbours of every node to the smallest node around it."""
     both = links.union(links.select("b", "a").toDF("a", "b"))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-    return (both.join(least, "a").where("b > a and b != m").select(F.col("m").alias("a"), "b")
+    return (both.join(least.hint("merge"), "a").where("b > a and b != m").select(F.col("m").alias("a"), "b")
             .distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     least = links.groupBy("b").agg(F.min("a").alias("m"))
-    return (links.join(least, "b").where("a != m").select(F.col("m").alias("a"), F.col("a")
-                                                          .alias("b"))
+    return (links.join(least.hint("merge"), "b").where("a != m")
+            .select(F.col("m").alias("a"), F.col("a").alias("b"))
             .union(least.select(F.col("m").alias("a"), "b")).distinct())
 
 

@@ -13,6 +13,10 @@ found this way bring together all candidates, whose links are then confirmed on
 sets. Two sets can only be similar enough if they share one of their rarest shingles, so pages that
 share no more than a template are never compared. Groups too large for one task are first divided
 along those rare shingles, and what still holds together is confirmed block by block.
+
+Every table here grows with the documents, and its files say little about its size in memory. Joins
+therefore merge; only a bit map of fixed size is broadcast, which keeps texts that are no candidates
+out of the shuffles.
 """
 
 from __future__ import annotations
@@ -35,10 +39,27 @@ MISS = 1e-5
 BITS = 14
 LANE = BITS + 1  # a spare bit for each value, so that four can be compared at once
 BLOCK_SHINGLES = 500_000
-MARKS = 1 << 22  # hash values that mark the documents in candidate groups; bounds a broadcast
+MARKS = 1 << 24  # bits of the map that marks documents; bounds a broadcast
 SIGNATURE_TYPE = "doc_id long, n_shingles long, content binary, chunks array<long>"
 
 
+def marked(rows: DataFrame, column: str, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows whose ``column`` may be among ``ids`` (node); for ``left_anti``, all other rows.
+
+    Ids are marked in a map of ``MARKS`` bits by their hash, so a few other rows look marked too.
+    """
+    def word_and_bit(node: Column) -> tuple[Column, Column]:
+        mark = F.pmod(F.xxhash64(node.cast("long")), F.lit(MARKS))
+        return F.shiftright(mark, 6), F.call_function("shiftleft", F.lit(1).cast("long"),
+                                                      F.pmod(mark, F.lit(64)).cast("int"))
+
+    word, bit = word_and_bit(F.col("node"))
+    bits = F.broadcast(ids.select(word.alias("word"), bit.alias("bit"))
+                       .groupBy("word").agg(F.bit_or("bit").alias("bits")))
+    word, bit = word_and_bit(rows[column])
+    return rows.join(bits, (word == bits["word"]) & (bit.bitwiseAND(bits["bits"]) != 0), how)
+
+
 def signature_chunks(similarity: float) -> int:
     """Chunks m such that a pair at ``similarity`` differs in 2 * m of 4 * m values rarely."""
     if similarity <= 0.5:
@@ -131,24 +152,27 @@ def candidate_groups(signed: DataFrame, m: int) -> DataFrame:
     entries = signed.select("id", F.explode(_index_keys(F.col("chunks"), m)).alias("key"))
     least = (entries.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last"))
              .where("hub != last").select("key", "hub"))
-    shared = checkpointed(entries.join(least, "key"), "shared_index_entries")
+    shared = checkpointed(entries.join(least.hint("merge"), "key"), "shared_index_entries")
     near = _differences("chunks", "other_chunks", m) < 2 * m
 
     spokes = shared.where("id != hub").select("id", "hub").distinct()
     other = signed.select(F.col("id").alias("hub"), F.col("chunks").alias("other_chunks"))
-    links = (spokes.join(signed, "id").join(other, "hub").where(near)
+    links = (spokes.join(signed.hint("merge"), "id").join(other.hint("merge"), "hub").where(near)
              .select(F.col("hub").alias("a"), F.col("id").alias("b")))
     groups = connected_components(links)
 
     # Entries that still hold more than one group: compare members of different groups.
-    grouped = (shared.select("key", "id").join(groups, F.col("id") == F.col("node"), "left")
+    grouped = (shared.select("key", "id")
+               .join(groups.hint("merge"), F.col("id") == F.col("node"), "left")
                .select("key", "id", F.coalesce("root", "id").alias("group")))
     mixed = (grouped.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h"))
              .where("g != h").select("key"))
-    members = checkpointed(grouped.join(mixed, "key").join(signed, "id"), "mixed_index_entries")
+    members = checkpointed(grouped.join(mixed.hint("merge"), "key")
+                           .join(signed.hint("merge"), "id"), "mixed_index_entries")
     others = members.select("key", F.col("group").alias("other_group"),
                             F.col("chunks").alias("other_chunks"))
-    more = (members.join(others, "key").where(F.col("group") < F.col("other_group")).where(near)
+    more = (members.join(others.hint("merge"), "key")
+            .where(F.col("group") < F.col("other_group")).where(near)
             .select(F.col("group").alias("a"), F.col("other_group").alias("b")).distinct())
     return connected_components(groups.select(F.col("root").alias("a"), F.col("node").alias("b"))
                                 .union(more))
@@ -220,8 +244,10 @@ def divided_groups(large: DataFrame, texts: DataFrame, words: int, percent: int)
                      pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
                     ["root", "node", "shingles"])
 
-    sets = checkpointed(texts.join(large, "node").select("root", "node", "text").mapInArrow(
-        split, "root long, node long, shingles array<long>"), "large_group_sets")
+    sets = checkpointed(
+        marked(texts, "node", large).join(large.hint("merge"), "node")
+        .select("root", "node", "text")
+        .mapInArrow(split, "root long, node long, shingles array<long>"), "large_group_sets")
     held = sets.select("root", "node", F.explode("shingles").alias("shingle"))
     counts = checkpointed(held.groupBy("root", "shingle").agg(
         F.count(F.lit(1)).alias("n"), F.min("node").alias("only")), "group_shingles")
@@ -230,17 +256,18 @@ def divided_groups(large: DataFrame, texts: DataFrame, words: int, percent: int)
         F.count(F.lit(1)).alias("own"))
     size = F.size("shingles").cast("long")
     looked = F.expr(f"size(shingles) - (size(shingles) * {percent}L + 99) div 100 + 1")
-    left = (sets.where(size > 0).join(own, "node", "left")
+    left = (sets.where(size > 0).join(own.hint("merge"), "node", "left")
             .withColumn("left", looked - F.coalesce("own", F.lit(0))).where("left > 0"))
     rarest = Window.partitionBy("node").orderBy("n", "shingle")
     rare = checkpointed(
         left.select("root", "node", "left", F.explode("shingles").alias("shingle"))
-        .join(counts.where("n > 1").select("root", "shingle", "n"), ["root", "shingle"])
+        .join(counts.where("n > 1").select("root", "shingle", "n").hint("merge"),
+              ["root", "shingle"])
         .withColumn("place", F.row_number().over(rarest)).where("place <= left")
         .select("root", "node", "shingle"), "rare_shingles")
     hubs = rare.groupBy("root", "shingle").agg(F.min("node").alias("a"))
-    return connected_components(rare.join(hubs, ["root", "shingle"]).where("a != node")
-                                .select("a", F.col("node").alias("b")).distinct())
+    return connected_components(rare.join(hubs.hint("merge"), ["root", "shingle"])
+                                .where("a != node").select("a", F.col("node").alias("b")).distinct())
 
 
 def group_blocks(sized: DataFrame) -> DataFrame:
@@ -269,14 +296,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     groups = checkpointed(candidate_groups(same.select("id", "chunks"), m), "candidate_groups")
 
     sizes = signed.select(F.col("doc_id").alias("node"), "n_shingles").distinct()
-    sized = checkpointed(groups.join(sizes, "node"), "sized_candidates")
+    sized = checkpointed(groups.join(sizes.hint("merge"), "node"), "sized_candidates")
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
     large = group_blocks(sized).where("blocks > 1").select("root")
     if not large.isEmpty():
+        large = large.hint("merge")
         divided = divided_groups(sized.join(large, "root").select("node", "root"), texts, words,
                                  percent)
         sized = checkpointed(sized.join(large, "root", "left_anti").select("node", "root")
-                             .union(divided).join(sizes, "node"), "divided_candidates")
+                             .union(divided).join(sizes.hint("merge"), "node"),
+                             "divided_candidates")
     blocks = group_blocks(sized)
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     # A group of several blocks is compared block against block, each pair of blocks in one task.
@@ -285,13 +314,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
                        F.array_except(F.sequence(F.lit(0), F.col("blocks") - 1), F.array("block")),
                        lambda k: F.struct(F.least("block", k).alias("i"),
                                           F.greatest("block", k).alias("j"))))
-    placed = (sized.join(blocks, "root").withColumn("block", block)
+    placed = (sized.join(blocks.hint("merge"), "root").withColumn("block", block)
               .select("node", "root", F.inline(pairs)))
-    # Texts whose hash value marks no candidate stay where they are; only the rest are shuffled.
-    mark = F.pmod(F.xxhash64("node"), F.lit(MARKS)).alias("mark")
-    marks = F.broadcast(sized.select(mark).distinct())
-    texts = texts.join(marks, mark == marks["mark"], "left_semi")
-    texts = texts.join(placed, "node").select("root", "i", "j", "node", "text")
+    texts = (marked(texts, "node", sized).join(placed.hint("merge"), "node")
+             .select("root", "i", "j", "node", "text"))
 
     def confirm(group: pa.Table) -> pa.Table:
         column = group.column("text").combine_chunks()
@@ -305,9 +331,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     links = texts.groupBy("root", "i", "j").applyInArrow(confirm, "a long, b long")
     roots = checkpointed(connected_components(links), "near_duplicate_groups")
-    component = (same.join(roots, F.col("id") == F.col("node"), "left")
+    component = (same.join(roots.hint("merge"), F.col("id") == F.col("node"), "left")
                  .select("content", F.coalesce("root", "id").alias("component")))
-    return (signed.join(component, "content", "left")
+    return (signed.join(component.hint("merge"), "content", "left")
             .withColumn("component_id", F.coalesce("component", "doc_id"))
             .select("doc_id", "n_shingles", "component_id",
                     F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True))
