@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from functools import partial
 
 import numpy as np
@@ -96,6 +97,21 @@ def test_kmeans_start_does_not_depend_on_the_search(spark):
         assert a.seed == b.seed and np.allclose(a.centers, b.centers)
 
 
+def test_distance_sums_hold_few_distances_at_once():
+    rng = np.random.default_rng(3)
+    x, probes = rng.normal(size=(5000, 3)), rng.normal(size=(4000, 3))
+    codes = np.stack([rng.integers(0, 3, 5000), rng.integers(0, 2, 5000)], axis=1)
+    points = passes.Points(x, np.zeros(5000, np.uint64), codes)
+    tracemalloc.start()
+    (sums,) = cluster_quality.distance_sums(points, probes, cluster_quality.Clusters([3, 2]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8_000_000
+    apart = np.linalg.norm(probes[:5, None] - x[None], axis=2)
+    want = [apart[:, codes[:, c] == k].sum(axis=1) for c, n in ((0, 3), (1, 2)) for k in range(n)]
+    assert sums[:5] == pytest.approx(np.stack(want, axis=1), rel=1e-12)
+
+
 def test_silhouette_needs_two_labels(spark):
     df = as_frame(spark, blobs(5, [0], 1.0, 2), ["a"] * 5)
     with pytest.raises(cluster_quality.ClusterQualityError):
