@@ -10,7 +10,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rfmforge.operators import cluster_quality, clustering, features, kmeans, mixtures, passes
+from rfmforge.operators import (
+    cells,
+    cluster_quality,
+    clustering,
+    features,
+    kmeans,
+    mixtures,
+    passes,
+)
 
 FEATURE_SCHEMA = "CustomerID string, f_recency double, f_frequency double, f_monetary double"
 
@@ -112,6 +120,31 @@ def test_distance_sums_hold_few_distances_at_once():
     assert sums[:5] == pytest.approx(np.stack(want, axis=1), rel=1e-12)
 
 
+def test_silhouette_with_far_cells_and_equal_points(spark, monkeypatch):
+    monkeypatch.setattr(cluster_quality, "CHUNK_POINTS", 20)
+    rng = np.random.default_rng(5)
+    points = np.repeat(np.round(rng.exponential(size=(600, 3)), 3), 2, axis=0)
+    labels = (points.sum(axis=1) > 3).astype(int)
+    df = as_frame(spark, points, labels)
+    (value,), used, _ = cluster_quality.silhouettes(df, ["label"])
+    assert used == len(points)
+    assert value == pytest.approx(brute_silhouette(points, labels.astype(str)), rel=1e-6)
+
+
+def test_points_near_a_cell_do_not_grow_with_all_points():
+    def near(n: int) -> float:
+        x = np.random.default_rng(6).random((n, 3))
+        tree = cells.CellTree(x)
+        cell = tree.cell_of(x)
+        count = np.bincount(cell)
+        known = {c: cells.cell_around(passes.Points(x[cell == c], None, np.zeros((count[c], 1), int),
+                                                    np.ones(count[c]))) for c in range(tree.cells)}
+        seen = cells.CellMap(tree, known)
+        return np.mean([count[seen.around(c)[1]].sum() for c in range(0, tree.cells, 16)])
+
+    assert near(32_000) < 2.5 * near(8_000)
+
+
 def test_silhouette_needs_two_labels(spark):
     df = as_frame(spark, blobs(5, [0], 1.0, 2), ["a"] * 5)
     with pytest.raises(cluster_quality.ClusterQualityError):
