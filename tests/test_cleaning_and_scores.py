@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rfmforge.functions.columns import canonical_id
 from rfmforge.operators import cleaning, rfm
 from rfmforge.operators.ranking import exact_quantiles, global_rank, kth_smallest
+from rfmforge.sources import tables
 from rfmforge.sources.tables import SOURCE_COLUMNS
 
 TXN_SCHEMA = ("InvoiceNo string, StockCode string, Description string, Quantity int, "
@@ -177,3 +178,13 @@ def test_fingerprint_sees_a_value_that_moves_next_to_a_null(spark):
     before, after = (cleaning.table_fingerprint(spark.createDataFrame(rows, schema), "t").first()
                      for rows in ([("UK", None)], [(None, "UK")]))
     assert before["fingerprint"] != after["fingerprint"]
+
+
+def test_lines_are_dealt_before_repeats_are_sought(spark, tmp_path):
+    columns = ", ".join(f"{c} {t.simpleString()}" for c, t in tables.TXN_COLUMNS.items())
+    spark.createDataFrame([], columns).write.parquet(str(tmp_path / "lines"))
+    lines = spark.read.parquet(str(tmp_path / "lines")).select(*tables.SOURCE_COLUMNS)
+    for cleaned in (cleaning.clean_transactions(lines), cleaning.cleaning_pass(lines)):
+        plan = cleaned._jdf.queryExecution().executedPlan().toString()
+        after, before = plan.split("Exchange")
+        assert "Aggregate" in after and "Aggregate" not in before
