@@ -319,3 +319,22 @@ def test_upload_parsing(spark):
     assert got[4] == (None, dt.datetime(2024, 3, 5, 10, 21))
     assert got[5] == (-300.0, dt.datetime(2024, 3, 5))
     assert got[6] == (None, None) and got[7] == (None, None)
+
+
+def test_products_are_counted_once_lines_are_dealt(spark, tmp_path):
+    rows = [
+        ("A", "P1", None, 2, ts(2024, 1, 5), 10.0, "1", "UK", 20.0),
+        ("A", "P1", None, 1, ts(2024, 1, 5), 10.0, "2", "UK", 10.0),
+        ("B", "P1", None, 3, ts(2024, 1, 6), 10.0, "2", "UK", 30.0),
+        (None, "P1", None, 1, ts(2024, 1, 7), 10.0, "2", "UK", 10.0),
+        ("B", "P1", "Widget", 1, ts(2024, 1, 6), 10.0, "2", "UK", 10.0),
+    ]
+    spark.createDataFrame(rows, CLEAN_SCHEMA).write.parquet(str(tmp_path / "lines"))
+    products = sales.product_summary(spark.read.parquet(str(tmp_path / "lines")))
+    assert {tuple(r) for r in products.collect()} == {
+        ("P1", None, 70.0, 2, 2, 7), ("P1", "Widget", 10.0, 1, 1, 1)}
+    # Sums are grouped before the exchange; pairs with an invoice or a buyer are dealt first.
+    plan = sales.product_summary(
+        spark.read.parquet(str(tmp_path / "lines")))._jdf.queryExecution().executedPlan().toString()
+    dealt = [part.split("Scan")[0] for part in plan.split("Exchange")[1:] if "Scan" in part]
+    assert sorted("Aggregate" in part for part in dealt) == [False, False, True]
