@@ -8,6 +8,7 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from rfmforge.operators import (
@@ -179,6 +180,36 @@ def test_kmeans_laws(spark):
     assert res.inertia == pytest.approx(inertia, rel=1e-6)
 
 
+def test_equally_good_starts_are_told_apart_by_seed_not_by_rounding():
+    centers = np.zeros((2, 3))
+    found = [kmeans.KMeansModel(2, seed, centers, inertia, 5, True)
+             for seed, inertia in ((7, 64.28687794766348), (9, 64.28687794766347), (3, 70.0))]
+    assert kmeans.best_models(found)[2].seed == 7
+
+
+def test_cluster_sums_over_blocks_with_equally_near_centres(monkeypatch):
+    monkeypatch.setattr(kmeans, "BLOCK_POINTS", 7)
+    x = np.random.default_rng(5).integers(-2, 3, size=(100, 3)).astype(float)
+    points = passes.Points(x, np.arange(100, dtype=np.uint64))
+    centers = np.array([[1.0, 0, 0], [-1.0, 0, 0], [1.0, 0, 0]])
+    own = kmeans.square_distances(x, centers).argmin(axis=1)
+    sums, counts, cost, far = kmeans.cluster_sums(points, centers)
+    assert counts.tolist() == np.bincount(own, minlength=3).tolist()
+    assert np.allclose(sums, [x[own == i].sum(axis=0) for i in range(3)])
+    assert cost == kmeans.square_distances(x, centers).min(axis=1).sum()
+    assert far[0] == kmeans.square_distances(x, centers).min(axis=1).max()
+
+
+def test_passes_over_points_of_one_file_use_all_cores(spark):
+    def task_number(points):
+        return {TaskContext.get().partitionId()}
+
+    points = as_frame(spark, blobs(30, [0, 4], 0.5, 3)).coalesce(1)
+    with passes.PointTable(points, features.FEATURES) as table:
+        parts = table.answer({0: passes.Question(task_number, set.union)})[0]
+    assert len(parts) == spark.sparkContext.defaultParallelism
+
+
 def test_tier_names_follow_mean_monetary(spark):
     labels = spark.createDataFrame([("a", 0), ("b", 1), ("c", 2), ("d", 3)],
                                    "CustomerID string, Cluster int")
